@@ -215,3 +215,33 @@ SELECT {_EPOCH} + to_microseconds(h) AS window_start,
 FROM (SELECT epoch_us(ts) - epoch_us(ts) % 3600000000 AS h, user_id, behavior FROM user_behavior)
 GROUP BY h
 """
+
+
+def buy_view_interval_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Each purchase paired with the same user's views from 10 minutes before
+    to 5 minutes after it (both ends inclusive)."""
+    from tideline.operators.joins import interval_join
+
+    rows = read_table(spark, folder, "user_behavior")
+    buys = rows.where(F.col("behavior") == "buy").select(
+        "user_id", F.col("seq").alias("buy_seq"), F.col("ts").alias("buy_ts"),
+        F.col("item_id").alias("buy_item_id"),
+    )
+    views = rows.where(F.col("behavior") == "pv").select(
+        "user_id", F.col("seq").alias("view_seq"), F.col("ts").alias("view_ts"),
+        F.col("item_id").alias("view_item_id"),
+    )
+    pairs = interval_join(buys, views, ["user_id"], "buy_ts", "view_ts", -10 * MINUTE, 5 * MINUTE)
+    return pairs.select(
+        "user_id", "buy_seq", "buy_ts", "buy_item_id", "view_seq", "view_ts", "view_item_id"
+    )
+
+
+BUY_VIEW_PAIRS_SQL = """
+SELECT b.user_id, b.seq AS buy_seq, b.ts AS buy_ts, b.item_id AS buy_item_id,
+       v.seq AS view_seq, v.ts AS view_ts, v.item_id AS view_item_id
+FROM user_behavior b JOIN user_behavior v
+  ON b.user_id = v.user_id
+ AND v.ts BETWEEN b.ts - INTERVAL 10 MINUTE AND b.ts + INTERVAL 5 MINUTE
+WHERE b.behavior = 'buy' AND v.behavior = 'pv'
+"""
