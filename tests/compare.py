@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import decimal
+
 import duckdb
 import pandas as pd
 import pyarrow as pa
@@ -49,9 +51,22 @@ def _normal(df: pd.DataFrame) -> pd.DataFrame:
         if pd.api.types.is_float_dtype(s):
             out[c] = s.round(9)
     out = out.astype(object).where(out.notna(), None)
+    for c in out.columns:
+        out[c] = out[c].map(_plain)
     return out.sort_values(list(out.columns), key=lambda col: col.map(repr)).reset_index(drop=True)
 
 
+def _plain(v):
+    """Plain Python scalars, so equal values print alike whatever engine made them."""
+    if isinstance(v, decimal.Decimal):
+        return int(v) if v == v.to_integral_value() else round(float(v), 9)
+    if hasattr(v, "item") and not isinstance(v, (list, dict, str, bytes)):
+        v = v.item()
+    if isinstance(v, float):
+        return round(v, 9)
+    return v
+
+
 def assert_same(spark_df, folder: str, sql: str, float_cols=()) -> int:
     got = spark_rows(spark_df)
     want = duck(folder, sql)
