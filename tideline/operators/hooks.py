@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideline.functions.timeseries import align_down, from_micros, micros
+from tideline.session import ship_package
 
 
 def map_with_setup(
@@ -47,6 +48,7 @@ def map_with_setup(
         finally:
             teardown(resource)
 
+    ship_package(df.sparkSession)
     return df.mapInPandas(run, schema)
 
 

@@ -89,3 +89,25 @@ FROM m WHERE temperature = mx
 """
 
 SENSOR_FOLLOWUPS_SQL = "SELECT DISTINCT sensor_id, ts + INTERVAL 5 SECOND AS fire_ts FROM sensor_readings"
+
+
+def non_null_readings(spark: SparkSession, folder: str) -> DataFrame:
+    return readings(spark, folder).where(F.col("temperature").isNotNull()) \
+        .select("seq", "sensor_id", "temperature", "arrival_ts")
+
+
+def throttled_average(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor, a 10-second timer armed by a reading when none is pending;
+    each firing emits the mean of all the sensor's readings so far."""
+    from tideline.operators.timers import throttled_means
+
+    return throttled_means(non_null_readings(spark, folder), "sensor_id", "seq", "arrival_ts",
+                           "temperature", 10 * SECOND)
+
+
+def rising_alert(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts when a sensor's temperature rose and did not fall within a second."""
+    from tideline.operators.timers import rise_alerts
+
+    return rise_alerts(non_null_readings(spark, folder), "sensor_id", "seq", "arrival_ts",
+                       "temperature", SECOND)

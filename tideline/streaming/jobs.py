@@ -261,6 +261,115 @@ def user_url_count_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
+
+def _catch_up_to_folder(df: DataFrame, out: str, schema: str) -> DataFrame:
+    run(start(df, f"{out}/_checkpoint", fmt="parquet", path=f"{out}/table"))
+    return read_batches(df.sparkSession, f"{out}/table", schema)
+
+
+def login_alert_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Login failure alerts on a stream, rows released in order as the watermark passes."""
+    from tideline.streaming.stateful import login_alerts_stream
+
+    alerts = login_alerts_stream(stream_table(spark, folder, "login_events"))
+    return _catch_up_to_folder(alerts, run_dir(spark, "login-stream"), "user string, seq bigint, ts timestamp")
+
+
+def order_timeout_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Paid and timed-out orders on a stream; timeouts are emitted as event time passes."""
+    from tideline.streaming.stateful import pay_timeouts_stream
+
+    out = run_dir(spark, "order-timeout-stream")
+    results = pay_timeouts_stream(stream_table(spark, folder, "order_events"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").partitionBy("status").parquet(f"{out}/table/batch={batch_id}")
+
+    run(start(results, f"{out}/_checkpoint", for_each_batch=write))
+    schema = "order_id string, create_seq bigint, create_ts timestamp, pay_ts timestamp, batch int, status string"
+    rows = read_batches(spark, f"{out}/table", schema)
+    return rows.select("order_id", "create_seq", "create_ts", "status", "pay_ts")
+
+
+def reconcile_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Order/payment reconciliation over both feeds read as streams."""
+    from tideline.streaming.stateful import reconcile_stream_of
+
+    orders = stream_table(spark, folder, "order_events").where(F.col("event_type") == "create")
+    payments = stream_table(spark, folder, "payment_events")
+    results = reconcile_stream_of(orders, payments)
+    schema = ("order_id string, status string, order_seq bigint, order_ts timestamp, "
+              "payment_seq bigint, payment_ts timestamp")
+    return _catch_up_to_folder(results, run_dir(spark, "reconcile-stream"), schema)
+
+
+def late_row_split_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Sensor readings tagged main or late against the stream's watermark."""
+    from tideline.streaming.stateful import late_rows_stream
+
+    out = run_dir(spark, "late-stream")
+    tagged = late_rows_stream(stream_table(spark, folder, "sensor_readings"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").partitionBy("route").parquet(f"{out}/table/batch={batch_id}")
+
+    run(start(tagged, f"{out}/_checkpoint", for_each_batch=write))
+    rows = read_batches(spark, f"{out}/table", "seq bigint, sensor_id string, ts timestamp, batch int, route string")
+    return rows.select("seq", "sensor_id", "ts", "route")
+
+
+def allowed_lateness_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """First firings, grace updates and expired rows of 5-second windows on a stream."""
+    from tideline.streaming.stateful import allowed_lateness_stream_of
+
+    out = run_dir(spark, "lateness-stream")
+    lines = stream_table(spark, folder, "keyed_lines")
+    rows = parse_keyed_lines(lines).where("ok").select(*KEYED_COLUMNS)
+    firings = allowed_lateness_stream_of(rows)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        staged = batch.persist()
+        staged.where(F.col("firing") == "expired").select(
+            "key", F.col("expired_seq").alias("seq"), F.timestamp_micros("expired_us").alias("ts")
+        ).write.mode("overwrite").parquet(f"{out}/expired/batch={batch_id}")
+        staged.where(F.col("firing") != "expired").select(
+            "key", F.timestamp_micros("w_us").alias("window_start"),
+            F.timestamp_micros(F.col("w_us") + F.lit(5_000_000)).alias("window_end"),
+            "firing", "cnt", "trigger_seq",
+        ).write.mode("overwrite").parquet(f"{out}/table/batch={batch_id}")
+        staged.unpersist()
+
+    run(start(firings, f"{out}/_checkpoint", for_each_batch=write))
+    schema = ("key string, window_start timestamp, window_end timestamp, firing string, cnt bigint, "
+              "trigger_seq bigint, batch int")
+    rows = read_batches(spark, f"{out}/table", schema)
+    return rows.select("key", "window_start", "window_end", "firing", "cnt", "trigger_seq")
+
+
+def throttled_average_stream(spark: SparkSession, folder: str, settle_seconds: float = 11.0) -> DataFrame:
+    """Throttled per-sensor averages with wall-clock timers, run live briefly."""
+    from tideline.streaming.runner import run_live
+    from tideline.streaming.stateful import throttled_average_live
+
+    out = run_dir(spark, "throttle-stream")
+    fired = throttled_average_live(stream_table(spark, folder, "sensor_readings"))
+    q = start(fired, f"{out}/_checkpoint", fmt="parquet", path=f"{out}/table", catch_up=False, every="1 second")
+    run_live(q, settle_seconds)
+    return read_batches(spark, f"{out}/table", "sensor_id string, fire_ts timestamp, avg_temperature double")
+
+
+def rising_alert_stream(spark: SparkSession, folder: str, settle_seconds: float = 2.5) -> DataFrame:
+    """Rise alerts with wall-clock timers, run live briefly."""
+    from tideline.streaming.runner import run_live
+    from tideline.streaming.stateful import rising_alert_live
+
+    out = run_dir(spark, "rise-stream")
+    alerts = rising_alert_live(stream_table(spark, folder, "sensor_readings"))
+    q = start(alerts, f"{out}/_checkpoint", fmt="parquet", path=f"{out}/table", catch_up=False, every="1 second")
+    run_live(q, settle_seconds)
+    return read_batches(spark, f"{out}/table", "sensor_id string, alert_ts timestamp")
+
+
 # DuckDB statements stating the final content of the result tables above.
 CLICK_ARCHIVE_SQL = "SELECT seq, user, url, theme, ts, arrival_ts FROM click_log"
 

@@ -79,3 +79,28 @@ def current_table(updates: DataFrame, keys: Sequence[str], batch_col: str = "bat
     cols = [c for c in updates.columns if c != batch_col]
     newest = latest_per_key(updates.select(*cols, F.col(batch_col)), keys, [batch_col])
     return newest.select(*cols)
+
+
+def run_live(query: StreamingQuery, settle_seconds: float, max_wait_seconds: float = 300.0) -> StreamingQuery:
+    """Let a processing-time query take in the available input, keep it
+    running ``settle_seconds`` longer so wall-clock timers can fire, then stop.
+
+    Input is taken to be consumed once a trigger after some input reads no
+    new rows (or two triggers read none at all).
+    """
+    import time
+
+    deadline = time.time() + max_wait_seconds
+    while time.time() < deadline:
+        if query.exception() is not None:
+            raise query.exception()
+        progress = query.recentProgress
+        rows = [p["numInputRows"] for p in progress]
+        if (any(rows) and rows[-1] == 0) or (len(rows) >= 2 and not any(rows)):
+            break
+        time.sleep(0.5)
+    time.sleep(settle_seconds)
+    query.stop()
+    if query.exception() is not None:
+        raise query.exception()
+    return query
