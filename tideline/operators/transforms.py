@@ -52,7 +52,7 @@ def assign_shards(df: DataFrame, n: int, shard_col: str = "shard") -> DataFrame:
     the same shards.
     """
     rid = F.monotonically_increasing_id()
-    position = F.bitwise_and(rid, F.lit((1 << 33) - 1))
+    position = rid.bitwiseAND(F.lit((1 << 33) - 1))
     partition = F.shiftright(rid, 33)
     return df.withColumn(shard_col, F.pmod(position + partition * F.lit(7919), F.lit(n)).cast("int"))
 
