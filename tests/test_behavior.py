@@ -13,6 +13,7 @@ CASES = [
     (b.hot_items_sql_top3, b.TOP3_ITEMS_ROW_NUM_SQL),
     (b.unique_visitors_hourly, b.HOURLY_UNIQUE_VIEWERS_SQL),
     (b.hourly_shop_metrics, b.HOURLY_SHOP_METRICS_SQL),
+    (b.user_hot_top3, b.TOP3_USERS_PER_SLIDING_WINDOW_SQL),
 ]
 
 

@@ -251,3 +251,39 @@ def test_upsert_keeps_last_write_per_key(spark, replays):
     older = spark.createDataFrame([("key", 7, 0)], batch.schema)
     upsert_jdbc(older, target, ["k"], ["seq"])
     assert rows(read_jdbc(spark, target), "k", "v") == [("key", 2)]
+
+
+def test_user_hooks(spark, tmp_path):
+    import pandas as pd
+
+    from tideline.operators.hooks import co_process, keyed_process, window_apply
+    from tideline.sources.lines import read_text_lines
+
+    df = spark.createDataFrame(
+        [("a", 1, at(1000), 5), ("a", 2, at(2000), 7), ("a", 3, at(6000), 1), ("b", 4, at(1500), 2)],
+        "k string, seq long, ts timestamp, v int",
+    )
+
+    def biggest(pdf: pd.DataFrame) -> pd.DataFrame:
+        return pdf.nlargest(1, "v")[["k", "seq"]]
+
+    got = rows(window_apply(df, "ts", 5 * SECOND, ["k"], biggest, "k string, seq long"), "k", "seq")
+    assert got == [("a", 2), ("a", 3), ("b", 4)]
+
+    def deltas(pdf: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"k": pdf["k"], "seq": pdf["seq"], "d": pdf["v"].diff().fillna(0).astype("int64")})
+
+    got = rows(keyed_process(df, ["k"], ["seq"], deltas, "k string, seq long, d long"), "seq", "d")
+    assert got == [(1, 0), (2, 2), (3, -6), (4, 0)]
+    other = spark.createDataFrame([("a", "x"), ("c", "y")], "k string, tag string")
+
+    def pair(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        key = left["k"].iloc[0] if len(left) else right["k"].iloc[0]
+        return pd.DataFrame({"k": [key], "n": [len(left) * 10 + len(right)]})
+
+    got = rows(co_process(df, other, ["k"], pair, "k string, n long"), "k", "n")
+    assert got == [("a", 31), ("b", 10), ("c", 1)]
+    text = tmp_path / "lines.txt"
+    text.write_text("first line\n\nthird line\n")
+    lines = read_text_lines(spark, str(text)).orderBy("seq").collect()
+    assert [r.value for r in lines] == ["first line", "", "third line"]

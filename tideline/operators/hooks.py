@@ -80,3 +80,65 @@ def rows_at_window_max(
         "window_start": from_micros(F.col("_w")),
         "window_end": from_micros(F.col("_w") + F.lit(size_us)),
     }).drop("_w", "_max")
+
+
+def window_apply(
+    df: DataFrame,
+    ts: str,
+    size_us: int,
+    keys: Sequence[str],
+    fn: Callable[[pd.DataFrame], pd.DataFrame],
+    schema: str,
+) -> DataFrame:
+    """Run ``fn`` over all rows of each key and tumbling window.
+
+    ``fn`` gets one pandas frame per ``(key, window)`` with the columns of
+    ``df`` plus ``window_start``/``window_end`` and may return any number of
+    rows. A group is one key's rows within one window, so its size is bounded
+    by the window length, not by the key.
+    """
+    ship_package(df.sparkSession)
+    start = align_down(micros(ts), size_us)
+    staged = df.withColumns({
+        "window_start": from_micros(start),
+        "window_end": from_micros(start + F.lit(size_us)),
+    })
+    return staged.groupBy(*keys, "window_start").applyInPandas(fn, schema)
+
+
+def keyed_process(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    fn: Callable[[pd.DataFrame], pd.DataFrame],
+    schema: str,
+) -> DataFrame:
+    """Run ``fn`` over each key's rows sorted by ``order``.
+
+    For logic that needs a key's whole history in order (value, list or map
+    state, timers computed from the rows). A key is handled by one task, so
+    this hook suits bounded keys; the timer and sequence operators of this
+    package split hot keys instead.
+    """
+    ship_package(df.sparkSession)
+
+    def sorted_fn(pdf: pd.DataFrame) -> pd.DataFrame:
+        return fn(pdf.sort_values(list(order), kind="stable").reset_index(drop=True))
+
+    return df.groupBy(*keys).applyInPandas(sorted_fn, schema)
+
+
+def co_process(
+    first: DataFrame,
+    second: DataFrame,
+    keys: Sequence[str],
+    fn: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
+    schema: str,
+) -> DataFrame:
+    """Run ``fn`` over the rows of both inputs that share a key, together.
+
+    Both inputs are co-grouped by ``keys``; ``fn`` receives one pandas frame
+    per input (either may be empty) and returns any number of rows.
+    """
+    ship_package(first.sparkSession)
+    return first.groupBy(*keys).cogroup(second.groupBy(*keys)).applyInPandas(fn, schema)

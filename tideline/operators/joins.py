@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideline.functions.timeseries import align_down, from_micros, micros
@@ -89,16 +89,19 @@ def rule_intervals(rules: DataFrame, rule: str, ts: str, seq: str, initial: str
 
     Each rule replaces the previous one from its time on; on equal times the
     greatest seq wins. Before the first rule the ``initial`` rule applies,
-    with a null ``rule_seq``. The feed is a small control table, ordered in
-    one window.
+    with a null ``rule_seq``. A rule's end is the earliest time of the rules
+    after it, found by a running minimum over the feed in reverse order (an
+    ordered scan that stays parallel for a large feed).
     """
-    ordered = Window.orderBy(F.col(ts), F.col(seq))
-    spans = rules.select(
-        F.col(rule).alias("rule"),
-        F.col(seq).alias("rule_seq"),
-        micros(ts).alias("from_us"),
-        F.lead(micros(ts)).over(ordered).alias("to_us"),
-    ).where(F.col("to_us").isNull() | (F.col("to_us") > F.col("from_us")))
+    from tideline.operators.scan import running
+
+    staged = rules.select(
+        F.col(rule).alias("rule"), F.col(seq).alias("rule_seq"), micros(ts).alias("from_us")
+    )
+    backwards = [F.desc("from_us"), F.desc("rule_seq")]
+    ends = running(staged, [], backwards, -F.col("from_us"), {"to_us": ("min", F.col("from_us"))},
+                   inclusive=False)
+    spans = ends.where(F.col("to_us").isNull() | (F.col("to_us") > F.col("from_us")))
     first = rules.agg(F.min(micros(ts)).alias("to_us")).select(
         F.lit(initial).alias("rule"),
         F.lit(None).cast("bigint").alias("rule_seq"),

@@ -16,6 +16,11 @@ For a scan over the whole feed the summary has one row per block, and the
 block width is chosen so that there are few blocks, so it is broadcast
 (after a size check) instead of shuffled.
 
+Before that, one aggregate pass measures the largest key (or the whole
+input, for a scan without keys). When it fits in one block, a plain window
+per key is already bounded and is used directly; the blocked path is only
+taken when some group is larger.
+
 Row numbers are running counts; the n-th neighbour of a row is found by an
 equi-join on ``(key, row number + n)``, which is unique and so never skewed.
 """
@@ -54,10 +59,13 @@ def block_width(df: DataFrame, column: str | Column, rows_per_block: int = ROWS_
     ``rows_per_block`` rows, from the column's range and row count."""
     c = F.col(column) if isinstance(column, str) else column
     lo, hi, n = df.agg(F.min(c), F.max(c), F.count(c)).first()
+    return _width(lo, hi, n, rows_per_block)
+
+
+def _width(lo, hi, n, rows_per_block: int) -> int:
     if not n:
         return 1
-    span = hi - lo + 1
-    return max(1, math.ceil(span * rows_per_block / n))
+    return max(1, math.ceil((hi - lo + 1) * rows_per_block / n))
 
 
 def block_of(column: str | Column, width: int) -> Column:
@@ -66,28 +74,67 @@ def block_of(column: str | Column, width: int) -> Column:
     return ((c - F.pmod(c, F.lit(width))) / F.lit(width)).cast("bigint")
 
 
+def scan_plan(df: DataFrame, keys: Sequence[str], block_source: Column,
+              rows_per_block: int = ROWS_PER_BLOCK) -> int | None:
+    """Decide how to scan ``df``: ``None`` when every key (or, without keys,
+    the whole input) has at most ``rows_per_block`` rows, so one window group
+    per key is bounded; otherwise the block width to use.
+
+    One aggregate pass gathers the largest group and the range of
+    ``block_source``.
+    """
+    if keys:
+        per_key = df.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("n"), F.min(block_source).alias("lo"), F.max(block_source).alias("hi")
+        )
+        biggest, lo, hi, n = per_key.agg(F.max("n"), F.min("lo"), F.max("hi"), F.sum("n")).first()
+    else:
+        lo, hi, n = df.agg(F.min(block_source), F.max(block_source), F.count(F.lit(1))).first()
+        biggest = n
+    if not biggest or biggest <= rows_per_block:
+        return None
+    return _width(lo, hi, n, rows_per_block)
+
+
 def running(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column],
-    block: Column,
+    block_source: Column,
     aggs: Mapping[str, tuple[str, Column]],
     inclusive: bool = True,
+    rows_per_block: int | None = None,
+    width: int | None | str = "auto",
 ) -> DataFrame:
     """Add running aggregates ``name -> (op, expr)`` along ``order`` per key.
 
     ``op`` is ``sum``, ``count``, ``max`` or ``min``. With ``inclusive`` the
     row itself counts; otherwise only earlier rows do (null when none).
-    ``block`` must never decrease along ``order`` within a key.
+    ``block_source`` is an integer expression that never decreases along
+    ``order`` within a key (the order's leading column); blocks are ranges
+    of it. ``width`` may be passed from an earlier :func:`scan_plan` of the
+    same input to skip the statistics pass.
     """
     keys = list(keys)
-    base = df.withColumn("_blk", block)
+    rpb = rows_per_block or ROWS_PER_BLOCK
+    if width == "auto":
+        width = scan_plan(df, keys, block_source, rpb)
+    base = df
     for name, (op, expr) in aggs.items():
         base = base.withColumn(f"_v_{name}", expr)
-    staged = base
-    part = keys + ["_blk"]
     upper = Window.currentRow if inclusive else -1
+    if width is None:
+        spec = (Window.partitionBy(*keys).orderBy(*order) if keys else Window.orderBy(*order)) \
+            .rowsBetween(Window.unboundedPreceding, upper)
+        out = base
+        for name, (op, _) in aggs.items():
+            out = out.withColumn(name, _AGG[op](f"_v_{name}").over(spec))
+        return out.drop(*[f"_v_{n}" for n in aggs])
+
+    base = base.withColumn("_blk", block_of(block_source, width))
+    part = keys + ["_blk"]
     in_block = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, upper)
+    staged = base
     for name, (op, _) in aggs.items():
         staged = staged.withColumn(f"_l_{name}", _AGG[op](f"_v_{name}").over(in_block))
 
@@ -112,10 +159,12 @@ def running(
 
 
 def number_rows(
-    df: DataFrame, keys: Sequence[str], order: Sequence[Column], block: Column, name: str = "rn"
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column], block_source: Column, name: str = "rn",
+    rows_per_block: int | None = None, width: int | None | str = "auto",
 ) -> DataFrame:
     """1-based position of each row in its key's order."""
-    return running(df, keys, order, block, {name: ("count", F.lit(1))})
+    return running(df, keys, order, block_source, {name: ("count", F.lit(1))},
+                   rows_per_block=rows_per_block, width=width)
 
 
 def neighbour(

@@ -15,15 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.functions.timeseries import micros
-from tideline.operators.scan import ROWS_PER_BLOCK, block_of, block_width, neighbour, number_rows, running
+from tideline.operators.scan import neighbour, number_rows, running
 
 
 def ordered(df: DataFrame, key: str, ts: str, seq: str, rows_per_block: int | None = None,
             rn: str = "_rn", extra_order: Sequence[Column] = ()) -> DataFrame:
     """Add the 1-based position of each row in its key's ``(ts, [extra], seq)`` order."""
     t = micros(ts)
-    width = block_width(df, t, rows_per_block or ROWS_PER_BLOCK)
-    return number_rows(df, [key], [t, *extra_order, F.col(seq)], block_of(t, width), rn)
+    return number_rows(df, [key], [t, *extra_order, F.col(seq)], t, rn, rows_per_block)
 
 
 def adjacent_matches(df: DataFrame, key: str, rn: str, steps: int, columns: Sequence[str]) -> DataFrame:
@@ -47,12 +46,12 @@ def consecutive_run(df: DataFrame, key: str, ts: str, seq: str, condition: Colum
                     rows_per_block: int | None = None) -> DataFrame:
     """Length of the run of rows satisfying ``condition`` that ends at each row
     (0 when the row itself does not), per key in ``(ts, seq)`` order."""
-    numbered = ordered(df.withColumn("_ok", condition), key, ts, seq, rows_per_block)
     t = micros(ts)
-    width = block_width(df, t, rows_per_block or ROWS_PER_BLOCK)
+    numbered = ordered(df.withColumn("_ok", condition), key, ts, seq, rows_per_block)
     scanned = running(
-        numbered, [key], [t, F.col(seq)], block_of(t, width),
+        numbered, [key], [t, F.col(seq)], t,
         {"_last_break": ("max", F.when(~F.col("_ok"), F.col("_rn")))},
+        rows_per_block=rows_per_block,
     )
     run = F.when(F.col("_ok"), F.col("_rn") - F.coalesce(F.col("_last_break"), F.lit(0))).otherwise(0)
     return scanned.withColumn("run", run).drop("_last_break", "_ok")

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideline.functions.timeseries import micros
-from tideline.operators.scan import ROWS_PER_BLOCK, block_of, block_width, neighbour, running
+from tideline.operators.scan import ROWS_PER_BLOCK, neighbour, running, scan_plan
 from tideline.session import ship_package
 
 
@@ -32,21 +32,21 @@ def with_segments(df: DataFrame, key: str, seq: str, clock: str, period_us: int,
                   extra: dict | None = None, rows_per_block: int | None = None) -> DataFrame:
     """Add ``_seg`` (segment number within the key) and ``_clock`` (microseconds),
     plus running aggregates ``extra`` (inclusive, by seq)."""
-    width = block_width(df, seq, rows_per_block or ROWS_PER_BLOCK)
-    blk = block_of(seq, width)
     staged = df.withColumn("_clock", micros(clock))
-    seen = running(staged, [key], [F.col(seq)], blk, {"_maxc": ("max", F.col("_clock"))}, inclusive=False)
+    width = scan_plan(staged, [key], F.col(seq), rows_per_block or ROWS_PER_BLOCK)
+    seen = running(staged, [key], [F.col(seq)], F.col(seq), {"_maxc": ("max", F.col("_clock"))},
+                   inclusive=False, width=width)
     starts = seen.withColumn(
         "_start", (F.col("_maxc").isNull() | (F.col("_clock") > F.col("_maxc") + F.lit(period_us))).cast("int")
     ).drop("_maxc")
     aggs = {"_seg": ("sum", F.col("_start"))}
     aggs.update(extra or {})
-    return running(starts, [key], [F.col(seq)], blk, aggs).drop("_start")
+    return running(starts, [key], [F.col(seq)], F.col(seq), aggs, width=width).drop("_start")
 
 
 def _walk(df: DataFrame, key: str, seq: str, step, schema: str, partitions: int | None) -> DataFrame:
     ship_package(df.sparkSession)
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartition(n, key, "_seg").sortWithinPartitions(key, "_seg", seq)
     return ordered.mapInPandas(step, schema)
 
@@ -103,8 +103,7 @@ def rise_alerts(rows: DataFrame, key: str, seq: str, clock: str, value: str,
     """
     from tideline.operators.scan import number_rows
 
-    width = block_width(rows, seq, rows_per_block or ROWS_PER_BLOCK)
-    numbered = number_rows(rows, [key], [F.col(seq)], block_of(seq, width), "_rn")
+    numbered = number_rows(rows, [key], [F.col(seq)], F.col(seq), "_rn", rows_per_block)
     with_prev = neighbour(numbered, [key], "_rn", -1, [value], "_prev_")
     staged = with_segments(with_prev, key, seq, clock, period_us, rows_per_block=rows_per_block) \
         .select(key, seq, "_seg", "_clock", value, f"_prev_{value}")

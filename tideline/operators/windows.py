@@ -58,33 +58,33 @@ def sliding_counts(
     multiple of ``slide_us`` and that contain its time; windows without rows
     give nothing.
     """
+    if size_us % slide_us:
+        raise ValueError("window size must be a whole number of slides")
+    return with_window_bounds(sliding_start_counts(df, ts, size_us, slide_us, keys, name), size_us, keys, name)
+
+
+def sliding_start_counts(
+    df: DataFrame, ts: str, size_us: int, slide_us: int, keys: Sequence[str], name: str = "cnt"
+) -> DataFrame:
+    """Like :func:`sliding_counts`, with the window start as epoch microseconds
+    in ``_start_us`` (cheaper to sort and rank on than two timestamps)."""
     if size_us % slide_us:
         raise ValueError("window size must be a whole number of slides")
     panes = df.groupBy(*keys, align_down(micros(ts), slide_us).alias("_pane")).agg(
         F.count(F.lit(1)).alias("_n")
     )
-    return sliding_from_panes(panes, "_pane", "_n", size_us, slide_us, keys, name)
+    reach = size_us - slide_us
+    starts = F.sequence(F.col("_pane") - F.lit(reach), F.col("_pane"), F.lit(slide_us))
+    fanned = panes.select(*keys, F.explode(starts).alias("_start_us"), "_n")
+    return fanned.groupBy(*keys, "_start_us").agg(F.sum("_n").alias(name))
 
 
-def sliding_from_panes(
-    panes: DataFrame,
-    pane_col: str,
-    count_col: str,
-    size_us: int,
-    slide_us: int,
-    keys: Sequence[str],
-    name: str = "cnt",
-) -> DataFrame:
-    """Fan pane counts out to the sliding windows that contain each pane."""
-    reach = size_us - slide_us
-    starts = F.sequence(F.col(pane_col) - F.lit(reach), F.col(pane_col), F.lit(slide_us))
-    key_names = list(keys)
-    fanned = panes.select(*key_names, F.explode(starts).alias("_start_us"), count_col)
-    out = fanned.groupBy(*key_names, "_start_us").agg(F.sum(count_col).alias(name))
-    return out.select(
+def with_window_bounds(counts: DataFrame, size_us: int, keys: Sequence[str], name: str) -> DataFrame:
+    """Replace ``_start_us`` by ``window_start`` and ``window_end`` timestamps."""
+    return counts.select(
         from_micros(F.col("_start_us")).alias("window_start"),
         from_micros(F.col("_start_us") + F.lit(size_us)).alias("window_end"),
-        *key_names,
+        *keys,
         F.col(name),
     )
 

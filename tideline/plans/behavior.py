@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tideline.functions.timeseries import HOUR, MINUTE
 from tideline.operators.distinct import distinct_per_window, distinct_per_window_estimate
-from tideline.operators.ranking import leaderboard_text, top_n_per_window
-from tideline.operators.windows import sliding_counts
+from tideline.operators.ranking import leaderboard_text, top_n_per_start
+from tideline.operators.windows import sliding_counts, sliding_start_counts
 from tideline.session import session_time_zone
 from tideline.sources.tables import read_table
 
@@ -41,14 +41,15 @@ def sliding_user_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def hot_items_top3(spark: SparkSession, folder: str) -> DataFrame:
     """The three most viewed items of every sliding window (count desc, item asc)."""
-    return top_n_per_window(sliding_item_counts(spark, folder), "item_id", TOP)
+    pv = page_views(spark, folder).select("item_id", "ts")
+    return top_n_per_start(sliding_start_counts(pv, "ts", WINDOW, SLIDE, ["item_id"]), "item_id", WINDOW, TOP)
 
 
 def category_hot_top3(spark: SparkSession, folder: str) -> DataFrame:
     """The three most viewed categories of every sliding window."""
-    pv = page_views(spark, folder).where(F.col("category_id").isNotNull())
-    counts = sliding_counts(pv.select("category_id", "ts"), "ts", WINDOW, SLIDE, ["category_id"])
-    return top_n_per_window(counts, "category_id", TOP)
+    pv = page_views(spark, folder).where(F.col("category_id").isNotNull()).select("category_id", "ts")
+    counts = sliding_start_counts(pv, "ts", WINDOW, SLIDE, ["category_id"])
+    return top_n_per_start(counts, "category_id", WINDOW, TOP)
 
 
 def hot_items_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,10 +76,12 @@ WHERE row_num <= 3
 def hot_items_sql_top3(spark: SparkSession, folder: str, view: str = "behavior_pv") -> DataFrame:
     """The hot-items ranking as one Spark SQL statement over a registered view.
 
-    The view holds the page-view rows with ``ts`` as their event-time column.
+    The view holds the page-view rows with ``ts`` declared as their event-time
+    column (a zero-delay watermark, which a batch query ignores and a
+    streaming source of the same view would use).
     """
     page_views(spark, folder).select("user_id", "item_id", "category_id", "ts") \
-        .createOrReplaceTempView(view)
+        .withWatermark("ts", "0 seconds").createOrReplaceTempView(view)
     out = spark.sql(HOT_ITEMS_SQL.format(view=view))
     return out.select(
         "item_id", "item_count", "window_end", F.col("row_num").cast("int").alias("row_num")
@@ -245,3 +248,22 @@ FROM user_behavior b JOIN user_behavior v
  AND v.ts BETWEEN b.ts - INTERVAL 10 MINUTE AND b.ts + INTERVAL 5 MINUTE
 WHERE b.behavior = 'buy' AND v.behavior = 'pv'
 """
+
+
+def user_hot_top3(spark: SparkSession, folder: str) -> DataFrame:
+    """The three most active users of every sliding window, all behaviours.
+
+    The ranking a hot-items job produces when it is keyed by user and counts
+    every action: crawlers and heavy users stand out per window.
+    """
+    rows = read_table(spark, folder, "user_behavior").select("user_id", "ts")
+    return top_n_per_start(sliding_start_counts(rows, "ts", WINDOW, SLIDE, ["user_id"]), "user_id", WINDOW, TOP)
+
+
+TOP3_USERS_PER_SLIDING_WINDOW_SQL = f"""
+WITH counts AS ({SLIDING_USER_ACTION_COUNTS_SQL})
+SELECT window_start, window_end, CAST(rank AS INTEGER) AS rank, user_id, cnt
+FROM (SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY cnt DESC, user_id) AS rank
+      FROM counts)
+WHERE rank <= 3
+"""

@@ -98,9 +98,14 @@ def shard_click_output(spark: SparkSession, folder: str, n: int = 4) -> DataFram
 
 
 def arrival_followups(spark: SparkSession, folder: str, delay_us: int = 10 * SECOND) -> DataFrame:
-    """One follow-up per user and instant, ``delay`` after each click arrived."""
-    rows = clicks(spark, folder).select("user", shift("arrival_ts", delay_us).alias("fire_ts"))
-    return rows.distinct()
+    """One follow-up per user and instant, ``delay`` after each click arrived.
+
+    Every click is first acknowledged: an ``ack`` row (seq, user, arrival
+    time) is written for it to the job's acknowledgement output.
+    """
+    rows = clicks(spark, folder)
+    rows.select("seq", "user", "arrival_ts").write.mode("overwrite").parquet(run_dir(spark, "click-acks"))
+    return rows.select("user", shift("arrival_ts", delay_us).alias("fire_ts")).distinct()
 
 
 def dynamic_rule_filter(spark: SparkSession, folder: str) -> DataFrame:

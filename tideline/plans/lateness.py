@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tideline.functions.timeseries import HOUR, MILLISECOND, MINUTE, SECOND, align_down, from_micros, micros
-from tideline.operators.ranking import top_n_per_window
-from tideline.operators.scan import block_of, block_width, running
+from tideline.operators.ranking import top_n_per_start
+from tideline.operators.scan import running
 from tideline.plans.ingest import keyed_rows
 from tideline.session import run_dir
 from tideline.sources.tables import read_table
@@ -23,10 +23,9 @@ from tideline.sources.tables import read_table
 def seen_max(df: DataFrame, order_col: str, ts: str, name: str, keys: list[str] | None = None,
              rows_per_block: int | None = None) -> DataFrame:
     """Add ``name``: largest ``ts`` (in microseconds) of earlier rows by ``order_col``."""
-    width = block_width(df, order_col, *([rows_per_block] if rows_per_block else []))
     return running(
-        df, keys or [], [F.col(order_col)], block_of(order_col, width),
-        {name: ("max", micros(ts))}, inclusive=False,
+        df, keys or [], [F.col(order_col)], F.col(order_col),
+        {name: ("max", micros(ts))}, inclusive=False, rows_per_block=rows_per_block,
     )
 
 
@@ -66,13 +65,12 @@ def merged_audit(feeds: dict[str, DataFrame], arrival: str, seq: str, ts: str,
     merged = parts[0]
     for p in parts[1:]:
         merged = merged.unionByName(p)
-    width = block_width(merged, micros(arrival), *([rows_per_block] if rows_per_block else []))
     aggs = {
         f"_m{i}": ("max", F.when(F.col("feed") == n, micros(ts))) for i, n in enumerate(names)
     }
     scanned = running(
-        merged, [], [micros(arrival), F.col("feed"), F.col(seq)], block_of(micros(arrival), width),
-        aggs, inclusive=False,
+        merged, [], [micros(arrival), F.col("feed"), F.col(seq)], micros(arrival),
+        aggs, inclusive=False, rows_per_block=rows_per_block,
     )
     marks = [F.col(f"_m{i}") for i in range(len(names))]
     all_seen = F.lit(True)
@@ -137,13 +135,14 @@ def window_late_split(spark: SparkSession, folder: str, size_us: int = 5 * SECON
 
 
 def allowed_lateness_of(rows: DataFrame, size_us: int, bound_us: int, grace_us: int,
-                        side_path: str | None = None) -> DataFrame:
+                        side_path: str | None = None, work: str | None = None) -> DataFrame:
     """Window counts with a grace period, as the firings a stream would emit.
 
     A window's rows that arrive before it fires are counted in its ``first``
     firing. Each later row within the grace period fires an ``update`` with
     the count so far (``first`` if the window had no output yet); later rows
-    are expired and written to ``side_path``.
+    are expired and written to ``side_path``. With ``work``, the tagged rows
+    are written there once and both outputs read from it.
     """
     scanned = seen_max(rows, "seq", "ts", "_seen")
     start = align_down(micros("ts"), size_us)
@@ -155,6 +154,9 @@ def allowed_lateness_of(rows: DataFrame, size_us: int, bound_us: int, grace_us:
         .otherwise(F.lit("expired"))
     )
     tagged = scanned.withColumns({"_w": start, "_class": klass}).select("seq", "key", "ts", "_w", "_class")
+    if work:
+        tagged.write.mode("overwrite").parquet(work)
+        tagged = rows.sparkSession.read.parquet(work)
     if side_path:
         tagged.where(F.col("_class") == "expired").select("seq", "key", "ts") \
             .write.mode("overwrite").parquet(side_path)
@@ -188,11 +190,11 @@ def allowed_lateness_of(rows: DataFrame, size_us: int, bound_us: int, grace_us:
 def allowed_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """5-second window counts with a 5-second bound and a 5-second grace period."""
     rows = keyed_rows(spark, folder)
-    return allowed_lateness_of(rows, 5 * SECOND, 5 * SECOND, 5 * SECOND,
-                               run_dir(spark, "lateness-expired"))
+    out = run_dir(spark, "lateness")
+    return allowed_lateness_of(rows, 5 * SECOND, 5 * SECOND, 5 * SECOND, f"{out}/expired", f"{out}/tagged")
 
 
-def hot_items_late_aware(pv: DataFrame, side_path: str | None = None,
+def hot_items_late_aware(pv: DataFrame, work: str, side_path: str | None = None,
                          size_us: int = HOUR, slide_us: int = 5 * MINUTE, n: int = 3) -> DataFrame:
     """Top items per sliding window counting only rows that arrived while the
     window was open (zero delay bound); late (seq, window_end) pairs go aside.
@@ -200,14 +202,17 @@ def hot_items_late_aware(pv: DataFrame, side_path: str | None = None,
     A row counts in a window when the largest earlier ``ts`` is below the
     window's end. Only windows with a start above ``seen - size`` qualify, so
     each row is expanded to its still-open windows only, after pane
-    pre-aggregation.
+    pre-aggregation. The tagged rows are written once to ``work``; both
+    outputs are read from there, so the ordered scan runs once.
     """
     scanned = seen_max(pv, "seq", "ts", "_seen")
     pane = align_down(micros("ts"), slide_us)
     lowest = pane - F.lit(size_us - slide_us)
     first_open = align_down(F.col("_seen") - F.lit(size_us), slide_us) + F.lit(slide_us)
     lo = F.when(F.col("_seen").isNull(), lowest).otherwise(F.greatest(lowest, first_open))
-    staged = scanned.select("seq", "item_id", pane.alias("_pane"), lo.alias("_lo"), lowest.alias("_lowest"))
+    scanned.select("seq", "item_id", pane.alias("_pane"), lo.alias("_lo"), lowest.alias("_lowest")) \
+        .write.mode("overwrite").parquet(work)
+    staged = pv.sparkSession.read.parquet(work)
     if side_path:
         late = staged.where(F.col("_lo") > F.col("_lowest")).select(
             "seq",
@@ -219,20 +224,17 @@ def hot_items_late_aware(pv: DataFrame, side_path: str | None = None,
     counted = staged.where(F.col("_lo") <= F.col("_pane"))
     panes = counted.groupBy("item_id", "_pane", "_lo").agg(F.count(F.lit(1)).alias("_n"))
     fanned = panes.select(
-        "item_id", F.explode(F.sequence(F.col("_lo"), F.col("_pane"), F.lit(slide_us))).alias("_s"), "_n"
+        "item_id", F.explode(F.sequence(F.col("_lo"), F.col("_pane"), F.lit(slide_us))).alias("_start_us"), "_n"
     )
-    counts = fanned.groupBy("item_id", "_s").agg(F.sum("_n").alias("cnt")).select(
-        from_micros(F.col("_s")).alias("window_start"),
-        from_micros(F.col("_s") + F.lit(size_us)).alias("window_end"),
-        "item_id", "cnt",
-    )
-    return top_n_per_window(counts, "item_id", n)
+    counts = fanned.groupBy("item_id", "_start_us").agg(F.sum("_n").alias("cnt"))
+    return top_n_per_start(counts, "item_id", size_us, n)
 
 
 def hot_items_with_late_rows(spark: SparkSession, folder: str) -> DataFrame:
     pv = read_table(spark, folder, "user_behavior").where(F.col("behavior") == "pv") \
         .select("seq", "item_id", "ts")
-    return hot_items_late_aware(pv, run_dir(spark, "hot-items-late"))
+    out = run_dir(spark, "hot-items-late")
+    return hot_items_late_aware(pv, f"{out}/tagged", f"{out}/late")
 
 
 _EPOCH = "TIMESTAMPTZ '1970-01-01 00:00:00+00'"

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.operators.scan import ROWS_PER_BLOCK, block_of, block_width, running
+from tideline.operators.scan import running
 from tideline.plans.text import tokens
 from tideline.sources.tables import read_table
 
@@ -19,10 +19,9 @@ def running_sum_per_key(
     df: DataFrame, key: str, seq: str, value: str, name: str, rows_per_block: int | None = None
 ) -> DataFrame:
     """Sum of ``value`` over the key's rows up to and including each row (by seq)."""
-    width = block_width(df, seq, rows_per_block or ROWS_PER_BLOCK)
     return running(
-        df, [key], [F.col(seq)], block_of(seq, width),
-        {name: ("sum", F.col(value).cast("bigint"))},
+        df, [key], [F.col(seq)], F.col(seq),
+        {name: ("sum", F.col(value).cast("bigint"))}, rows_per_block=rows_per_block,
     )
 
 
@@ -37,10 +36,10 @@ def running_temperature_sum(spark: SparkSession, folder: str) -> DataFrame:
 def running_average(df: DataFrame, seq: str, value: str, name: str,
                     rows_per_block: int | None = None) -> DataFrame:
     """Mean of ``value`` over all rows up to and including each row (by seq)."""
-    width = block_width(df, seq, rows_per_block or ROWS_PER_BLOCK)
     scanned = running(
-        df, [], [F.col(seq)], block_of(seq, width),
+        df, [], [F.col(seq)], F.col(seq),
         {"_s": ("sum", F.col(value).cast("bigint")), "_n": ("count", F.col(value))},
+        rows_per_block=rows_per_block,
     )
     return scanned.withColumn(name, (F.col("_s") / F.col("_n")).cast("double")).drop("_s", "_n")
 
@@ -60,15 +59,15 @@ def running_clicks_per_user(df: DataFrame, seq: str, user: str,
     first-row markers are scanned together with the rows, so no per-user
     group or join is needed.
     """
-    width = block_width(df, seq, rows_per_block or ROWS_PER_BLOCK)
     firsts = df.groupBy(user).agg(F.min(seq).alias(seq)).select(
         F.col(seq), F.lit(0).alias("_row"), F.lit(1).alias("_first")
     )
     marks = df.select(F.col(seq), F.lit(1).alias("_row"), F.lit(0).alias("_first"))
     both = marks.unionByName(firsts)
     scanned = running(
-        both, [], [F.col(seq), F.col("_row")], block_of(seq, width),
+        both, [], [F.col(seq), F.col("_row")], F.col(seq),
         {"clicks": ("sum", F.col("_row").cast("bigint")), "users": ("sum", F.col("_first").cast("bigint"))},
+        rows_per_block=rows_per_block,
     )
     out = scanned.where(F.col("_row") == 1)
     return out.select(
@@ -85,10 +84,9 @@ def running_pv_per_user(spark: SparkSession, folder: str) -> DataFrame:
 def word_count_trace_of(lines: DataFrame, rows_per_block: int | None = None) -> DataFrame:
     """For each word occurrence, the count of that word so far in line order."""
     toks = tokens(lines)
-    width = block_width(toks, "seq", rows_per_block or ROWS_PER_BLOCK)
     scanned = running(
-        toks, ["word"], [F.col("seq"), F.col("pos")], block_of("seq", width),
-        {"cnt": ("count", F.lit(1))},
+        toks, ["word"], [F.col("seq"), F.col("pos")], F.col("seq"),
+        {"cnt": ("count", F.lit(1))}, rows_per_block=rows_per_block,
     )
     return scanned.select("seq", F.col("pos").cast("int"), "word", F.col("cnt").cast("bigint"))
 
@@ -105,10 +103,9 @@ def count_changelog(df: DataFrame, seq: str, user: str, value: str,
     ``-U`` with the old count and ``+U`` with the new; other rows emit
     nothing.
     """
-    width = block_width(df, seq, rows_per_block or ROWS_PER_BLOCK)
     scanned = running(
-        df, [user], [F.col(seq)], block_of(seq, width),
-        {"_rn": ("count", F.lit(1)), "cnt": ("count", F.col(value))},
+        df, [user], [F.col(seq)], F.col(seq),
+        {"_rn": ("count", F.lit(1)), "cnt": ("count", F.col(value))}, rows_per_block=rows_per_block,
     )
     inc = F.col(value).isNotNull().cast("bigint")
     changes = F.when(

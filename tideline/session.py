@@ -59,8 +59,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows; reads at most limit + 1 rows."""
-    return len(df.limit(limit + 1).collect()) <= limit
+    """True when ``df`` has at most ``limit`` rows; counts at most limit + 1
+    rows on the executors and brings only the number to the driver."""
+    return df.limit(limit + 1).count() <= limit
 
 
 _SHIPPED: set[str] = set()

@@ -246,21 +246,25 @@ def sensor_latest_hash_sink(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_url_count_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-user count of clicks with a URL, as an updating result table.
+    """Per-user count of clicks with a URL, kept as a result table updated by
+    a changelog: each change retracts the user's old row (``-U``) and adds the
+    new one (``+U``). Returns the table after the last batch, the fold of the
+    changelog."""
+    from tideline.streaming.stateful import url_count_changelog_stream
 
-    Each batch's changed counts replace the user's previous row in the
-    result table; the table after the last batch is returned.
-    """
     out = run_dir(spark, "user-url-stream")
-    clicks = stream_table(spark, folder, "click_log")
-    counts = clicks.groupBy("user").agg(F.count("url").alias("cnt"))
-    run(start(counts, f"{out}/_checkpoint", output_mode="update",
-              for_each_batch=batch_folder_writer(f"{out}/updates")))
-    updates = read_batches(spark, f"{out}/updates", "user string, cnt bigint, batch int")
-    return current_table(updates, ["user"]).select("user", "cnt")
-
-
-
+    changes = url_count_changelog_stream(stream_table(spark, folder, "click_log"))
+    run(start(changes, f"{out}/_checkpoint", fmt="parquet", path=f"{out}/changelog"))
+    log = read_batches(spark, f"{out}/changelog", "user string, op string, cnt bigint")
+    return fold_changelog(log, ["user"], "cnt")
+
+
+def fold_changelog(log: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Apply a changelog of ``+I`` / ``-U`` / ``+U`` rows: each key keeps its
+    latest inserted or updated value. Counts only grow, so the latest value
+    is the largest."""
+    added = log.where(F.col("op").isin("+I", "+U"))
+    return added.groupBy(*keys).agg(F.max(value).alias(value))
 
 def _catch_up_to_folder(df: DataFrame, out: str, schema: str) -> DataFrame:
     run(start(df, f"{out}/_checkpoint", fmt="parquet", path=f"{out}/table"))

@@ -449,3 +449,34 @@ def rising_alert_live(readings: DataFrame, period_ms: int = 1_000) -> DataFrame:
         GroupStateTimeout.ProcessingTimeTimeout,
     )
     return out.select("sensor_id", F.timestamp_millis("alert_ms").alias("alert_ts"))
+
+
+# --- per-user count changelog ------------------------------------------------
+
+def _count_changes(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    old = int(state.get[0]) if state.exists else None
+    added = 0
+    for p in pdfs:
+        added += int(p["has_url"].sum())
+    new = (old or 0) + added
+    if old is None:
+        out = {"op": ["+I"], "cnt": [new]}
+    elif new != old:
+        out = {"op": ["-U", "+U"], "cnt": [old, new]}
+    else:
+        out = None
+    state.update((new,))
+    if out:
+        yield pd.DataFrame({"user": key[0], **out})
+
+
+def url_count_changelog_stream(clicks: DataFrame) -> DataFrame:
+    """Per-user count of clicks with a URL as a changelog stream: ``+I`` for a
+    new user, then ``-U`` (old count) and ``+U`` (new count) pairs whenever a
+    micro-batch changes it. The state is one count per user."""
+    ship_package(clicks.sparkSession)
+    rows = clicks.select("user", F.col("url").isNotNull().cast("int").alias("has_url"))
+    return rows.groupBy("user").applyInPandasWithState(
+        _count_changes, "user string, op string, cnt bigint", "cnt bigint", "append",
+        GroupStateTimeout.NoTimeout,
+    )
