@@ -287,3 +287,35 @@ def test_user_hooks(spark, tmp_path):
     text.write_text("first line\n\nthird line\n")
     lines = read_text_lines(spark, str(text)).orderBy("seq").collect()
     assert [r.value for r in lines] == ["first line", "", "third line"]
+
+
+def test_map_with_setup_runs_setup_and_teardown_once_per_task(spark, tmp_path):
+    import os
+
+    import pandas as pd
+
+    from tideline.operators.hooks import map_with_setup
+
+    marks = str(tmp_path)
+
+    def setup():
+        from pyspark import TaskContext
+
+        task = TaskContext.get().partitionId()
+        open(os.path.join(marks, f"open-{task}"), "a").write("x")
+        return task
+
+    def teardown(task):
+        open(os.path.join(marks, f"close-{task}"), "a").write("x")
+
+    def square(batch: pd.DataFrame, task) -> pd.DataFrame:
+        return pd.DataFrame({"v": batch["v"] * batch["v"]})
+
+    df = spark.createDataFrame([(v,) for v in (1, 2, 3)], "v long").repartition(2)
+    out = map_with_setup(df, square, "v long, task int", setup, teardown)
+    assert sorted(r.v for r in out.collect()) == [1, 4, 9]
+    names = os.listdir(marks)
+    opens = [n for n in names if n.startswith("open-")]
+    assert opens and all(open(os.path.join(marks, n)).read() == "x" for n in names)
+    assert sorted(n.split("-")[1] for n in opens) == sorted(
+        n.split("-")[1] for n in names if n.startswith("close-"))

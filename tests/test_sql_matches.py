@@ -35,3 +35,14 @@ CASES = [
 def test_matches_reference_sql(spark, data_root, job, sql, scale):
     folder = f"{data_root}/{scale}"
     assert assert_same(job(spark, folder), folder, sql) > 0
+
+
+def test_temperature_squares_report_tasks(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from tideline.plans.sensors import temperature_squares
+
+    out = temperature_squares(spark, sf001)
+    assert out.where(F.col("task") < 0).count() == 0
+    assert_same(out.select("seq", "squared"), sf001,
+                "SELECT seq, CAST(temperature AS BIGINT) * temperature AS squared FROM sensor_readings")

@@ -64,9 +64,17 @@ FROM (
   SELECT item_id, item_count, window_end,
          row_number() OVER (PARTITION BY window_end ORDER BY item_count DESC, item_id ASC) AS row_num
   FROM (
-    SELECT item_id, count(*) AS item_count, window.end AS window_end
-    FROM {view}
-    GROUP BY item_id, window(ts, '1 hour', '5 minutes')
+    SELECT item_id, sum(n) AS item_count, hop_start + INTERVAL 1 HOUR AS window_end
+    FROM (
+      SELECT item_id, n,
+             explode(sequence(pane.start - INTERVAL 55 MINUTES, pane.start, INTERVAL 5 MINUTES)) AS hop_start
+      FROM (
+        SELECT item_id, window(ts, '5 minutes') AS pane, count(*) AS n
+        FROM {view}
+        GROUP BY item_id, window(ts, '5 minutes')
+      )
+    )
+    GROUP BY item_id, hop_start
   )
 )
 WHERE row_num <= 3
@@ -76,6 +84,10 @@ WHERE row_num <= 3
 def hot_items_sql_top3(spark: SparkSession, folder: str, view: str = "behavior_pv") -> DataFrame:
     """The hot-items ranking as one Spark SQL statement over a registered view.
 
+    The statement counts 5-minute panes first and spreads each pane's count
+    over the twelve 1-hour hopping windows that contain it, so raw rows are
+    aggregated once rather than once per window.
+
     The view holds the page-view rows with ``ts`` declared as their event-time
     column (a zero-delay watermark, which a batch query ignores and a
     streaming source of the same view would use).

@@ -23,15 +23,33 @@ def temperature_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return duplicate_column(rows, "temperature", ["first", "second"]).select("seq", "first", "second")
 
 
-def _square(batch: pd.DataFrame, resource: object) -> pd.DataFrame:
+def _open_task() -> dict:
+    """Per-task setup: a row counter, logged when the task closes."""
+    from pyspark import TaskContext
+
+    return {"task": TaskContext.get().partitionId(), "rows": 0}
+
+
+def _square(batch: pd.DataFrame, resource: dict) -> pd.DataFrame:
     t = batch["temperature"].astype("Int64")
+    resource["rows"] += len(batch)
     return pd.DataFrame({"seq": batch["seq"], "squared": t * t})
 
 
+def _close_task(resource: dict) -> None:
+    import logging
+
+    logging.getLogger("tideline.tasks").info("task %d squared %d rows", resource["task"], resource["rows"])
+
+
 def temperature_squares(spark: SparkSession, folder: str) -> DataFrame:
-    """Squares of temperatures in a per-task transform reporting its task index."""
+    """Squares of temperatures in a per-task transform reporting its task index.
+
+    Each task opens its resource once before its first batch and closes it
+    (logging its row count) after its last.
+    """
     rows = readings(spark, folder).select("seq", "temperature")
-    return map_with_setup(rows, _square, "seq bigint, squared bigint, task int")
+    return map_with_setup(rows, _square, "seq bigint, squared bigint, task int", _open_task, _close_task)
 
 
 def sensor_window_mean(spark: SparkSession, folder: str) -> DataFrame:
