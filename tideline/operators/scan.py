@@ -3,23 +3,23 @@ neighbouring rows, per key or over a whole feed.
 
 A plain ``Window.orderBy(seq)`` moves a whole feed into one task, and
 ``Window.partitionBy(key)`` moves a hot key (a crawler, a test order, a
-sensor with a twentieth of all rows) into one task. Here rows are cut into
-*blocks* along the scan order (a block is a range of the order column, so a
-hot key spans many blocks), and the scan is done in three steps:
+sensor with a twentieth of all rows) into one task.
+
+One aggregate pass first measures the groups. When every key (or, for a
+scan without keys, the whole input) fits in one block of
+``ROWS_PER_BLOCK`` rows, a plain window per key is already bounded and is
+used directly. Otherwise rows are cut into *blocks* along the scan order:
+ranges of an integer order column, sized so that a block holds about one
+block's worth of rows. Without keys one width serves the whole input; with
+keys, only keys larger than a block get a width of their own (a small,
+broadcast table) and every other key stays a single block. The scan then
+runs in three steps:
 
 1. a running aggregate inside each ``(key, block)``, a bounded window group;
 2. a summary per ``(key, block)``, itself scanned per key over blocks to give
-   the carry-in of each block (a table of one row per key and block);
-3. the carry-in joined back and combined with the in-block value.
-
-For a scan over the whole feed the summary has one row per block, and the
-block width is chosen so that there are few blocks, so it is broadcast
-(after a size check) instead of shuffled.
-
-Before that, one aggregate pass measures the largest key (or the whole
-input, for a scan without keys). When it fits in one block, a plain window
-per key is already bounded and is used directly; the blocked path is only
-taken when some group is larger.
+   the carry-in of each block (one row per key and block);
+3. the carry-in joined back and combined with the in-block value (broadcast
+   after a size check when the scan has no keys).
 
 Row numbers are running counts; the n-th neighbour of a row is found by an
 equi-join on ``(key, row number + n)``, which is unique and so never skewed.
@@ -33,6 +33,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tideline.session import row_count_at_most
+
 # Target number of rows in one block of a scan.
 ROWS_PER_BLOCK = 2_000_000
 # Largest summary broadcast to every task; larger ones are joined by shuffle.
@@ -75,25 +77,30 @@ def block_of(column: str | Column, width: int) -> Column:
 
 
 def scan_plan(df: DataFrame, keys: Sequence[str], block_source: Column,
-              rows_per_block: int = ROWS_PER_BLOCK) -> int | None:
-    """Decide how to scan ``df``: ``None`` when every key (or, without keys,
-    the whole input) has at most ``rows_per_block`` rows, so one window group
-    per key is bounded; otherwise the block width to use.
-
-    One aggregate pass gathers the largest group and the range of
-    ``block_source``.
+              rows_per_block: int = ROWS_PER_BLOCK) -> int | DataFrame | None:
+    """Decide how to scan ``df``.
+
+    Returns ``None`` when every key (or, without keys, the whole input) has
+    at most ``rows_per_block`` rows: one window group per key is then
+    bounded. Without keys, returns the block width for the whole input.
+    With keys, returns a table of the keys larger than one block with a
+    block width of their own (their range times ``rows_per_block`` over
+    their row count); all other keys stay in a single block. That table has
+    at most ``rows / rows_per_block`` rows.
     """
-    if keys:
-        per_key = df.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("n"), F.min(block_source).alias("lo"), F.max(block_source).alias("hi")
-        )
-        biggest, lo, hi, n = per_key.agg(F.max("n"), F.min("lo"), F.max("hi"), F.sum("n")).first()
-    else:
+    if not keys:
         lo, hi, n = df.agg(F.min(block_source), F.max(block_source), F.count(F.lit(1))).first()
-        biggest = n
-    if not biggest or biggest <= rows_per_block:
-        return None
-    return _width(lo, hi, n, rows_per_block)
+        return None if not n or n <= rows_per_block else _width(lo, hi, n, rows_per_block)
+    per_key = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.min(block_source).alias("lo"), F.max(block_source).alias("hi")
+    )
+    big = per_key.where(F.col("n") > rows_per_block).select(
+        *keys,
+        F.greatest(
+            F.lit(1), F.ceil((F.col("hi") - F.col("lo") + 1) * F.lit(rows_per_block) / F.col("n"))
+        ).cast("bigint").alias("_width"),
+    )
+    return big if big.count() else None
 
 
 def running(
@@ -131,7 +138,14 @@ def running(
             out = out.withColumn(name, _AGG[op](f"_v_{name}").over(spec))
         return out.drop(*[f"_v_{n}" for n in aggs])
 
-    base = base.withColumn("_blk", block_of(block_source, width))
+    if isinstance(width, int):
+        base = base.withColumn("_blk", block_of(block_source, width))
+    else:
+        base = _join_null_safe(base, width, keys, broadcast=row_count_at_most(width, BROADCAST_BLOCKS))
+        blk = F.when(F.col("_width").isNull(), F.lit(0)).otherwise(
+            ((block_source - F.pmod(block_source, F.col("_width"))) / F.col("_width")).cast("bigint")
+        )
+        base = base.withColumn("_blk", blk).drop("_width")
     part = keys + ["_blk"]
     in_block = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, upper)
     staged = base
@@ -147,11 +161,8 @@ def running(
         *part,
         *[_MERGE[op](f"_t_{name}").over(before).alias(f"_c_{name}") for name, (op, _) in aggs.items()],
     )
-    if not keys:
-        n_blocks = carry.count()
-        if n_blocks <= BROADCAST_BLOCKS:
-            carry = F.broadcast(carry)
-    out = _join_null_safe(staged, carry, part)
+    small = not keys and carry.count() <= BROADCAST_BLOCKS
+    out = _join_null_safe(staged, carry, part, broadcast=small)
     for name, (op, _) in aggs.items():
         out = out.withColumn(name, _COMBINE[op](F.col(f"_c_{name}"), F.col(f"_l_{name}")))
     drop = ["_blk"] + [f"_{p}_{n}" for n in aggs for p in ("v", "l", "c")]
@@ -188,10 +199,16 @@ def neighbour(
     return _join_null_safe(df, other, [*keys, rn])
 
 
-def _join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Left join on columns, treating null keys as equal; keeps left's key columns."""
+def _join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str],
+                    broadcast: bool = False) -> DataFrame:
+    """Left join on columns, treating null keys as equal; keeps left's key columns.
+
+    With ``broadcast`` the right side (already checked to be small) is
+    broadcast to every task instead of shuffled."""
     renamed = right.select(
         *[F.col(c).alias(f"_r_{c}") if c in on else F.col(c) for c in right.columns]
     )
+    if broadcast:
+        renamed = F.broadcast(renamed)
     cond = [left[c].eqNullSafe(renamed[f"_r_{c}"]) for c in on]
     return left.join(renamed, cond, "left").drop(*[f"_r_{c}" for c in on])
