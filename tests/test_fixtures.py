@@ -319,3 +319,38 @@ def test_map_with_setup_runs_setup_and_teardown_once_per_task(spark, tmp_path):
     assert opens and all(open(os.path.join(marks, n)).read() == "x" for n in names)
     assert sorted(n.split("-")[1] for n in opens) == sorted(
         n.split("-")[1] for n in names if n.startswith("close-"))
+
+
+def test_skew_join_splits_hot_keys_without_losing_pairs(spark):
+    from tideline.operators.joins import skew_join
+
+    # Made-up orders: one hot key with many rows on both sides, a few cold keys, a null key.
+    left = spark.createDataFrame(
+        [("hot", i) for i in range(40)] + [("a", 100), ("b", 101), (None, 102)], "k string, l long"
+    )
+    right = spark.createDataFrame(
+        [("hot", j) for j in range(7)] + [("a", 200), ("c", 201), (None, 202)], "k string, r long"
+    )
+    got = rows(skew_join(left, right, ["k"], rows_per_split=6), "k", "l", "r")
+    want = rows(left.join(right, ["k"], "inner"), "k", "l", "r")
+    assert got == want and len(got) == 40 * 7 + 1
+
+
+def test_blocked_and_plain_scans_agree_under_skew(spark):
+    from tideline.operators.scan import number_rows, running
+
+    # Made-up feed: one key with a third of the rows, many small keys, a null key.
+    data = [(i, "hot" if i % 3 == 0 else (None if i % 17 == 0 else f"k{i % 11}"), i % 7) for i in range(1, 901)]
+    df = spark.createDataFrame(data, "seq long, key string, v int")
+    aggs = {"s": ("sum", F.col("v").cast("bigint")), "m": ("max", F.col("v")), "c": ("count", F.col("v"))}
+    plain = running(df, ["key"], [F.col("seq")], F.col("seq"), aggs)
+    blocked = running(df, ["key"], [F.col("seq")], F.col("seq"), aggs, rows_per_block=25)
+    cols = ("seq", "key", "s", "m", "c")
+    assert rows(blocked, *cols) == rows(plain, *cols)
+    before = running(df, [], [F.col("seq")], F.col("seq"), {"p": ("max", F.col("v"))}, inclusive=False,
+                     rows_per_block=40)
+    assert rows(before, "seq", "p") == rows(
+        running(df, [], [F.col("seq")], F.col("seq"), {"p": ("max", F.col("v"))}, inclusive=False), "seq", "p")
+    numbered = number_rows(df, ["key"], [F.col("seq")], F.col("seq"), "rn", rows_per_block=10)
+    hot = sorted(r.rn for r in numbered.where("key = 'hot'").collect())
+    assert hot == list(range(1, 301))

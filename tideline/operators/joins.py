@@ -10,9 +10,8 @@
 * ``as_of_filter``: rows whose value equals the control-feed rule in force at
   their time.
 
-Many-to-many joins on a hot key are left to adaptive execution's skew-join
-handling, which splits an oversized partition of one side and replays the
-matching partition of the other; the session helpers turn it on.
+* ``skew_join``: a many-to-many equi-join that salts keys with too many rows
+  on one side and replicates the other side's rows of those keys.
 """
 
 from __future__ import annotations
@@ -29,8 +28,42 @@ from tideline.session import row_count_at_most
 BROADCAST_ROWS = 1_000_000
 
 
-def history_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return left.join(right, list(keys), "inner")
+# Rows of one key on the left side handled by one join task before the key is split.
+ROWS_PER_SPLIT = 1_000_000
+
+
+def history_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
+                 rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
+    """Inner equi-join of all history (many-to-many), split for hot keys."""
+    return skew_join(left, right, keys, rows_per_split)
+
+
+def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
+              rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
+    """Inner equi-join that splits keys with many left rows.
+
+    A key with more than ``rows_per_split`` left rows gets
+    ``ceil(rows / rows_per_split)`` salts: its left rows are spread over the
+    salts by a hash of the row, and its right rows are copied once per salt,
+    so every pair is produced exactly once and no task joins more than about
+    ``rows_per_split`` left rows of a key. The hot-key table has at most
+    ``rows / rows_per_split`` rows and is broadcast after a size check;
+    without hot keys this is a plain join.
+    """
+    keys = list(keys)
+    hot = left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows_per_split) \
+        .select(*keys, F.ceil(F.col("_n") / F.lit(rows_per_split)).cast("int").alias("_salts"))
+    if hot.limit(1).count() == 0:
+        return left.join(right, keys, "inner")
+    hot = F.broadcast(hot) if row_count_at_most(hot, BROADCAST_ROWS) else hot
+    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
+    l_s = left.join(hot, keys, "left").withColumn(
+        "_salt", F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(F.pmod(row_hash, F.col("_salts")))
+    ).drop("_salts")
+    r_s = right.join(hot, keys, "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1))
+    ).drop("_salts")
+    return l_s.join(r_s, [*keys, "_salt"], "inner").drop("_salt")
 
 
 def interval_join(

@@ -35,7 +35,11 @@ def order_payment_connect(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_payment_history_join(spark: SparkSession, folder: str) -> DataFrame:
-    """Every pairing of an order event with a payment of the same order."""
+    """Every pairing of an order event with a payment of the same order.
+
+    The recurring test order pairs each of its events with each of its
+    payments; orders with that many events are split over several tasks.
+    """
     o = orders(spark, folder).select(
         "order_id", F.col("seq").alias("order_seq"), "event_type", F.col("ts").alias("order_ts")
     )
