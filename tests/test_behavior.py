@@ -47,3 +47,10 @@ def test_rank_one_has_most_views(spark, sf001):
     best = b.sliding_item_counts(spark, sf001).groupBy("window_start").agg(F.max("cnt").alias("m"))
     r1 = top.where("rank = 1").join(best, "window_start")
     assert r1.where("cnt != m").count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_pruned_top3_equals_reference_sql(spark, data_root, scale):
+    folder = f"{data_root}/{scale}"
+    assert_same(b.hot_items_top3(spark, folder, prune=True), folder, b.TOP3_ITEMS_PER_SLIDING_WINDOW_SQL)
+    assert_same(b.category_hot_top3(spark, folder, prune=True), folder, b.TOP3_CATEGORIES_PER_SLIDING_WINDOW_SQL)

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tideline.functions.timeseries import HOUR, MINUTE
 from tideline.operators.distinct import distinct_per_window, distinct_per_window_estimate
-from tideline.operators.ranking import leaderboard_text, top_n_per_start
-from tideline.operators.windows import sliding_counts, sliding_start_counts
+from tideline.operators.ranking import leaderboard_text
+from tideline.operators.topk import top_n_per_sliding_window
+from tideline.operators.windows import sliding_counts
 from tideline.session import session_time_zone
 from tideline.sources.tables import read_table
 
@@ -39,17 +40,21 @@ def sliding_user_counts(spark: SparkSession, folder: str) -> DataFrame:
     return sliding_counts(rows, "ts", WINDOW, SLIDE, ["user_id"])
 
 
-def hot_items_top3(spark: SparkSession, folder: str) -> DataFrame:
-    """The three most viewed items of every sliding window (count desc, item asc)."""
+def hot_items_top3(spark: SparkSession, folder: str, prune: bool | None = None) -> DataFrame:
+    """The three most viewed items of every sliding window (count desc, item asc).
+
+    Large inputs are pruned to the items that can reach a window's top three
+    before counting (see :mod:`tideline.operators.topk`); the result is the
+    same.
+    """
     pv = page_views(spark, folder).select("item_id", "ts")
-    return top_n_per_start(sliding_start_counts(pv, "ts", WINDOW, SLIDE, ["item_id"]), "item_id", WINDOW, TOP)
+    return top_n_per_sliding_window(pv, "ts", "item_id", WINDOW, SLIDE, TOP, prune)
 
 
-def category_hot_top3(spark: SparkSession, folder: str) -> DataFrame:
+def category_hot_top3(spark: SparkSession, folder: str, prune: bool | None = None) -> DataFrame:
     """The three most viewed categories of every sliding window."""
     pv = page_views(spark, folder).where(F.col("category_id").isNotNull()).select("category_id", "ts")
-    counts = sliding_start_counts(pv, "ts", WINDOW, SLIDE, ["category_id"])
-    return top_n_per_start(counts, "category_id", WINDOW, TOP)
+    return top_n_per_sliding_window(pv, "ts", "category_id", WINDOW, SLIDE, TOP, prune)
 
 
 def hot_items_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -269,7 +274,7 @@ def user_hot_top3(spark: SparkSession, folder: str) -> DataFrame:
     every action: crawlers and heavy users stand out per window.
     """
     rows = read_table(spark, folder, "user_behavior").select("user_id", "ts")
-    return top_n_per_start(sliding_start_counts(rows, "ts", WINDOW, SLIDE, ["user_id"]), "user_id", WINDOW, TOP)
+    return top_n_per_sliding_window(rows, "ts", "user_id", WINDOW, SLIDE, TOP)
 
 
 TOP3_USERS_PER_SLIDING_WINDOW_SQL = f"""

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions.timeseries import SECOND
-from tideline.operators.ranking import top_n_per_start
-from tideline.operators.windows import sliding_start_counts, tumbling_counts
+from tideline.operators.topk import top_n_per_sliding_window
+from tideline.operators.windows import tumbling_counts
 from tideline.plans.behavior import SLIDE, TOP, WINDOW
 from tideline.session import run_dir
 from tideline.sources.lines import (
@@ -89,7 +89,7 @@ def run_hot_items_csv(
     parsed = parse_behavior_lines(spark.read.parquet(lines_path))
     parsed.where(~F.col("ok")).select("seq", "value").write.mode("overwrite").parquet(quarantine)
     pv = parsed.where(F.col("ok") & (F.col("behavior") == "pv")).select("item_id", "ts")
-    ranked = top_n_per_start(sliding_start_counts(pv, "ts", WINDOW, SLIDE, ["item_id"]), "item_id", WINDOW, TOP)
+    ranked = top_n_per_sliding_window(pv, "ts", "item_id", WINDOW, SLIDE, TOP)
     ranked.write.mode("overwrite").parquet(table)
     return spark.read.parquet(table)
 
