@@ -111,7 +111,7 @@ def running(
     aggs: Mapping[str, tuple[str, Column]],
     inclusive: bool = True,
     rows_per_block: int | None = None,
-    width: int | None | str = "auto",
+    width: int | DataFrame | None | str = "auto",
 ) -> DataFrame:
     """Add running aggregates ``name -> (op, expr)`` along ``order`` per key.
 
@@ -171,7 +171,7 @@ def running(
 
 def number_rows(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column], block_source: Column, name: str = "rn",
-    rows_per_block: int | None = None, width: int | None | str = "auto",
+    rows_per_block: int | None = None, width: int | DataFrame | None | str = "auto",
 ) -> DataFrame:
     """1-based position of each row in its key's order."""
     return running(df, keys, order, block_source, {name: ("count", F.lit(1))},

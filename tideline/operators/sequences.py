@@ -15,14 +15,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.functions.timeseries import micros
-from tideline.operators.scan import neighbour, number_rows, running
+from tideline.operators.scan import ROWS_PER_BLOCK, neighbour, number_rows, running, scan_plan
 
 
 def ordered(df: DataFrame, key: str, ts: str, seq: str, rows_per_block: int | None = None,
-            rn: str = "_rn", extra_order: Sequence[Column] = ()) -> DataFrame:
-    """Add the 1-based position of each row in its key's ``(ts, [extra], seq)`` order."""
+            rn: str = "_rn", extra_order: Sequence[Column] = (), width="auto") -> DataFrame:
+    """Add the 1-based position of each row in its key's ``(ts, [extra], seq)`` order.
+
+    ``width`` may carry a :func:`~tideline.operators.scan.scan_plan` of the
+    same rows, so that several scans of them measure the groups once.
+    """
     t = micros(ts)
-    return number_rows(df, [key], [t, *extra_order, F.col(seq)], t, rn, rows_per_block)
+    return number_rows(df, [key], [t, *extra_order, F.col(seq)], t, rn, rows_per_block, width)
 
 
 def adjacent_matches(df: DataFrame, key: str, rn: str, steps: int, columns: Sequence[str]) -> DataFrame:
@@ -47,11 +51,12 @@ def consecutive_run(df: DataFrame, key: str, ts: str, seq: str, condition: Colum
     """Length of the run of rows satisfying ``condition`` that ends at each row
     (0 when the row itself does not), per key in ``(ts, seq)`` order."""
     t = micros(ts)
-    numbered = ordered(df.withColumn("_ok", condition), key, ts, seq, rows_per_block)
+    plan = scan_plan(df, [key], t, rows_per_block or ROWS_PER_BLOCK)
+    numbered = ordered(df.withColumn("_ok", condition), key, ts, seq, rows_per_block, width=plan)
     scanned = running(
         numbered, [key], [t, F.col(seq)], t,
         {"_last_break": ("max", F.when(~F.col("_ok"), F.col("_rn")))},
-        rows_per_block=rows_per_block,
+        rows_per_block=rows_per_block, width=plan,
     )
     run = F.when(F.col("_ok"), F.col("_rn") - F.coalesce(F.col("_last_break"), F.lit(0))).otherwise(0)
     return scanned.withColumn("run", run).drop("_last_break", "_ok")
