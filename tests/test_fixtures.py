@@ -354,3 +354,36 @@ def test_blocked_and_plain_scans_agree_under_skew(spark):
     numbered = number_rows(df, ["key"], [F.col("seq")], F.col("seq"), "rn", rows_per_block=10)
     hot = sorted(r.rn for r in numbered.where("key = 'hot'").collect())
     assert hot == list(range(1, 301))
+
+
+@pytest.mark.parametrize("rows_per_block", [None, 7])
+def test_table_driven_machine_matches_closed_form(spark, data_root, rows_per_block):
+    from tideline.operators.automaton import LOGIN_MACHINE, run_machine
+    from tideline.plans.patterns import logins
+
+    folder = f"{data_root}/sf0.001"
+    events = logins(spark, folder)
+    got = run_machine(events, "user", ["ts", "seq"], "event_type", LOGIN_MACHINE, keep=["seq"],
+                      rows_per_block=rows_per_block)
+    want = failure_alerts(events)
+    assert rows(got, "user", "seq") == rows(want, "user", "seq")
+    assert got.count() > 0
+
+
+def test_machine_with_other_table(spark):
+    from tideline.operators.automaton import Machine, run_machine
+
+    # A made-up lock-out machine: alert on the second failure, 'reset' clears, others keep the state.
+    machine = Machine(
+        states=("OK", "WARN", "LOCKED"), initial="OK",
+        transitions={"OK": {"fail": ("WARN", False)}, "WARN": {"fail": ("LOCKED", True), "reset": ("OK", False)},
+                     "LOCKED": {"reset": ("OK", False)}},
+        otherwise={"OK": ("OK", False), "WARN": ("WARN", False), "LOCKED": ("LOCKED", False)},
+    )
+    events = [("u", 1, "fail"), ("u", 2, "ping"), ("u", 3, "fail"), ("u", 4, "fail"), ("u", 5, "reset"),
+              ("u", 6, "fail"), ("u", 7, None), ("u", 8, "fail"), ("v", 9, "fail")]
+    df = spark.createDataFrame([(k, s, e, at(s * 1000)) for k, s, e in events],
+                               "user string, seq long, event_type string, ts timestamp")
+    for rpb in (None, 2):
+        got = run_machine(df, "user", ["ts", "seq"], "event_type", machine, keep=["seq"], rows_per_block=rpb)
+        assert rows(got, "seq") == [(3,), (8,)]

@@ -141,7 +141,7 @@ def running(
     if isinstance(width, int):
         base = base.withColumn("_blk", block_of(block_source, width))
     else:
-        base = _join_null_safe(base, width, keys, broadcast=row_count_at_most(width, BROADCAST_BLOCKS))
+        base = join_null_safe(base, width, keys, broadcast=row_count_at_most(width, BROADCAST_BLOCKS))
         blk = F.when(F.col("_width").isNull(), F.lit(0)).otherwise(
             ((block_source - F.pmod(block_source, F.col("_width"))) / F.col("_width")).cast("bigint")
         )
@@ -162,7 +162,7 @@ def running(
         *[_MERGE[op](f"_t_{name}").over(before).alias(f"_c_{name}") for name, (op, _) in aggs.items()],
     )
     small = not keys and carry.count() <= BROADCAST_BLOCKS
-    out = _join_null_safe(staged, carry, part, broadcast=small)
+    out = join_null_safe(staged, carry, part, broadcast=small)
     for name, (op, _) in aggs.items():
         out = out.withColumn(name, _COMBINE[op](F.col(f"_c_{name}"), F.col(f"_l_{name}")))
     drop = ["_blk"] + [f"_{p}_{n}" for n in aggs for p in ("v", "l", "c")]
@@ -196,10 +196,10 @@ def neighbour(
         (F.col(rn) - F.lit(offset)).alias(rn),
         *[F.col(c).alias(prefix + c) for c in columns],
     )
-    return _join_null_safe(df, other, [*keys, rn])
+    return join_null_safe(df, other, [*keys, rn])
 
 
-def _join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str],
+def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str],
                     broadcast: bool = False) -> DataFrame:
     """Left join on columns, treating null keys as equal; keeps left's key columns.
 

@@ -54,17 +54,14 @@ def login_fail_times_three(spark: SparkSession, folder: str) -> DataFrame:
     return three_times(logins(spark, folder))
 
 
-# Login state machine: state -> (state after 'fail', state after anything else).
-# From S2 a failure raises an alert and stays in S2.
-LOGIN_MACHINE = {"INITIAL": ("S1", "INITIAL"), "S1": ("S2", "INITIAL"), "S2": ("S2", "INITIAL")}
-
-
 def failure_alerts(rows: DataFrame, fail: str = "fail", threshold: int = 3) -> DataFrame:
     """Rows at which the login state machine alerts.
 
     The machine counts consecutive failures and saturates at its last state,
     so it alerts exactly when the run of failures ending at a row is at least
-    ``threshold`` long; any other event (null included) resets the run.
+    ``threshold`` long; any other event (null included) resets the run. That
+    closed form runs as column expressions; the same table run by
+    :func:`tideline.operators.automaton.run_machine` gives the same alerts.
     """
     runs = consecutive_run(rows, "user", "ts", "seq", F.coalesce(F.col("event_type") == fail, F.lit(False)))
     return runs.where(F.col("run") >= threshold).select("user", "seq", "ts")
