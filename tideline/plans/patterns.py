@@ -15,8 +15,6 @@ from tideline.operators.sequences import adjacent_matches, consecutive_run, next
 from tideline.session import run_dir
 from tideline.sources.tables import read_table
 
-MATCH_COLUMNS = ["user", "first_seq", "first_ts", "second_ts", "third_ts", "third_seq"]
-
 
 def logins(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "login_events").select("seq", "user", "event_type", "ts")
