@@ -120,3 +120,26 @@ def test_archive_resumes_exactly_once(spark, sf001):
     rows = stream_folder(spark, landing, SCHEMAS["click_log"], max_files_per_trigger=1)
     out = jobs.archive_stream(spark, rows, f"{work}/out")
     assert_same(out.select("seq", "user", "url", "theme", "ts", "arrival_ts"), sf001, jobs.CLICK_ARCHIVE_SQL)
+
+
+def test_hot_items_stream_over_several_batches(spark, sf001):
+    import glob
+    import os
+    import shutil
+
+    work = tempfile.mkdtemp(prefix="hot-stream-test-")
+    source = read_table(spark, sf001, "user_behavior")
+    staged = _land(spark, source, work, 4)
+    landing = f"{work}/landing"
+    os.makedirs(landing)
+    for i, part in enumerate(staged):
+        for f in glob.glob(f"{part}/*.parquet"):
+            shutil.copy(f, f"{landing}/part-{i}.parquet")
+    rows = stream_folder(spark, landing, SCHEMAS["user_behavior"], max_files_per_trigger=1)
+    pv = rows.where(F.col("behavior") == "pv").select("item_id", "ts")
+    streamed = jobs.hot_items_stream_of(pv, f"{work}/out", delay="3 days")
+    assert streamed.groupBy("window_end", "rank").count().where("count > 1").count() == 0
+    top = source.agg(F.max(F.unix_micros("ts"))).first()[0]
+    closed_end = (top - 3 * 86_400_000_000) // 300_000_000 * 300_000_000
+    batch = behavior.hot_items_top3(spark, sf001).where(F.unix_micros("window_end") <= F.lit(closed_end))
+    _same_rows(streamed, batch)

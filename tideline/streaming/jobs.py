@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tideline.functions.parsing import java_space_tokens
 from tideline.operators.joins import as_of_filter, rule_intervals
-from tideline.operators.ranking import top_n_per_window
+from tideline.functions.timeseries import HOUR, MINUTE, SECOND
+from tideline.operators.ranking import top_n_per_start
 from tideline.session import run_dir
 from tideline.sources.lines import BEHAVIOR_COLUMNS, KEYED_COLUMNS, parse_behavior_lines, parse_keyed_lines
 from tideline.sources.sinks import JdbcTarget, read_hash, read_jdbc, upsert_jdbc, write_hash
@@ -30,31 +31,52 @@ from tideline.streaming.runner import (
 RANKED_SCHEMA = "window_start timestamp, window_end timestamp, rank int, item_id string, cnt bigint"
 
 
-def ranked_windows_writer(path: str, key: str, n: int = 3):
-    """foreachBatch function ranking the window counts closed in a batch.
+def hot_items_stream_of(pv: DataFrame, out: str, delay: str = "0 seconds", n: int = 3,
+                       size_us: int = HOUR, slide_us: int = 5 * MINUTE) -> DataFrame:
+    """Streaming top-``n`` items per 1-hour window sliding by 5 minutes.
 
-    In append mode all counts of a window arrive in the batch in which the
-    watermark passes its end, so ranking per batch ranks each window once.
+    The state store keeps counts per item and 5-minute pane (append mode: a
+    pane is emitted once, when the watermark passes its end), which is a
+    twelfth of the per-window state. Each micro-batch appends its closed
+    panes to a pane table; the windows whose last pane has now closed are
+    counted from that table and ranked once. Every write is keyed by the
+    batch id, so a replayed batch rewrites the same files.
     """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        ranked = top_n_per_window(batch, key, n)
-        ranked.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
-
-    return write
-
-
-def hot_items_stream_of(pv: DataFrame, out: str, delay: str = "0 seconds") -> DataFrame:
-    """Streaming top-3 items per 1-hour window sliding by 5 minutes."""
-    counts = (
+    spark = pv.sparkSession
+    panes = (
         pv.withWatermark("ts", delay)
-        .groupBy(F.window("ts", "1 hour", "5 minutes").alias("w"), "item_id")
-        .agg(F.count(F.lit(1)).alias("cnt"))
-        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "item_id", "cnt")
+        .groupBy(F.window("ts", f"{slide_us // SECOND} seconds").alias("p"), "item_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select(F.unix_micros(F.col("p.start")).alias("pane"), "item_id", "n")
     )
-    run(start(counts, f"{out}/_checkpoint", for_each_batch=ranked_windows_writer(f"{out}/ranked", "item_id")))
-    spark = pv.sparkSession
-    rows = read_batches(spark, f"{out}/ranked", RANKED_SCHEMA)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out}/panes/batch={batch_id}")
+        done = read_batches(spark, f"{out}/progress", "end_us bigint, batch int") \
+            .where(F.col("batch") < batch_id).agg(F.max("end_us")).first()[0]
+        top = batch.agg(F.max("pane")).first()[0]
+        if top is None:
+            return
+        end = max(top + slide_us, done or 0)
+        spark.createDataFrame([(end,)], "end_us bigint").write.mode("overwrite") \
+            .parquet(f"{out}/progress/batch={batch_id}")
+        first_start = (done - size_us + slide_us) if done is not None else None
+        last_start = end - size_us
+        stored = read_batches(spark, f"{out}/panes", "pane bigint, item_id string, n bigint, batch int") \
+            .where(F.col("batch") <= batch_id)
+        if first_start is not None:
+            stored = stored.where(F.col("pane") >= F.lit(first_start))
+        starts = F.sequence(F.col("pane") - F.lit(size_us - slide_us), F.col("pane"), F.lit(slide_us))
+        fanned = stored.select("item_id", F.explode(starts).alias("_start_us"), "n")
+        fanned = fanned.where(F.col("_start_us") <= F.lit(last_start))
+        if first_start is not None:
+            fanned = fanned.where(F.col("_start_us") >= F.lit(first_start))
+        counts = fanned.groupBy("item_id", "_start_us").agg(F.sum("n").alias("cnt"))
+        ranked = top_n_per_start(counts, "item_id", size_us, n)
+        ranked.write.mode("overwrite").parquet(f"{out}/ranked/batch={batch_id}")
+
+    run(start(panes, f"{out}/_checkpoint", for_each_batch=write))
+    rows = read_batches(spark, f"{out}/ranked", RANKED_SCHEMA + ", batch int")
     return rows.select("window_start", "window_end", "rank", "item_id", "cnt")
 
 
