@@ -143,3 +143,20 @@ def test_hot_items_stream_over_several_batches(spark, sf001):
     closed_end = (top - 3 * 86_400_000_000) // 300_000_000 * 300_000_000
     batch = behavior.hot_items_top3(spark, sf001).where(F.unix_micros("window_end") <= F.lit(closed_end))
     _same_rows(streamed, batch)
+
+
+def test_hourly_url_stream_matches_batch_for_closed_hours(spark, sf001):
+    streamed = jobs.user_hourly_url_counts_stream(spark, sf001)
+    _same_rows(streamed, _closed(clicks.user_hourly_url_counts(spark, sf001), spark, sf001, "click_log"))
+
+
+def test_sensor_mean_stream_matches_batch_for_closed_windows(spark, sf001):
+    from tideline.plans import sensors
+
+    streamed = jobs.sensor_window_mean_stream(spark, sf001)
+    batch = _closed(sensors.sensor_window_mean(spark, sf001), spark, sf001, "sensor_readings")
+    cols = ["sensor_id", "window_start", "window_end", "readings"]
+    _same_rows(streamed.select(*cols), batch.select(*cols))
+    diff = streamed.join(batch, cols).where(
+        F.abs(F.coalesce(streamed.mean_temperature - batch.mean_temperature, F.lit(0.0))) > 1e-9)
+    assert diff.count() == 0

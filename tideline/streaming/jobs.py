@@ -396,6 +396,37 @@ def rising_alert_stream(spark: SparkSession, folder: str, settle_seconds: float
     return read_batches(spark, f"{out}/table", "sensor_id string, alert_ts timestamp")
 
 
+
+def user_hourly_url_counts_stream(spark: SparkSession, folder: str, delay: str = "0 seconds") -> DataFrame:
+    """Clicks with a URL per user and hour, as Spark SQL over a streaming view
+    with event time; each hour is emitted once, when the watermark passes it,
+    so the result only ever grows."""
+    from tideline.plans.clicks import HOURLY_URL_COUNT_SQL
+
+    out = run_dir(spark, "hourly-url-stream")
+    clicks = stream_table(spark, folder, "click_log").select("user", "url", "ts").withWatermark("ts", delay)
+    clicks.createOrReplaceTempView("clicks_stream")
+    counts = spark.sql(HOURLY_URL_COUNT_SQL.format(view="clicks_stream"))
+    return _catch_up_to_folder(counts, out, "user string, window_end timestamp, cnt bigint")
+
+
+def sensor_window_mean_stream(spark: SparkSession, folder: str, delay: str = "0 seconds") -> DataFrame:
+    """Readings and mean temperature per sensor and 10-second window on a
+    stream, from mergeable partial sums; each window is emitted once."""
+    out = run_dir(spark, "sensor-mean-stream")
+    rows = stream_table(spark, folder, "sensor_readings").withWatermark("ts", delay)
+    t = F.col("temperature").cast("bigint")
+    agg = rows.groupBy("sensor_id", F.window("ts", "10 seconds").alias("w")).agg(
+        F.count(t).alias("readings"), F.sum(t).alias("_sum")
+    )
+    means = agg.select(
+        "sensor_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "readings",
+        F.when(F.col("readings") > 0, F.col("_sum") / F.col("readings")).cast("double").alias("mean_temperature"),
+    )
+    schema = ("sensor_id string, window_start timestamp, window_end timestamp, readings bigint, "
+              "mean_temperature double")
+    return _catch_up_to_folder(means, out, schema)
+
 # DuckDB statements stating the final content of the result tables above.
 CLICK_ARCHIVE_SQL = "SELECT seq, user, url, theme, ts, arrival_ts FROM click_log"
 
