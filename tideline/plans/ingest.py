@@ -95,6 +95,7 @@ def run_hot_items_csv(
 
 
 def hot_items_csv_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Top three items per sliding window from raw CSV lines, with bad lines quarantined."""
     out = run_dir(spark, "hot-items-csv")
     return run_hot_items_csv(
         spark, table_path(folder, "behavior_lines"), f"{out}/ranking", f"{out}/quarantine"

@@ -231,6 +231,7 @@ def hot_items_late_aware(pv: DataFrame, work: str, side_path: str | None = None,
 
 
 def hot_items_with_late_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Top three items per sliding window counting only rows that arrived before the window closed."""
     pv = read_table(spark, folder, "user_behavior").where(F.col("behavior") == "pv") \
         .select("seq", "item_id", "ts")
     out = run_dir(spark, "hot-items-late")

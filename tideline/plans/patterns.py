@@ -45,10 +45,12 @@ def three_times(rows: DataFrame, fail: str = "fail") -> DataFrame:
 
 
 def login_fail_three_in_row(spark: SparkSession, folder: str) -> DataFrame:
+    """Three failed logins in a row per user, with their times."""
     return three_in_a_row(logins(spark, folder))
 
 
 def login_fail_times_three(spark: SparkSession, folder: str) -> DataFrame:
+    """Every three consecutive failed logins per user, other attempts in between skipped."""
     return three_times(logins(spark, folder))
 
 
@@ -66,6 +68,7 @@ def failure_alerts(rows: DataFrame, fail: str = "fail", threshold: int = 3) -> D
 
 
 def login_fail_state_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Logins at which the per-user failure state machine alerts."""
     return failure_alerts(logins(spark, folder))
 
 

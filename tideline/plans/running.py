@@ -92,6 +92,7 @@ def word_count_trace_of(lines: DataFrame, rows_per_block: int | None = None) ->
 
 
 def word_count_trace(spark: SparkSession, folder: str) -> DataFrame:
+    """Running count of each word at each of its occurrences, in line order."""
     return word_count_trace_of(read_table(spark, folder, "text_lines"))
 
 
@@ -122,6 +123,7 @@ def count_changelog(df: DataFrame, seq: str, user: str, value: str,
 
 
 def user_url_count_changelog(spark: SparkSession, folder: str) -> DataFrame:
+    """Changelog of the per-user count of clicks with a URL, in click order."""
     rows = read_table(spark, folder, "click_log").select("seq", "user", "url")
     return count_changelog(rows, "seq", "user", "url")
 

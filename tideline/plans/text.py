@@ -25,6 +25,7 @@ def count_words(lines: DataFrame) -> DataFrame:
 
 
 def word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences of every word in the text lines."""
     return count_words(read_table(spark, folder, "text_lines"))
 
 

@@ -174,6 +174,7 @@ def archive_stream(spark: SparkSession, source: DataFrame, out: str, catch_up: b
 
 
 def click_archive_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The click feed copied by a restartable stream into a folder, each row once."""
     out = run_dir(spark, "click-archive")
     source = stream_table(spark, folder, "click_log")
     return archive_stream(spark, source, out)
@@ -203,6 +204,7 @@ def landing_ingest(spark: SparkSession, lines: DataFrame, out: str, catch_up: bo
 
 
 def behavior_landing_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed behaviour rows ingested continuously from landing CSV line files."""
     lines = stream_table(spark, folder, "behavior_lines")
     return landing_ingest(spark, lines, run_dir(spark, "behavior-landing"))
 
@@ -244,6 +246,7 @@ def latest_temperature_upsert(spark: SparkSession, readings: DataFrame, target:
 
 
 def sensor_latest_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sensor's newest temperature, upserted into a database table by a stream."""
     target = derby_target(spark, "sensor-upsert", "sensor_latest")
     readings = stream_table(spark, folder, "sensor_readings")
     return latest_temperature_upsert(spark, readings, target, run_dir(spark, "sensor-upsert-ckpt"))
