@@ -54,3 +54,13 @@ def test_pruned_top3_equals_reference_sql(spark, data_root, scale):
     folder = f"{data_root}/{scale}"
     assert_same(b.hot_items_top3(spark, folder, prune=True), folder, b.TOP3_ITEMS_PER_SLIDING_WINDOW_SQL)
     assert_same(b.category_hot_top3(spark, folder, prune=True), folder, b.TOP3_CATEGORIES_PER_SLIDING_WINDOW_SQL)
+
+
+def test_report_and_windows_do_not_depend_on_session_zone(spark, sf001):
+    want = sorted(map(tuple, b.hot_items_report(spark, sf001).select(F.unix_micros("window_end"), "report").collect()))
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = sorted(map(tuple, b.hot_items_report(spark, sf001).select(F.unix_micros("window_end"), "report").collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == want

@@ -205,7 +205,7 @@ WHERE rank <= 3
 HOT_ITEMS_LEADERBOARD_SQL = f"""
 WITH ranked AS ({TOP3_ITEMS_PER_SLIDING_WINDOW_SQL})
 SELECT window_end,
-       'window end: ' || strftime(window_end - INTERVAL 1 MILLISECOND, '%Y-%m-%d %H:%M:%S.%g') || chr(10) ||
+       'window end: ' || strftime(timezone('UTC', window_end - INTERVAL 1 MILLISECOND), '%Y-%m-%d %H:%M:%S.%g') || chr(10) ||
        string_agg('No.' || rank || ': item ' || item_id || ', views ' || cnt, chr(10) ORDER BY rank) AS report
 FROM ranked
 GROUP BY window_end
