@@ -53,9 +53,19 @@ def epoch_seconds_to_ts(seconds: Column) -> Column:
     )
 
 
-def format_utc(ts: str | Column, pattern: str, session_tz: str) -> Column:
-    """Format a timestamp as UTC wall-clock text, whatever the session zone."""
-    shifted = col_of(ts)
-    if session_tz not in ("UTC", "Etc/UTC", "Z", "+00:00", "GMT"):
-        shifted = F.to_utc_timestamp(shifted, session_tz)
-    return F.date_format(shifted, pattern)
+def utc_text(ts: str | Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss.SSS`` of a timestamp in UTC, whatever the session
+    zone: the date comes from whole days since the epoch (zone-free) and the
+    time of day from the remaining microseconds."""
+    us = micros(ts)
+    day_us = align_down(us, DAY)
+    date = F.date_format(F.date_from_unix_date((day_us / F.lit(DAY)).cast("int")), "yyyy-MM-dd")
+    rest = us - day_us
+    return F.format_string(
+        "%s %02d:%02d:%02d.%03d",
+        date,
+        (rest / F.lit(HOUR)).cast("int"),
+        (F.pmod(rest, F.lit(HOUR)) / F.lit(MINUTE)).cast("int"),
+        (F.pmod(rest, F.lit(MINUTE)) / F.lit(SECOND)).cast("int"),
+        (F.pmod(rest, F.lit(SECOND)) / F.lit(MILLISECOND)).cast("int"),
+    )

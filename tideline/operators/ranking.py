@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tideline.functions.timeseries import MILLISECOND, format_utc, shift
+from tideline.functions.timeseries import MILLISECOND, shift, utc_text
 
 
 def top_n(
@@ -52,7 +52,7 @@ def top_n_per_start(
 
 
 def leaderboard_text(
-    ranked: DataFrame, key: str, session_tz: str, count_col: str = "cnt", rank_col: str = "rank"
+    ranked: DataFrame, key: str, count_col: str = "cnt", rank_col: str = "rank"
 ) -> DataFrame:
     """One text report per window from its ranked rows.
 
@@ -69,10 +69,7 @@ def leaderboard_text(
             "_lines"
         )
     )
-    header = F.concat(
-        F.lit("window end: "),
-        format_utc(shift("window_end", -MILLISECOND), "yyyy-MM-dd HH:mm:ss.SSS", session_tz),
-    )
+    header = F.concat(F.lit("window end: "), utc_text(shift("window_end", -MILLISECOND)))
     body = F.transform(F.col("_lines"), lambda s: s["l"])
     report = F.array_join(F.concat(F.array(header), body), "\n")
     return per_window.select("window_end", report.alias("report"))

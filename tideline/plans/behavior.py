@@ -15,7 +15,6 @@ from tideline.operators.distinct import distinct_per_window, distinct_per_window
 from tideline.operators.ranking import leaderboard_text
 from tideline.operators.topk import top_n_per_sliding_window
 from tideline.operators.windows import sliding_counts
-from tideline.session import session_time_zone
 from tideline.sources.tables import read_table
 
 WINDOW = HOUR
@@ -60,7 +59,7 @@ def category_hot_top3(spark: SparkSession, folder: str, prune: bool | None = Non
 def hot_items_report(spark: SparkSession, folder: str) -> DataFrame:
     """One leaderboard text per sliding window with page views."""
     ranked = hot_items_top3(spark, folder)
-    return leaderboard_text(ranked, "item_id", session_time_zone(spark))
+    return leaderboard_text(ranked, "item_id")
 
 
 HOT_ITEMS_SQL = """

@@ -45,10 +45,6 @@ def run_dir(spark: SparkSession, label: str) -> str:
     return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def session_time_zone(spark: SparkSession) -> str:
-    return spark.conf.get("spark.sql.session.timeZone", "UTC")
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` to the shared checkpoint folder and cut its lineage.
 
