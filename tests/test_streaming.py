@@ -84,7 +84,9 @@ def test_landing_ingest_resumes_without_loss_or_duplicates(spark, sf001):
 
     def arrive(i):
         for f in glob.glob(f"{staged[i]}/*.parquet"):
-            shutil.copy(f, f"{landing}/part-{i}.parquet")
+            target = f"{landing}/part-{i}.parquet"
+            shutil.copy(f, target)
+            os.utime(target, (1_000_000 + i * 60, 1_000_000 + i * 60))
 
     arrive(0)
     arrive(1)
@@ -134,7 +136,9 @@ def test_hot_items_stream_over_several_batches(spark, sf001):
     os.makedirs(landing)
     for i, part in enumerate(staged):
         for f in glob.glob(f"{part}/*.parquet"):
-            shutil.copy(f, f"{landing}/part-{i}.parquet")
+            target = f"{landing}/part-{i}.parquet"
+            shutil.copy(f, target)
+            os.utime(target, (1_000_000 + i * 60, 1_000_000 + i * 60))  # files land in seq order
     rows = stream_folder(spark, landing, SCHEMAS["user_behavior"], max_files_per_trigger=1)
     pv = rows.where(F.col("behavior") == "pv").select("item_id", "ts")
     streamed = jobs.hot_items_stream_of(pv, f"{work}/out", delay="3 days")

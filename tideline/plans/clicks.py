@@ -41,15 +41,15 @@ def theme_repeat(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def register_click_view(
-    spark: SparkSession, folder: str, view: str = "clicks", watermark: str | None = None
+    spark: SparkSession, folder: str, view: str = "clicks", watermark: str = "0 seconds"
 ) -> str:
     """Register the click feed as a view of ``user, url, ts`` with ``ts`` as event time.
 
-    On a stream, ``watermark`` declares the tolerated disorder of ``ts``.
+    ``ts`` is declared as the event-time column through a watermark whose
+    delay is the tolerated disorder; a batch query ignores it, a streaming
+    query over the same view uses it.
     """
-    rows = clicks(spark, folder).select("user", "url", "ts")
-    if watermark:
-        rows = rows.withWatermark("ts", watermark)
+    rows = clicks(spark, folder).select("user", "url", "ts").withWatermark("ts", watermark)
     rows.createOrReplaceTempView(view)
     return view
 
