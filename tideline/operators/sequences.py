@@ -35,15 +35,20 @@ def adjacent_matches(df: DataFrame, key: str, rn: str, steps: int, columns: Sequ
     ``df`` holds only rows that satisfy the step condition; a run is a match
     of ``steps`` adjacent rows. Columns of step ``i`` are named
     ``s{i}_<column>``, step 0 being the first row.
+
+    Each row is listed under the ``steps`` match starts it could belong to
+    (its row number minus 0 .. steps-1) and rows are grouped by key and
+    start: one shuffle with a partial aggregate, groups of at most ``steps``
+    rows, and a match is a group with all its steps present.
     """
-    first = df.select(key, rn, *[F.col(c).alias(f"s0_{c}") for c in columns])
-    out = first
-    for i in range(1, steps):
-        step = df.select(
-            key, (F.col(rn) - F.lit(i)).alias(rn), *[F.col(c).alias(f"s{i}_{c}") for c in columns]
-        )
-        out = out.join(step, [key, rn], "inner")
-    return out
+    listed = df.select(
+        key, F.explode(F.sequence(F.lit(0), F.lit(steps - 1))).alias("_step"), rn, *columns
+    ).withColumn("_start", F.col(rn) - F.col("_step"))
+    picks = [
+        F.max(F.when(F.col("_step") == i, F.col(c))).alias(f"s{i}_{c}") for i in range(steps) for c in columns
+    ]
+    grouped = listed.groupBy(key, "_start").agg(F.count(F.lit(1)).alias("_n"), *picks)
+    return grouped.where(F.col("_n") == steps).withColumnRenamed("_start", rn).drop("_n")
 
 
 def consecutive_run(df: DataFrame, key: str, ts: str, seq: str, condition: Column,
