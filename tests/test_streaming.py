@@ -164,3 +164,12 @@ def test_sensor_mean_stream_matches_batch_for_closed_windows(spark, sf001):
     diff = streamed.join(batch, cols).where(
         F.abs(F.coalesce(streamed.mean_temperature - batch.mean_temperature, F.lit(0.0))) > 1e-9)
     assert diff.count() == 0
+
+
+def test_followup_stream_fires_due_followups(spark, sf001):
+    from tideline.plans import sensors
+
+    streamed = jobs.event_time_followups_stream(spark, sf001)
+    top = read_table(spark, sf001, "sensor_readings").agg(F.max(F.unix_micros("ts"))).first()[0]
+    batch = sensors.event_time_followups(spark, sf001).where(F.unix_micros("fire_ts") <= F.lit(top + 5_000_000))
+    _same_rows(streamed, batch)

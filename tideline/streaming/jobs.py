@@ -430,6 +430,20 @@ def sensor_window_mean_stream(spark: SparkSession, folder: str, delay: str = "0
               "mean_temperature double")
     return _catch_up_to_folder(means, out, schema)
 
+
+def event_time_followups_stream(spark: SparkSession, folder: str, delay: str = "0 seconds",
+                                after: str = "5 seconds") -> DataFrame:
+    """Follow-ups per sensor ``after`` each reading, fired when event time
+    passes them: grouping by the follow-up time under a watermark on it
+    merges equal times and emits each follow-up once, when it is due."""
+    out = run_dir(spark, "followup-stream")
+    rows = stream_table(spark, folder, "sensor_readings").select(
+        "sensor_id", (F.col("ts") + F.expr(f"INTERVAL {after}")).alias("fire_ts")
+    ).withWatermark("fire_ts", delay)
+    fired = rows.groupBy("sensor_id", "fire_ts").agg(F.count(F.lit(1)).alias("requests")) \
+        .select("sensor_id", "fire_ts")
+    return _catch_up_to_folder(fired, out, "sensor_id string, fire_ts timestamp")
+
 # DuckDB statements stating the final content of the result tables above.
 CLICK_ARCHIVE_SQL = "SELECT seq, user, url, theme, ts, arrival_ts FROM click_log"
 
