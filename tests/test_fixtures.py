@@ -387,3 +387,14 @@ def test_machine_with_other_table(spark):
     for rpb in (None, 2):
         got = run_machine(df, "user", ["ts", "seq"], "event_type", machine, keep=["seq"], rows_per_block=rpb)
         assert rows(got, "seq") == [(3,), (8,)]
+
+
+def test_command_line_lists_and_runs_a_job(spark, data_root, tmp_path, capsys):
+    from tideline.__main__ import jobs, main
+
+    assert {"hot_items_top3", "order_payment_reconcile", "word_count_stream"} <= set(jobs())
+    assert main(["--list"]) == 0
+    assert "hot_items_top3" in capsys.readouterr().out
+    out = tmp_path / "top3"
+    assert main(["hot_items_top3", f"{data_root}/sf0.001", str(out)]) == 0
+    assert spark.read.parquet(str(out)).count() > 0
