@@ -252,14 +252,18 @@ def _tag_late(bound_us: int):
     return step
 
 
-def late_rows_stream(readings: DataFrame, buckets: int = 64) -> DataFrame:
+def late_rows_stream(readings: DataFrame, buckets: int | None = None) -> DataFrame:
     """Tag each reading ``main`` or ``late`` against the stream's watermark
     (zero delay) as it arrives; late rows are not dropped.
 
-    Rows are spread over ``buckets`` state groups by a hash of ``seq``, so no
-    group is hot.
+    Rows are spread over ``buckets`` state groups by a hash of ``seq`` (by
+    default four per shuffle partition), so no group is hot and every
+    partition has work; each group's rows are tagged chunk by chunk, never
+    held whole.
     """
     ship_package(readings.sparkSession)
+    if buckets is None:
+        buckets = 4 * int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = _event_time(readings, "ts", "0 seconds").select("_wts",
         (F.pmod(F.xxhash64("seq"), F.lit(buckets))).alias("_b"), "seq", "sensor_id",
         F.unix_micros("ts").alias("_us"),
