@@ -19,7 +19,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, job, sql, scale):
+def test_matches_duckdb_statement(spark, data_root, job, sql, scale):
     folder = f"{data_root}/{scale}"
     assert assert_same(job(spark, folder), folder, sql) > 0
 
@@ -50,7 +50,7 @@ def test_rank_one_has_most_views(spark, sf001):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_pruned_top3_equals_reference_sql(spark, data_root, scale):
+def test_pruned_top3_equals_duckdb_statement(spark, data_root, scale):
     folder = f"{data_root}/{scale}"
     assert_same(b.hot_items_top3(spark, folder, prune=True), folder, b.TOP3_ITEMS_PER_SLIDING_WINDOW_SQL)
     assert_same(b.category_hot_top3(spark, folder, prune=True), folder, b.TOP3_CATEGORIES_PER_SLIDING_WINDOW_SQL)

@@ -17,6 +17,6 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, job, sql, scale):
+def test_matches_duckdb_statement(spark, data_root, job, sql, scale):
     folder = f"{data_root}/{scale}"
     assert assert_same(job(spark, folder), folder, sql) > 0
