@@ -16,7 +16,7 @@ from tideline.functions.parsing import java_space_tokens
 from tideline.operators.joins import as_of_filter, rule_intervals
 from tideline.functions.timeseries import HOUR, MINUTE, SECOND
 from tideline.operators.ranking import top_n_per_start
-from tideline.session import run_dir
+from tideline.session import run_dir, work_dir
 from tideline.sources.lines import BEHAVIOR_COLUMNS, KEYED_COLUMNS, parse_behavior_lines, parse_keyed_lines
 from tideline.sources.sinks import JdbcTarget, read_hash, read_jdbc, upsert_jdbc, write_hash
 from tideline.sources.tables import read_table, stream_table
@@ -225,7 +225,13 @@ def dynamic_rule_filter_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def derby_target(spark: SparkSession, label: str, table: str) -> JdbcTarget:
-    """An embedded database under the work folder, for local runs and tests."""
+    """An embedded database under the work folder, for local runs and tests.
+
+    Its log goes to the work folder too, not to the current directory.
+    """
+    system = spark.sparkContext._jvm.java.lang.System
+    if system.getProperty("derby.stream.error.file") is None:
+        system.setProperty("derby.stream.error.file", f"{work_dir(spark)}/derby.log")
     return JdbcTarget(
         url=f"jdbc:derby:{run_dir(spark, label)}/db;create=true",
         table=table,
