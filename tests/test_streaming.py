@@ -173,3 +173,13 @@ def test_followup_stream_fires_due_followups(spark, sf001):
     top = read_table(spark, sf001, "sensor_readings").agg(F.max(F.unix_micros("ts"))).first()[0]
     batch = sensors.event_time_followups(spark, sf001).where(F.unix_micros("fire_ts") <= F.lit(top + 5_000_000))
     _same_rows(streamed, batch)
+
+
+def test_live_acks_and_followups(spark, sf001):
+    out = jobs.arrival_followups_stream(spark, sf001, settle_seconds=11.0)
+    acks = out.where("kind = 'ack'")
+    assert acks.count() == read_table(spark, sf001, "click_log").count()
+    assert acks.select("seq").distinct().count() == acks.count()
+    followups = out.where("kind = 'followup'")
+    assert followups.count() > 0
+    assert followups.groupBy("user", "at_ts").count().where("count > 1").count() == 0

@@ -450,6 +450,19 @@ def event_time_followups_stream(spark: SparkSession, folder: str, delay: str = "
         .select("sensor_id", "fire_ts")
     return _catch_up_to_folder(fired, out, "sensor_id string, fire_ts timestamp")
 
+
+def arrival_followups_stream(spark: SparkSession, folder: str, settle_seconds: float = 11.0) -> DataFrame:
+    """Clicks acknowledged on arrival and per-user follow-ups 10 seconds of
+    wall-clock time later, run live briefly."""
+    from tideline.streaming.runner import run_live
+    from tideline.streaming.stateful import arrival_followups_live
+
+    out = run_dir(spark, "ack-stream")
+    events = arrival_followups_live(stream_table(spark, folder, "click_log"))
+    q = start(events, f"{out}/_checkpoint", fmt="parquet", path=f"{out}/table", catch_up=False, every="1 second")
+    run_live(q, settle_seconds)
+    return read_batches(spark, f"{out}/table", "user string, kind string, seq bigint, at_ts timestamp")
+
 # DuckDB statements stating the final content of the result tables above.
 CLICK_ARCHIVE_SQL = "SELECT seq, user, url, theme, ts, arrival_ts FROM click_log"
 

@@ -484,3 +484,47 @@ def url_count_changelog_stream(clicks: DataFrame) -> DataFrame:
         _count_changes, "user string, op string, cnt bigint", "cnt bigint", "append",
         GroupStateTimeout.NoTimeout,
     )
+
+
+# --- acknowledgements and wall-clock follow-ups ------------------------------
+
+FOLLOWUP_STATE = "due array<bigint>"
+FOLLOWUP_OUT = "user string, kind string, seq bigint, at_ms bigint"
+
+
+def _acks_and_followups(delay_ms: int):
+    def step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        due = sorted(set(state.get[0])) if state.exists else []
+        now = _now_ms()
+        out_kind, out_seq, out_at = [], [], []
+        for p in pdfs:
+            for seq in p["seq"]:
+                out_kind.append("ack"), out_seq.append(int(seq)), out_at.append(now)
+            due = sorted(set(due) | {now + delay_ms})
+        fired = [d for d in due if d <= now]
+        for d in fired:
+            out_kind.append("followup"), out_seq.append(None), out_at.append(d)
+        due = [d for d in due if d > now]
+        if due:
+            state.update((due,))
+            state.setTimeoutDuration(max(due[0] - now, 1))
+        else:
+            state.remove()
+        if out_kind:
+            yield pd.DataFrame({"user": key[0], "kind": out_kind,
+                                "seq": pd.array(out_seq, dtype="Int64"), "at_ms": out_at})
+
+    return step
+
+
+def arrival_followups_live(clicks: DataFrame, delay_ms: int = 10_000) -> DataFrame:
+    """Acknowledge every click when it arrives (``kind = 'ack'``) and fire a
+    follow-up per user ``delay`` of wall-clock time later (``kind =
+    'followup'``); follow-ups due at the same instant merge."""
+    ship_package(clicks.sparkSession)
+    rows = clicks.select("user", "seq")
+    out = rows.groupBy("user").applyInPandasWithState(
+        _acks_and_followups(delay_ms), FOLLOWUP_OUT, FOLLOWUP_STATE, "append",
+        GroupStateTimeout.ProcessingTimeTimeout,
+    )
+    return out.select("user", "kind", "seq", F.timestamp_millis("at_ms").alias("at_ts"))
