@@ -30,6 +30,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -86,7 +87,8 @@ def scan_plan(df: DataFrame, keys: Sequence[str], block_source: Column,
     With keys, returns a table of the keys larger than one block with a
     block width of their own (their range times ``rows_per_block`` over
     their row count); all other keys stay in a single block. That table has
-    at most ``rows / rows_per_block`` rows.
+    at most ``rows / rows_per_block`` rows and is persisted, so the pass
+    that finds it runs once (a lost copy is recomputed from its lineage).
     """
     if not keys:
         lo, hi, n = df.agg(F.min(block_source), F.max(block_source), F.count(F.lit(1))).first()
@@ -99,8 +101,11 @@ def scan_plan(df: DataFrame, keys: Sequence[str], block_source: Column,
         F.greatest(
             F.lit(1), F.ceil((F.col("hi") - F.col("lo") + 1) * F.lit(rows_per_block) / F.col("n"))
         ).cast("bigint").alias("_width"),
-    )
-    return big if big.count() else None
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    if big.count():
+        return big
+    big.unpersist()
+    return None
 
 
 def running(
