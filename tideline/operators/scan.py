@@ -166,7 +166,10 @@ def running(
         *part,
         *[_MERGE[op](f"_t_{name}").over(before).alias(f"_c_{name}") for name, (op, _) in aggs.items()],
     )
-    small = not keys and carry.count() <= BROADCAST_BLOCKS
+    small = False
+    if not keys:
+        carry = carry.persist(StorageLevel.MEMORY_AND_DISK)
+        small = carry.count() <= BROADCAST_BLOCKS
     out = join_null_safe(staged, carry, part, broadcast=small)
     for name, (op, _) in aggs.items():
         out = out.withColumn(name, _COMBINE[op](F.col(f"_c_{name}"), F.col(f"_l_{name}")))
