@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,8 +53,10 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
     """
     keys = list(keys)
     hot = left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows_per_split) \
-        .select(*keys, F.ceil(F.col("_n") / F.lit(rows_per_split)).cast("int").alias("_salts"))
+        .select(*keys, F.ceil(F.col("_n") / F.lit(rows_per_split)).cast("int").alias("_salts")) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     if hot.limit(1).count() == 0:
+        hot.unpersist()
         return left.join(right, keys, "inner")
     hot = F.broadcast(hot) if row_count_at_most(hot, BROADCAST_ROWS) else hot
     row_hash = F.xxhash64(*[F.col(c) for c in left.columns])

@@ -22,6 +22,7 @@ are per (key, bucket) or per window and stay small next to the input.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -100,7 +101,8 @@ def sliding_top_n(
 def _prune(panes: DataFrame, key: str, size_us: int, slide_us: int, n: int, k: int) -> DataFrame:
     """Panes that can feed a top-``n`` count, with the window starts they feed."""
     bucket = align_down(F.col("_pane"), size_us)
-    per_bucket = panes.groupBy(key, bucket.alias("_b")).agg(F.sum("_n").alias("_h"))
+    per_bucket = panes.groupBy(key, bucket.alias("_b")).agg(F.sum("_n").alias("_h")) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
 
     # Candidates: the k keys with the largest counts in each bucket serve the
     # windows starting in that bucket and in the bucket before it.
