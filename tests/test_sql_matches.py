@@ -46,3 +46,19 @@ def test_temperature_squares_report_tasks(spark, sf001):
     assert out.where(F.col("task") < 0).count() == 0
     assert_same(out.select("seq", "squared"), sf001,
                 "SELECT seq, CAST(temperature AS BIGINT) * temperature AS squared FROM sensor_readings")
+
+
+def test_shards_are_even_and_keep_every_row(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from tideline.plans.clicks import CLICK_COLUMNS, shard_click_output
+
+    for scale in ("sf0.01", "odd"):
+        folder = f"{data_root}/{scale}"
+        out = shard_click_output(spark, folder, n=4)
+        assert_same(out.select(*CLICK_COLUMNS), folder,
+                    "SELECT seq, user, url, theme, ts, arrival_ts FROM click_log")
+        sizes = [r["count"] for r in out.groupBy("shard").count().collect()]
+        mean = sum(sizes) / 4
+        assert len(sizes) == 4 and all(abs(s - mean) <= 0.05 * mean for s in sizes)
+        assert out.where((F.col("shard") < 0) | (F.col("shard") >= 4)).count() == 0
