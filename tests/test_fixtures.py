@@ -398,3 +398,16 @@ def test_command_line_lists_and_runs_a_job(spark, data_root, tmp_path, capsys):
     out = tmp_path / "top3"
     assert main(["hot_items_top3", f"{data_root}/sf0.001", str(out)]) == 0
     assert spark.read.parquet(str(out)).count() > 0
+
+
+def test_labelled_outputs_and_routes(spark, tmp_path):
+    from tideline.operators.transforms import route
+    from tideline.plans.lateness import write_routes
+    from tideline.sources.sinks import labelled
+
+    df = spark.createDataFrame([(1, 5), (2, -1), (3, 7)], "seq long, v int")
+    assert rows(labelled(df, "numbers"), "seq", "label") == [(1, "numbers"), (2, "numbers"), (3, "numbers")]
+    routed = route(df, F.col("v") < 0, "negative")
+    back = write_routes(routed, str(tmp_path / "routes"))
+    assert rows(back, "seq", "route") == [(1, "main"), (2, "negative"), (3, "main")]
+    assert sorted(p.name for p in (tmp_path / "routes").iterdir() if p.is_dir()) == ["route=main", "route=negative"]
