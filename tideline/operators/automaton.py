@@ -187,5 +187,6 @@ def _with_entry_states(rows: DataFrame, key: str, plan, nxt: np.ndarray, start:
         return pd.DataFrame({key: pdf[key], "_blk": pdf["_blk"], "_entry": seen})
 
     ship_package(rows.sparkSession)
-    entry = block_effects.groupBy(key).applyInPandas(entries, f"{key} {dict(rows.dtypes)[key]}, _blk bigint, _entry long")
+    entry_schema = f"{key} {dict(rows.dtypes)[key]}, _blk bigint, _entry long"
+    entry = block_effects.groupBy(key).applyInPandas(entries, entry_schema)
     return join_null_safe(rows, entry, [key, "_blk"])
