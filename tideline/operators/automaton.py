@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.operators.scan import ROWS_PER_BLOCK, block_of, join_null_safe, scan_plan
-from tideline.session import row_count_at_most, ship_package
+from tideline.session import row_count_at_most, ship_package, task_partitions
 
 
 @dataclass(frozen=True)
@@ -84,7 +84,7 @@ LOGIN_MACHINE = Machine(
 
 def _walk(df: DataFrame, key: str, step, schema: str) -> DataFrame:
     ship_package(df.sparkSession)
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = task_partitions(df.sparkSession)
     ordered = df.repartition(n, key, "_blk").sortWithinPartitions(key, "_blk", "_o1", "_o2")
     return ordered.mapInPandas(step, schema)
 

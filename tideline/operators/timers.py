@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tideline.functions.timeseries import micros
 from tideline.operators.scan import ROWS_PER_BLOCK, neighbour, running, scan_plan
-from tideline.session import ship_package
+from tideline.session import ship_package, task_partitions
 
 
 def with_segments(df: DataFrame, key: str, seq: str, clock: str, period_us: int,
@@ -46,7 +46,7 @@ def with_segments(df: DataFrame, key: str, seq: str, clock: str, period_us: int,
 
 def _walk(df: DataFrame, key: str, seq: str, step, schema: str, partitions: int | None) -> DataFrame:
     ship_package(df.sparkSession)
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or task_partitions(df.sparkSession)
     ordered = df.repartition(n, key, "_seg").sortWithinPartitions(key, "_seg", seq)
     return ordered.mapInPandas(step, schema)
 

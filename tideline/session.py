@@ -97,3 +97,12 @@ def ship_package(spark: SparkSession) -> None:
         fh.write(buf.getvalue())
     spark.sparkContext.addPyFile(target)
     _SHIPPED.add(app)
+
+
+def task_partitions(spark: SparkSession) -> int:
+    """Partitions for an explicit repartition that adaptive execution will
+    not merge: the number of cores on a local master, else the session's
+    ``spark.sql.shuffle.partitions``."""
+    if spark.sparkContext.master.startswith("local"):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tideline.session import task_partitions
 from tideline.sources.sinks import latest_per_key
 
 
@@ -32,8 +33,19 @@ def start(
     catch_up: bool = True,
     every: str = "10 seconds",
     name: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start a checkpointed streaming query."""
+    """Start a checkpointed streaming query.
+
+    Stateful streams keep one state-store partition per shuffle partition
+    for the life of the checkpoint, and adaptive execution cannot merge
+    them. ``state_partitions`` sets that number for this query only; on a
+    local master it defaults to the number of cores, elsewhere the
+    session's ``spark.sql.shuffle.partitions`` is kept.
+    """
+    spark = writer_df.sparkSession
+    if state_partitions is None and spark.sparkContext.master.startswith("local"):
+        state_partitions = task_partitions(spark)
     w = writer_df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if name:
         w = w.queryName(name)
@@ -44,7 +56,14 @@ def start(
         w = w.format(fmt)
         if path:
             w = w.option("path", path)
-    return w.start()
+    if not state_partitions:
+        return w.start()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return w.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def run(query: StreamingQuery) -> StreamingQuery:

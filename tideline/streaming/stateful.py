@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tideline.functions.timeseries import MILLISECOND, SECOND
-from tideline.session import ship_package
+from tideline.session import ship_package, task_partitions
 
 
 # Latest event time handed to pandas, whose timestamps end in 2262; exact
@@ -257,13 +257,13 @@ def late_rows_stream(readings: DataFrame, buckets: int | None = None) -> DataFra
     (zero delay) as it arrives; late rows are not dropped.
 
     Rows are spread over ``buckets`` state groups by a hash of ``seq`` (by
-    default four per shuffle partition), so no group is hot and every
+    default four per task partition), so no group is hot and every
     partition has work; each group's rows are tagged chunk by chunk, never
     held whole.
     """
     ship_package(readings.sparkSession)
     if buckets is None:
-        buckets = 4 * int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        buckets = 4 * task_partitions(readings.sparkSession)
     rows = _event_time(readings, "ts", "0 seconds").select("_wts",
         (F.pmod(F.xxhash64("seq"), F.lit(buckets))).alias("_b"), "seq", "sensor_id",
         F.unix_micros("ts").alias("_us"),
