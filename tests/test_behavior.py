@@ -64,3 +64,18 @@ def test_report_and_windows_do_not_depend_on_session_zone(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == want
+
+
+def test_sketches_of_partial_inputs_merge_into_the_whole(spark, sf001):
+    from tideline.functions.timeseries import HOUR
+    from tideline.operators.distinct import merge_sketches, window_sketches
+
+    pv = b.page_views(spark, sf001).select("seq", "user_id", "ts")
+    whole = window_sketches(pv, "ts", HOUR, "user_id")
+    halves = window_sketches(pv.where(F.pmod("seq", F.lit(2)) == 0), "ts", HOUR, "user_id").unionByName(
+        window_sketches(pv.where(F.pmod("seq", F.lit(2)) == 1), "ts", HOUR, "user_id"))
+    merged = merge_sketches(halves, ["_w"])
+    def estimates(df):
+        return {r["_w"]: r["e"] for r in df.select("_w", F.hll_sketch_estimate("sketch").alias("e")).collect()}
+
+    assert estimates(merged) == estimates(whole) and len(estimates(whole)) > 0

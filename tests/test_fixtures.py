@@ -411,3 +411,18 @@ def test_labelled_outputs_and_routes(spark, tmp_path):
     back = write_routes(routed, str(tmp_path / "routes"))
     assert rows(back, "seq", "route") == [(1, "main"), (2, "negative"), (3, "main")]
     assert sorted(p.name for p in (tmp_path / "routes").iterdir() if p.is_dir()) == ["route=main", "route=negative"]
+
+
+def test_text_lines_stream_from_a_landing_folder(spark, tmp_path):
+    from tideline.sources.lines import stream_text_lines
+    from tideline.streaming.runner import run, start
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "a.txt").write_text("Hello Java\nHello Spark\n")
+    (landing / "b.txt").write_text("\nlast line\n")
+    lines = stream_text_lines(spark, str(landing), max_files_per_trigger=1)
+    out = tmp_path / "out"
+    run(start(lines, str(tmp_path / "ckpt"), fmt="parquet", path=str(out)))
+    got = sorted(r.value for r in spark.read.parquet(str(out)).collect())
+    assert got == ["", "Hello Java", "Hello Spark", "last line"]

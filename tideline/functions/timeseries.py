@@ -41,10 +41,6 @@ def shift(ts: str | Column, delta_us: int) -> Column:
     return F.timestamp_micros(micros(ts) + F.lit(delta_us))
 
 
-def tumbling_start(ts: str | Column, size_us: int) -> Column:
-    return from_micros(align_down(micros(ts), size_us))
-
-
 def epoch_seconds_to_ts(seconds: Column) -> Column:
     """Epoch seconds (64-bit) to a timestamp; null when out of Spark's range."""
     limit = 9_223_372_036_854  # largest whole second a microsecond timestamp holds

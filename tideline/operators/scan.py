@@ -57,14 +57,6 @@ _AGG = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
 _MERGE = {"sum": F.sum, "count": F.sum, "max": F.max, "min": F.min}
 
 
-def block_width(df: DataFrame, column: str | Column, rows_per_block: int = ROWS_PER_BLOCK) -> int:
-    """Width of a block of ``column`` (an integer order column) holding about
-    ``rows_per_block`` rows, from the column's range and row count."""
-    c = F.col(column) if isinstance(column, str) else column
-    lo, hi, n = df.agg(F.min(c), F.max(c), F.count(c)).first()
-    return _width(lo, hi, n, rows_per_block)
-
-
 def _width(lo, hi, n, rows_per_block: int) -> int:
     if not n:
         return 1

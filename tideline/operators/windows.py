@@ -87,22 +87,3 @@ def with_window_bounds(counts: DataFrame, size_us: int, keys: Sequence[str], nam
         *keys,
         F.col(name),
     )
-
-
-def stream_window_counts(
-    df: DataFrame,
-    ts: str,
-    size: str,
-    slide: str | None,
-    keys: Sequence[str],
-    name: str = "cnt",
-) -> DataFrame:
-    """Window counts on a watermarked stream, for append mode."""
-    win = F.window(ts, size, slide) if slide else F.window(ts, size)
-    out = df.groupBy(win.alias("window"), *keys).agg(F.count(F.lit(1)).alias(name))
-    return out.select(
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        *keys,
-        name,
-    )

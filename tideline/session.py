@@ -45,15 +45,6 @@ def run_dir(spark: SparkSession, label: str) -> str:
     return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` to the shared checkpoint folder and cut its lineage.
-
-    A reliable checkpoint survives lost executors, unlike a local one.
-    """
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def row_count_at_most(df: DataFrame, limit: int) -> bool:
     """True when ``df`` has at most ``limit`` rows; counts at most limit + 1
     rows on the executors and brings only the number to the driver."""

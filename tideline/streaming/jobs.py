@@ -405,7 +405,6 @@ def rising_alert_stream(spark: SparkSession, folder: str, settle_seconds: float
     return read_batches(spark, f"{out}/table", "sensor_id string, alert_ts timestamp")
 
 
-
 def user_hourly_url_counts_stream(spark: SparkSession, folder: str, delay: str = "0 seconds") -> DataFrame:
     """Clicks with a URL per user and hour, as Spark SQL over a streaming view
     with event time; each hour is emitted once, when the watermark passes it,
