@@ -28,6 +28,9 @@ from tideline.streaming.runner import (
     start,
 )
 
+# Time span of one folder of the streaming top-N's pane table.
+PANE_FOLDER_US = 6 * HOUR
+
 RANKED_SCHEMA = "window_start timestamp, window_end timestamp, rank int, item_id string, cnt bigint"
 
 
@@ -38,9 +41,11 @@ def hot_items_stream_of(pv: DataFrame, out: str, delay: str = "0 seconds", n: in
     The state store keeps counts per item and 5-minute pane (append mode: a
     pane is emitted once, when the watermark passes its end), which is a
     twelfth of the per-window state. Each micro-batch appends its closed
-    panes to a pane table; the windows whose last pane has now closed are
-    counted from that table and ranked once. Every write is keyed by the
-    batch id, so a replayed batch rewrites the same files.
+    panes to a pane table partitioned by 6-hour spans; the windows whose
+    last pane has now closed are counted from the spans they cover and
+    ranked once.
+    Every write is keyed by the batch id, so a replayed batch rewrites the
+    same files.
     """
     spark = pv.sparkSession
     panes = (
@@ -51,7 +56,9 @@ def hot_items_stream_of(pv: DataFrame, out: str, delay: str = "0 seconds", n: in
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/panes/batch={batch_id}")
+        hour = (F.col("pane") - F.pmod(F.col("pane"), F.lit(PANE_FOLDER_US))).alias("hour")
+        batch.select("*", hour, F.lit(batch_id).alias("batch")).repartition("hour").write.mode("overwrite") \
+            .option("partitionOverwriteMode", "dynamic").partitionBy("hour", "batch").parquet(f"{out}/panes")
         done = read_batches(spark, f"{out}/progress", "end_us bigint, batch int") \
             .where(F.col("batch") < batch_id).agg(F.max("end_us")).first()[0]
         top = batch.agg(F.max("pane")).first()[0]
@@ -62,8 +69,7 @@ def hot_items_stream_of(pv: DataFrame, out: str, delay: str = "0 seconds", n: in
             .parquet(f"{out}/progress/batch={batch_id}")
         first_start = (done - size_us + slide_us) if done is not None else None
         last_start = end - size_us
-        stored = read_batches(spark, f"{out}/panes", "pane bigint, item_id string, n bigint, batch int") \
-            .where(F.col("batch") <= batch_id)
+        stored = _pane_hours(spark, f"{out}/panes", first_start, end).where(F.col("batch") <= batch_id)
         if first_start is not None:
             stored = stored.where(F.col("pane") >= F.lit(first_start))
         starts = F.sequence(F.col("pane") - F.lit(size_us - slide_us), F.col("pane"), F.lit(slide_us))
@@ -80,6 +86,31 @@ def hot_items_stream_of(pv: DataFrame, out: str, delay: str = "0 seconds", n: in
     return rows.select("window_start", "window_end", "rank", "item_id", "cnt")
 
 
+def _pane_hours(spark: SparkSession, root: str, first_us: int | None, end_us: int) -> DataFrame:
+    """Pane rows stored under ``root/hour=<h>/batch=<b>`` (``h`` the start of a
+    ``PANE_FOLDER_US`` span) for the spans that can feed windows ending by
+    ``end_us`` (everything when ``first_us`` is None).
+
+    Only the folders of those spans are listed, so a batch reads at most two
+    spans of panes however long the job has run.
+    """
+    schema = "item_id string, pane bigint, n bigint, hour bigint, batch int"
+    if first_us is None:
+        return read_batches(spark, root, schema)
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    hours = range(first_us - first_us % PANE_FOLDER_US, end_us, PANE_FOLDER_US)
+    paths = []
+    for h in hours:
+        path = f"{root}/hour={h}"
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        if hadoop_path.getFileSystem(conf).exists(hadoop_path):
+            paths.append(path)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.option("basePath", root).parquet(*paths)
+
+
 def hot_items_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The hot-items ranking as a continuous job with a zero delay bound."""
     pv = stream_table(spark, folder, "user_behavior").where(F.col("behavior") == "pv").select("item_id", "ts")
