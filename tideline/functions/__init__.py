@@ -1 +1 @@
-
+"""Column expressions: event-time arithmetic and strict text parsing."""

@@ -1 +1 @@
-
+"""Feed readers, raw line parsers, sinks and message topics."""
