@@ -8,8 +8,10 @@ storage; only a local session without it gets a private temporary folder.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,34 +60,21 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python tasks of the session.
 
     Jobs that run Python on executors (``mapInPandas``, stateful streaming)
-    call this first. The package is zipped once per session into the work
-    folder and added with ``addPyFile``; a package already installed on the
-    executors is used as it is.
+    call this first. The package is zipped once per session into a temporary
+    folder of the driver's machine and handed to Spark, which serves it to
+    every executor; shared storage is not needed.
     """
-    import io
-    import os
-    import zipfile
-
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
-    folder = work_dir(spark)
-    if "://" in folder and not folder.startswith("file:"):
-        _SHIPPED.add(app)
-        return
     root = os.path.dirname(os.path.abspath(__file__))
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+    target = os.path.join(tempfile.mkdtemp(prefix="tideline-"), "tideline.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
         for base, _, files in os.walk(root):
             for name in files:
                 if name.endswith(".py"):
                     path = os.path.join(base, name)
-                    zf.write(path, os.path.relpath(path, os.path.dirname(root)))
-    local = folder.removeprefix("file:")
-    os.makedirs(local, exist_ok=True)
-    target = os.path.join(local, f"tideline-{app}.zip")
-    with open(target, "wb") as fh:
-        fh.write(buf.getvalue())
+                    archive.write(path, os.path.relpath(path, os.path.dirname(root)))
     spark.sparkContext.addPyFile(target)
     _SHIPPED.add(app)
 
