@@ -29,8 +29,8 @@ CAPACITY = 4096
 CUT_PRICE = 12
 # Pieces of a class that one worker packs by itself.
 SHARE_ROWS = 100_000
-# Distinct words kept per Python worker, about 200 MB.
-CACHED_WORDS = 1_000_000
+# Distinct words kept per Python worker (about 60 MB), and documents tokenized before handing on.
+CACHED_WORDS, BATCH_DOCS = 300_000, 500
 
 
 class WordIds(dict):
@@ -128,7 +128,7 @@ def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     def cut(batches):
         words = _word_ids(spec.value)
-        for batch in batches:
+        for batch in (b.slice(at, BATCH_DOCS) for b in batches for at in range(0, b.num_rows, BATCH_DOCS)):
             if len(words) > CACHED_WORDS:
                 words.clear()
             row, starts, lengths, ids, totals = [], [], [], [], []

@@ -25,7 +25,8 @@ SPACE = "▁"
 LITERAL_SPACE = "\ud800"
 # Scores below this mark pieces that are never to be chosen.
 UNUSABLE = -1e8
-CACHED_WORDS = 1_000_000
+# Distinct words kept per Python worker, about 60 MB.
+CACHED_WORDS = 300_000
 
 
 class PieceTokenizer(dict):
@@ -112,9 +113,13 @@ def _per_batch(spark, model_path: str, method: str, returns: str):
 
     def convert(values: pd.Series) -> pd.Series:
         tokenizer = _tokenizer(model.value)
-        if len(tokenizer) > CACHED_WORDS:
-            tokenizer.clear()
-        return values.map(getattr(tokenizer, method), na_action="ignore")
+
+        def one(value):
+            if len(tokenizer) > CACHED_WORDS:
+                tokenizer.clear()
+            return getattr(tokenizer, method)(value)
+
+        return values.map(one, na_action="ignore")
 
     return F.pandas_udf(convert, returns)
 
