@@ -23,8 +23,9 @@ from tideline.session import ship_package
 
 SHINGLE_WORDS = 4
 RADIUS = 4
-# Fingerprints per leaf, and how many per leaf the tree is drawn from.
-LEAF_ROWS = 8_192
+# Fingerprints per leaf (comparing within a leaf costs less than copying into many), and how
+# many per leaf the tree is drawn from.
+LEAF_ROWS = 32_768
 SAMPLE_PER_LEAF = 32
 # The tree never has more leaves; every task gets a copy of it (16 bytes per leaf).
 MAX_LEAVES = 4_096
