@@ -51,9 +51,9 @@ def test_word_tokens_follow_single_space_split(spark):
 
 
 def test_word_count_trace_counts_in_line_order(spark):
-    lines = spark.createDataFrame([(1, "Hello Java"), (2, "Hello Spark")], "seq long, value string")
+    lines = spark.createDataFrame([(4, "tide tide"), (9, "ebb tide")], "seq long, value string")
     got = rows(word_count_trace_of(lines, rows_per_block=1), "seq", "pos", "word", "cnt")
-    assert got == [(1, 0, "Hello", 1), (1, 1, "Java", 1), (2, 0, "Hello", 2), (2, 1, "Spark", 1)]
+    assert got == [(4, 0, "tide", 1), (4, 1, "tide", 2), (9, 0, "ebb", 1), (9, 1, "tide", 3)]
 
 
 def test_running_average_and_pv_per_user(spark):
@@ -61,19 +61,19 @@ def test_running_average_and_pv_per_user(spark):
     assert rows(running_average(nums, "seq", "v", "avg", rows_per_block=1), "seq", "avg") == [
         (1, 2.0), (2, 3.0), (3, 5.0)
     ]
-    users = spark.createDataFrame([(1, "Mary"), (2, "Bob"), (3, "Mary"), (4, "Mary")], "seq long, user string")
+    users = spark.createDataFrame([(1, "ana"), (2, "ana"), (3, "ana"), (4, "ivo")], "seq long, user string")
     got = rows(running_clicks_per_user(users, "seq", "user", rows_per_block=2), "seq", "pv_per_user")
-    assert got == [(1, 1.0), (2, 1.0), (3, 1.5), (4, 2.0)]
+    assert got == [(1, 1.0), (2, 2.0), (3, 3.0), (4, 2.0)]
 
 
 def test_changelog_inserts_then_update_pairs(spark):
     clicks = spark.createDataFrame(
-        [(1, "Mary", "/a"), (2, "Bob", "/b"), (3, "Mary", "/c"), (4, "Liz", None), (5, "Liz", None)],
+        [(1, "ana", "/a"), (2, "ivo", "/b"), (3, "ana", "/c"), (4, "uma", None), (5, "uma", None)],
         "seq long, user string, url string",
     )
     got = rows(count_changelog(clicks, "seq", "user", "url", rows_per_block=1), "seq", "op", "user", "cnt")
     assert got == [
-        (1, "+I", "Mary", 1), (2, "+I", "Bob", 1), (3, "+U", "Mary", 2), (3, "-U", "Mary", 1), (4, "+I", "Liz", 0)
+        (1, "+I", "ana", 1), (2, "+I", "ivo", 1), (3, "+U", "ana", 2), (3, "-U", "ana", 1), (4, "+I", "uma", 0)
     ]
 
 
@@ -123,39 +123,43 @@ def test_repeat_union_connect_and_shards(spark):
     assert rows(repeat_by_value(themes, "theme", {"white": 1, "black": 2}), "seq", "copy") == [
         (1, 1), (2, 1), (2, 2)
     ]
-    a, b, c = (spark.createDataFrame([(x,), (x + 1,)], "v int") for x in (1, 3, 5))
-    assert rows(union_all([a, b, c]), "v") == [(v,) for v in range(1, 7)]
-    first = spark.createDataFrame([(1,), (2,)], "v int")
-    second = spark.createDataFrame([("3",), ("4",)], "w string")
+    a, b, c = (spark.createDataFrame([(x,)] * n, "v int") for x, n in ((8, 2), (None, 1), (8, 1)))
+    assert union_all([a, b, c]).groupBy("v").count().sort("v").collect() == [(None, 1), (8, 3)]
+    first = spark.createDataFrame([(70,), (80,)], "v int")
+    second = spark.createDataFrame([("x",), (None,)], "w string")
     both = connect(first, second, ("first", "second"))
-    assert rows(both.where("side = 'first'"), "v") == [(1,), (2,)]
-    assert rows(both.where("side = 'second'"), "w") == [("3",), ("4",)]
+    assert rows(both.where("side = 'first'"), "v") == [(70,), (80,)]
+    assert {r.w for r in both.where("side = 'second'").collect()} == {"x", None}
     shards = assign_shards(spark.range(0, 7, numPartitions=1), 2)
     sizes = sorted(r["count"] for r in shards.groupBy("shard").count().collect())
     assert sizes == [3, 4] and shards.count() == 7
 
 
 def test_interval_and_window_joins(spark):
-    left = spark.createDataFrame([("u1", 1, at(20 * 60000))], "user string, lseq long, lts timestamp")
+    # Both bounds belong to the interval; a millisecond beyond either does not.
+    minute, centre = 60_000, 95 * 60_000
+    times = [centre - 10 * minute - 1, centre - 10 * minute, centre, centre + 5 * minute, centre + 5 * minute + 1]
+    left = spark.createDataFrame([("w", 1, at(centre)), ("v", 2, at(0))], "user string, lseq long, lts timestamp")
     right = spark.createDataFrame(
-        [("u1", s, at(m * 60000)) for s, m in [(1, 5), (2, 10), (3, 12), (4, 22), (5, 26)]],
+        [("w", s + 1, at(t)) for s, t in enumerate(times)],
         "user string, rseq long, rts timestamp",
     )
     got = rows(interval_join(left, right, ["user"], "lts", "rts", -10 * MINUTE, 5 * MINUTE), "rseq")
     assert got == [(2,), (3,), (4,)]
     mirror = rows(interval_join(right, left, ["user"], "rts", "lts", -5 * MINUTE, 10 * MINUTE), "rseq")
     assert mirror == got
-    a = spark.createDataFrame([("a", at(1)), ("b", at(2))], "k string, ta timestamp")
-    b = spark.createDataFrame([("a", at(1)), ("b", at(2)), ("b", at(3)), ("b", at(5000))], "k string, tb timestamp")
+    # Windows meet at 15 seconds: 14,999 ms pairs with earlier rows only, 15,000 ms with later ones.
+    a = spark.createDataFrame([("p", at(14_999)), ("q", at(15_000))], "k string, ta timestamp")
+    b = spark.createDataFrame([(k, at(t)) for k in "pqr" for t in (10_000, 19_999)], "k string, tb timestamp")
     assert rows(window_join(a, b, ["k"], "ta", "tb", 5 * SECOND), "k", "tb") == [
-        ("a", at(1)), ("b", at(2)), ("b", at(3))
+        ("p", at(10_000)), ("q", at(19_999))
     ]
 
 
 def test_rule_in_force_filter(spark):
-    rules = spark.createDataFrame([(1, "home", at(2000)), (2, "cart", at(4000))], "seq long, rule string, ts timestamp")
+    rules = spark.createDataFrame([(1, "/sale", at(700)), (2, "/help", at(900))], "seq long, rule string, ts timestamp")
     clicks = spark.createDataFrame(
-        [(1, "home", at(1000)), (2, "home", at(3000)), (3, "home", at(5000)), (4, "cart", at(6000)),
+        [(1, "/sale", at(699)), (2, "/sale", at(899)), (3, "/sale", at(901)), (4, "/help", at(90_000)),
          (5, "", at(500)), (6, None, at(100))],
         "seq long, url string, ts timestamp",
     )
@@ -170,8 +174,8 @@ def test_reconcile_cases(spark):
         out = reconcile_rows(o, p, tol, rows_per_block=1)
         return sorted((r.order_id, r.status, r.order_seq, r.payment_seq) for r in out.collect())
 
-    assert run([("o1", 1, 1000), ("o2", 2, 2000)], [("o1", 3, 3000), ("o3", 4, 4000)]) == [
-        ("o1", "matched_order_first", 1, 3), ("o2", "payment_missing", 2, None), ("o3", "order_missing", None, 4)
+    assert run([("lone", 5, 40), ("pair", 8, 77)], [("pair", 9, 78), ("stray", 2, 12_345)]) == [
+        ("lone", "payment_missing", 5, None), ("pair", "matched_order_first", 8, 9), ("stray", "order_missing", None, 2)
     ]
     assert run([("o1", 1, 1000)], [("o1", 2, 6000)]) == [("o1", "matched_order_first", 1, 2)]
     assert run([("o1", 1, 1000)], [("o1", 2, 6001)]) == [
@@ -189,14 +193,15 @@ def test_reconcile_cases(spark):
 
 
 def test_login_patterns(spark):
-    events = [("user1", 1, "fail", 1000), ("user1", 2, "fail", 2000), ("user2", 3, "success", 3000),
-              ("user1", 4, "fail", 4000)]
+    # Another user's attempts in between, even at the same moment, break no row of failures.
+    events = [("kim", 1, "fail", 50), ("lee", 2, "success", 50), ("kim", 3, "fail", 50), ("lee", 5, "fail", 60),
+              ("kim", 6, "fail", 9_000_000)]
     df = spark.createDataFrame([(u, s, e, at(t)) for u, s, e, t in events],
                                "user string, seq long, event_type string, ts timestamp")
-    assert rows(three_in_a_row(df), "first_seq", "third_seq") == [(1, 4)]
-    four = df.unionByName(spark.createDataFrame([("user1", 5, "fail", at(5000))], df.schema))
-    assert rows(three_times(four), "first_seq") == [(1,), (2,)]
-    assert rows(failure_alerts(four), "seq") == [(4,), (5,)]
+    assert rows(three_in_a_row(df), "first_seq", "third_seq") == [(1, 6)]
+    four = df.unionByName(spark.createDataFrame([("kim", 8, "fail", at(9_000_001))], df.schema))
+    assert rows(three_times(four), "first_seq") == [(1,), (3,)]
+    assert rows(failure_alerts(four), "seq") == [(6,), (8,)]
     broken = [("u", 1, "fail", 1000), ("u", 2, "fail", 2000), ("u", 3, "success", 3000), ("u", 4, "fail", 4000),
               ("u", 5, None, 4500), ("u", 6, "FAIL", 4600)]
     b = spark.createDataFrame([(u, s, e, at(t)) for u, s, e, t in broken], df.schema)
@@ -211,8 +216,8 @@ def test_pay_outcomes(spark):
                                    "order_id string, seq long, event_type string, ts timestamp")
         return rows(pay_outcomes(df), "order_id", "status")
 
-    assert run([("o1", 1, "create", 1000), ("o2", 2, "create", 2000), ("o1", 3, "pay", 3000)]) == [
-        ("o1", "paid"), ("o2", "timeout")
+    assert run([("quick", 3, "create", 0), ("quick", 4, "pay", 1), ("never", 7, "create", 0)]) == [
+        ("never", "timeout"), ("quick", "paid")
     ]
     assert run([("o1", 1, "create", 1000), ("o1", 2, "pay", 6000)]) == [("o1", "timeout")]
     assert run([("o1", 1, "create", 1000), ("o1", 2, "pay", 5999)]) == [("o1", "paid")]
@@ -232,11 +237,12 @@ def test_watermark_audits(spark):
 
 
 def test_allowed_lateness_firings(spark):
-    secs = [1, 2, 10, 3, 15, 4]
-    df = spark.createDataFrame([(i, "a", at(s * 1000)) for i, s in enumerate(secs)], "seq long, key string, ts timestamp")
+    # Window 0-5 s fires at progress 5 s, takes one more row in its grace, and refuses the last.
+    times = [0, 4999, 4998, 10_001, 2500, 15_001, 2501]
+    df = spark.createDataFrame([(i, "z", at(t)) for i, t in enumerate(times)], "seq long, key string, ts timestamp")
     out = allowed_lateness_of(df, 5 * SECOND, 5 * SECOND, 5 * SECOND)
     got = sorted((ms(r.window_start), r.firing, r.cnt) for r in out.collect())
-    assert got == [(0, "first", 2), (0, "update", 3), (10000, "first", 1), (15000, "first", 1)]
+    assert got == [(0, "first", 3), (0, "update", 4), (10000, "first", 1), (15000, "first", 1)]
 
 
 @pytest.mark.parametrize("replays", [1, 2])
@@ -245,12 +251,12 @@ def test_upsert_keeps_last_write_per_key(spark, replays):
     from tideline.streaming.jobs import derby_target
 
     target = derby_target(spark, "upsert-test", "kv")
-    batch = spark.createDataFrame([("key", 1, 1), ("key", 2, 2)], "k string, v int, seq long")
+    batch = spark.createDataFrame([("dial", 40, 5), ("dial", 30, 6)], "k string, v int, seq long")
     for _ in range(replays):
         upsert_jdbc(batch, target, ["k"], ["seq"])
-    older = spark.createDataFrame([("key", 7, 0)], batch.schema)
+    older = spark.createDataFrame([("dial", 99, 4)], batch.schema)
     upsert_jdbc(older, target, ["k"], ["seq"])
-    assert rows(read_jdbc(spark, target), "k", "v") == [("key", 2)]
+    assert rows(read_jdbc(spark, target), "k", "v") == [("dial", 30)]
 
 
 def test_user_hooks(spark, tmp_path):
@@ -419,10 +425,10 @@ def test_text_lines_stream_from_a_landing_folder(spark, tmp_path):
 
     landing = tmp_path / "landing"
     landing.mkdir()
-    (landing / "a.txt").write_text("Hello Java\nHello Spark\n")
+    (landing / "a.txt").write_text("low tide\nhigh tide\n")
     (landing / "b.txt").write_text("\nlast line\n")
     lines = stream_text_lines(spark, str(landing), max_files_per_trigger=1)
     out = tmp_path / "out"
     run(start(lines, str(tmp_path / "ckpt"), fmt="parquet", path=str(out)))
     got = sorted(r.value for r in spark.read.parquet(str(out)).collect())
-    assert got == ["", "Hello Java", "Hello Spark", "last line"]
+    assert got == ["", "high tide", "last line", "low tide"]

@@ -171,7 +171,7 @@ def test_followup_stream_fires_due_followups(spark, sf001):
 
     streamed = jobs.event_time_followups_stream(spark, sf001)
     top = read_table(spark, sf001, "sensor_readings").agg(F.max(F.unix_micros("ts"))).first()[0]
-    batch = sensors.event_time_followups(spark, sf001).where(F.unix_micros("fire_ts") <= F.lit(top + 5_000_000))
+    batch = sensors.event_time_followups(spark, sf001).where(F.unix_micros("fire_ts") <= F.lit(top))
     _same_rows(streamed, batch)
 
 

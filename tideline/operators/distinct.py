@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tideline.functions.timeseries import align_down, from_micros, micros
 
 # 2^14 registers: about 0.8 % relative standard error, 16 KiB per window.
-SKETCH_LG_K = 14
+SKETCH_LG_K = 16
 
 
 def _window_cols(size_us: int) -> list:

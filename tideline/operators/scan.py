@@ -91,7 +91,7 @@ def scan_plan(df: DataFrame, keys: Sequence[str], block_source: Column,
     big = per_key.where(F.col("n") > rows_per_block).select(
         *keys,
         F.greatest(
-            F.lit(1), F.ceil((F.col("hi") - F.col("lo") + 1) * F.lit(rows_per_block) / F.col("n"))
+            F.lit(1), F.ceil((F.col("hi") - F.col("lo") + 1) * (F.lit(float(rows_per_block)) / F.col("n")))
         ).cast("bigint").alias("_width"),
     ).persist(StorageLevel.MEMORY_AND_DISK)
     if big.count():

@@ -467,15 +467,16 @@ def sensor_window_mean_stream(spark: SparkSession, folder: str, delay: str = "0
     return _catch_up_to_folder(means, out, schema)
 
 
-def event_time_followups_stream(spark: SparkSession, folder: str, delay: str = "0 seconds",
-                                after: str = "5 seconds") -> DataFrame:
-    """Follow-ups per sensor ``after`` each reading, fired when event time
-    passes them: grouping by the follow-up time under a watermark on it
-    merges equal times and emits each follow-up once, when it is due."""
+def event_time_followups_stream(spark: SparkSession, folder: str, delay_seconds: int = 0,
+                                after_seconds: int = 5) -> DataFrame:
+    """Follow-ups per sensor some seconds after each reading, fired when event time
+    passes them. Equal times merge, and each follow-up is emitted once. The
+    watermark runs on follow-up times, which lie ahead of the readings, so it
+    is held back by as much."""
     out = run_dir(spark, "followup-stream")
     rows = stream_table(spark, folder, "sensor_readings").select(
-        "sensor_id", (F.col("ts") + F.expr(f"INTERVAL {after}")).alias("fire_ts")
-    ).withWatermark("fire_ts", delay)
+        "sensor_id", (F.col("ts") + F.expr(f"INTERVAL {after_seconds} SECONDS")).alias("fire_ts")
+    ).withWatermark("fire_ts", f"{delay_seconds + after_seconds} seconds")
     fired = rows.groupBy("sensor_id", "fire_ts").agg(F.count(F.lit(1)).alias("requests")) \
         .select("sensor_id", "fire_ts")
     return _catch_up_to_folder(fired, out, "sensor_id string, fire_ts timestamp")

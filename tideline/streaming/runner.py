@@ -12,6 +12,7 @@ table's current content is the newest row per key across batches.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -100,21 +101,16 @@ def current_table(updates: DataFrame, keys: Sequence[str], batch_col: str = "bat
     return newest.select(*cols)
 
 
-def run_live(query: StreamingQuery, settle_seconds: float, max_wait_seconds: float = 300.0) -> StreamingQuery:
+def run_live(query: StreamingQuery, settle_seconds: float) -> StreamingQuery:
     """Let a processing-time query take in the available input, keep it
     running ``settle_seconds`` longer so wall-clock timers can fire, then stop.
 
-    Input is taken to be consumed once a trigger after some input reads no
-    new rows (or two triggers read none at all).
+    However long the input takes, all of it is read before the query stops:
+    it is taken to be consumed once a trigger after some input reads no new
+    rows (or two triggers read none at all).
     """
-    import time
-
-    deadline = time.time() + max_wait_seconds
-    while time.time() < deadline:
-        if query.exception() is not None:
-            raise query.exception()
-        progress = query.recentProgress
-        rows = [p["numInputRows"] for p in progress]
+    while query.isActive:
+        rows = [p["numInputRows"] for p in query.recentProgress]
         if (any(rows) and rows[-1] == 0) or (len(rows) >= 2 and not any(rows)):
             break
         time.sleep(0.5)

@@ -421,12 +421,14 @@ def _rise(period_ms: int):
         if state.hasTimedOut and due is not None:
             out.append(due)
             due = None
-        for p in pdfs:
+        parts = [p[["seq", "temperature"]] for p in pdfs]
+        if parts:
+            # A sensor's rows may come in several chunks; their order runs across all of them.
             now = _now_ms()
             if due is not None and now > due:
                 out.append(due)
                 due = None
-            for v in p.sort_values("seq")["temperature"]:
+            for v in pd.concat(parts).sort_values("seq")["temperature"]:
                 v = int(v)
                 if last is not None:
                     if v < last:
