@@ -27,8 +27,8 @@ from tideline.session import ship_package
 CAPACITY = 4096
 # Padding tokens that one more cut must save to be worth it.
 CUT_PRICE = 12
-# Pieces of a class that one worker packs by itself.
-SHARE_ROWS = 100_000
+# Pieces of a class, and sequences they fill, that one worker packs by itself (64 MB of ids).
+SHARE_ROWS, SHARE_SEQUENCES = 100_000, 4_096
 # Distinct words kept per Python worker (about 60 MB), and documents tokenized before handing on.
 CACHED_WORDS, BATCH_DOCS = 300_000, 500
 
@@ -158,7 +158,9 @@ def pack(pieces: DataFrame, order: list[str], capacity: int = CAPACITY, share_ro
     """
     fit = F.greatest(*[F.when(F.col("length") * n <= capacity, n) for n in class_sizes(capacity)])
     pieces = written(pieces.withColumn("_fit", fit.cast("bigint")), "pieces")
-    shares = pieces.groupBy("_fit").agg(F.ceil(F.count(F.lit(1)) / share_rows).alias("_shares"))
+    share = F.least(F.lit(share_rows), F.col("_fit") * SHARE_SEQUENCES)
+    shares = pieces.groupBy("_fit").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_fit", F.ceil(F.col("_n") / share).alias("_shares"))
     # One row for each class, a few dozen at most.
     dealt = pieces.join(F.broadcast(shares), "_fit").withColumn("_share", F.pmod(F.xxhash64(*order), "_shares"))
     place = F.row_number().over(Window.partitionBy("_fit", "_share").orderBy(*order)) - 1
