@@ -207,3 +207,14 @@ def test_encoding_columns_keep_nulls_defined(spark):
     ids = df.withColumn("ids", piece_tokenizer.encode_text(df, F.col("text"), model))
     back = ids.withColumn("back", piece_tokenizer.decode_ids(df, F.col("ids"), model))
     assert by_id(back, "back") == {1: "some text", 2: "", 3: ""}
+
+
+def test_whole_documents_equal_the_encoding_column(spark):
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    df = spark.createDataFrame([(1, "some text", None), (2, None, None), (3, "", None), (4, "ab " * 3000, None),
+                                (None, "no id", None)], DOCS)
+    rows = piece_tokenizer.encode_documents(df, model)
+    column = df.withColumn("ids", piece_tokenizer.encode_text(df, F.col("text"), model))
+    assert by_id(rows, "ids") == by_id(column, "ids")
+    assert by_id(rows, "ids")[2] == []
+    assert by_id(rows, "restored") == dict.fromkeys([1, 2, 3, 4, None], True)

@@ -14,9 +14,11 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tideline.session import ship_package
 
@@ -25,8 +27,8 @@ SPACE = "▁"
 LITERAL_SPACE = "\ud800"
 # Scores below this mark pieces that are never to be chosen.
 UNUSABLE = -1e8
-# Distinct words kept per Python worker, about 60 MB.
-CACHED_WORDS = 300_000
+# Distinct words kept per Python worker (about 60 MB), and documents encoded before handing on.
+CACHED_WORDS, BATCH_DOCS = 300_000, 500
 
 
 class PieceTokenizer(dict):
@@ -134,3 +136,31 @@ def encode_text(docs: DataFrame, text: Column, model_path: str) -> Column:
 def decode_ids(docs: DataFrame, ids: Column, model_path: str) -> Column:
     """The text of an array of piece ids; null for null."""
     return _per_batch(docs.sparkSession, model_path, "decode", "string")(ids)
+
+
+def encode_documents(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id_col``, piece ``ids`` and whether decoding them gives the text again (``restored``) for every document.
+
+    For whole tables: each text is encoded once, and workers hold few documents at a
+    time. A null text counts as empty."""
+    spark = docs.sparkSession
+    ship_package(spark)
+    with open(model_path, "rb") as file:
+        model = spark.sparkContext.broadcast(file.read())
+    schema = T.StructType([
+        T.StructField(id_col, docs.schema[id_col].dataType), T.StructField("ids", T.ArrayType(T.IntegerType())),
+        T.StructField("restored", T.BooleanType())])
+
+    def convert(batches):
+        tokenizer = _tokenizer(model.value)
+        for batch in (b.slice(at, BATCH_DOCS) for b in batches for at in range(0, b.num_rows, BATCH_DOCS)):
+            if len(tokenizer) > CACHED_WORDS:
+                tokenizer.clear()
+            texts = [text.as_py() or "" for text in batch.column(1)]
+            ids = [tokenizer.encode(text) for text in texts]
+            restored = [tokenizer.decode(i) == text for i, text in zip(ids, texts)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array(restored, pa.bool_())],
+                names=schema.names)
+
+    return docs.select(id_col, text_col).mapInArrow(convert, schema)

@@ -89,12 +89,9 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Piece ids of every document, and whether decoding them gives its text again."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = docs.withColumn("ids", piece_tokenizer.encode_text(docs, F.col("text"), model))
-    decoded = piece_tokenizer.decode_ids(docs, F.col("ids"), model)
-    return encoded.select("doc_id", F.size("ids").alias("n_pieces"), "ids",
-                          (decoded == F.coalesce("text", F.lit(""))).alias("restored"))
+    encoded = piece_tokenizer.encode_documents(read_table(spark, folder, "documents"), model)
+    return encoded.select("doc_id", F.size("ids").alias("n_pieces"), "ids", "restored")
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
