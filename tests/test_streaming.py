@@ -141,7 +141,7 @@ def test_hot_items_stream_over_several_batches(spark, sf001):
             os.utime(target, (1_000_000 + i * 60, 1_000_000 + i * 60))  # files land in seq order
     rows = stream_folder(spark, landing, SCHEMAS["user_behavior"], max_files_per_trigger=1)
     pv = rows.where(F.col("behavior") == "pv").select("item_id", "ts")
-    streamed = jobs.hot_items_stream_of(pv, f"{work}/out", delay="3 days")
+    streamed = jobs.hot_items_stream_of(pv, f"{work}/out", delay_us=3 * 86_400_000_000)
     assert streamed.groupBy("window_end", "rank").count().where("count > 1").count() == 0
     top = source.agg(F.max(F.unix_micros("ts"))).first()[0]
     closed_end = (top - 3 * 86_400_000_000) // 300_000_000 * 300_000_000

@@ -10,7 +10,7 @@ from tideline.session import run_dir
 from tideline.sources.lines import parse_behavior_lines
 from tideline.sources.tables import read_table
 from tideline.sources.topics import consume_lines, publish_lines, read_topic
-from tideline.streaming.jobs import hot_items_stream_of
+from tideline.streaming.late_windows import hot_items_stream_of
 
 TOPIC = "user_behavior"
 

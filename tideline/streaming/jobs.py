@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 
 from tideline.functions.parsing import java_space_tokens
 from tideline.operators.joins import as_of_filter, rule_intervals
-from tideline.functions.timeseries import HOUR, MINUTE, SECOND
-from tideline.operators.ranking import top_n_per_start
 from tideline.session import run_dir, work_dir
 from tideline.sources.lines import BEHAVIOR_COLUMNS, KEYED_COLUMNS, parse_behavior_lines, parse_keyed_lines
 from tideline.sources.sinks import JdbcTarget, read_hash, read_jdbc, upsert_jdbc, write_hash
 from tideline.sources.tables import read_table, stream_table
+from tideline.streaming.late_windows import hot_items_stream_of, window_firings_stream_of
 from tideline.streaming.runner import (
     batch_folder_writer,
     current_table,
@@ -28,88 +27,6 @@ from tideline.streaming.runner import (
     start,
 )
 
-# Time span of one folder of the streaming top-N's pane table.
-PANE_FOLDER_US = 6 * HOUR
-
-RANKED_SCHEMA = "window_start timestamp, window_end timestamp, rank int, item_id string, cnt bigint"
-
-
-def hot_items_stream_of(pv: DataFrame, out: str, delay: str = "0 seconds", n: int = 3,
-                       size_us: int = HOUR, slide_us: int = 5 * MINUTE) -> DataFrame:
-    """Streaming top-``n`` items per 1-hour window sliding by 5 minutes.
-
-    The state store keeps counts per item and 5-minute pane (append mode: a
-    pane is emitted once, when the watermark passes its end), which is a
-    twelfth of the per-window state. Each micro-batch appends its closed
-    panes to a pane table partitioned by 6-hour spans; the windows whose
-    last pane has now closed are counted from the spans they cover and
-    ranked once.
-    Every write is keyed by the batch id, so a replayed batch rewrites the
-    same files.
-    """
-    spark = pv.sparkSession
-    panes = (
-        pv.withWatermark("ts", delay)
-        .groupBy(F.window("ts", f"{slide_us // SECOND} seconds").alias("p"), "item_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(F.unix_micros(F.col("p.start")).alias("pane"), "item_id", "n")
-    )
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        hour = (F.col("pane") - F.pmod(F.col("pane"), F.lit(PANE_FOLDER_US))).alias("hour")
-        batch.select("*", hour, F.lit(batch_id).alias("batch")).repartition("hour").write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("hour", "batch").parquet(f"{out}/panes")
-        done = read_batches(spark, f"{out}/progress", "end_us bigint, batch int") \
-            .where(F.col("batch") < batch_id).agg(F.max("end_us")).first()[0]
-        top = batch.agg(F.max("pane")).first()[0]
-        if top is None:
-            return
-        end = max(top + slide_us, done or 0)
-        spark.createDataFrame([(end,)], "end_us bigint").write.mode("overwrite") \
-            .parquet(f"{out}/progress/batch={batch_id}")
-        first_start = (done - size_us + slide_us) if done is not None else None
-        last_start = end - size_us
-        stored = _pane_hours(spark, f"{out}/panes", first_start, end).where(F.col("batch") <= batch_id)
-        if first_start is not None:
-            stored = stored.where(F.col("pane") >= F.lit(first_start))
-        starts = F.sequence(F.col("pane") - F.lit(size_us - slide_us), F.col("pane"), F.lit(slide_us))
-        fanned = stored.select("item_id", F.explode(starts).alias("_start_us"), "n")
-        fanned = fanned.where(F.col("_start_us") <= F.lit(last_start))
-        if first_start is not None:
-            fanned = fanned.where(F.col("_start_us") >= F.lit(first_start))
-        counts = fanned.groupBy("item_id", "_start_us").agg(F.sum("n").alias("cnt"))
-        ranked = top_n_per_start(counts, "item_id", size_us, n)
-        ranked.write.mode("overwrite").parquet(f"{out}/ranked/batch={batch_id}")
-
-    run(start(panes, f"{out}/_checkpoint", for_each_batch=write))
-    rows = read_batches(spark, f"{out}/ranked", RANKED_SCHEMA + ", batch int")
-    return rows.select("window_start", "window_end", "rank", "item_id", "cnt")
-
-
-def _pane_hours(spark: SparkSession, root: str, first_us: int | None, end_us: int) -> DataFrame:
-    """Pane rows stored under ``root/hour=<h>/batch=<b>`` (``h`` the start of a
-    ``PANE_FOLDER_US`` span) for the spans that can feed windows ending by
-    ``end_us`` (everything when ``first_us`` is None).
-
-    Only the folders of those spans are listed, so a batch reads at most two
-    spans of panes however long the job has run.
-    """
-    schema = "item_id string, pane bigint, n bigint, hour bigint, batch int"
-    if first_us is None:
-        return read_batches(spark, root, schema)
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    hours = range(first_us - first_us % PANE_FOLDER_US, end_us, PANE_FOLDER_US)
-    paths = []
-    for h in hours:
-        path = f"{root}/hour={h}"
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        if hadoop_path.getFileSystem(conf).exists(hadoop_path):
-            paths.append(path)
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.option("basePath", root).parquet(*paths)
-
 
 def hot_items_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The hot-items ranking as a continuous job with a zero delay bound."""
@@ -386,30 +303,8 @@ def late_row_split_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def allowed_lateness_stream(spark: SparkSession, folder: str) -> DataFrame:
     """First firings, grace updates and expired rows of 5-second windows on a stream."""
-    from tideline.streaming.stateful import allowed_lateness_stream_of
-
-    out = run_dir(spark, "lateness-stream")
-    lines = stream_table(spark, folder, "keyed_lines")
-    rows = parse_keyed_lines(lines).where("ok").select(*KEYED_COLUMNS)
-    firings = allowed_lateness_stream_of(rows)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        staged = batch.persist()
-        staged.where(F.col("firing") == "expired").select(
-            "key", F.col("expired_seq").alias("seq"), F.timestamp_micros("expired_us").alias("ts")
-        ).write.mode("overwrite").parquet(f"{out}/expired/batch={batch_id}")
-        staged.where(F.col("firing") != "expired").select(
-            "key", F.timestamp_micros("w_us").alias("window_start"),
-            F.timestamp_micros(F.col("w_us") + F.lit(5_000_000)).alias("window_end"),
-            "firing", "cnt", "trigger_seq",
-        ).write.mode("overwrite").parquet(f"{out}/table/batch={batch_id}")
-        staged.unpersist()
-
-    run(start(firings, f"{out}/_checkpoint", for_each_batch=write))
-    schema = ("key string, window_start timestamp, window_end timestamp, firing string, cnt bigint, "
-              "trigger_seq bigint, batch int")
-    rows = read_batches(spark, f"{out}/table", schema)
-    return rows.select("key", "window_start", "window_end", "firing", "cnt", "trigger_seq")
+    rows = parse_keyed_lines(stream_table(spark, folder, "keyed_lines")).where("ok").select(*KEYED_COLUMNS)
+    return window_firings_stream_of(rows.select("key", "seq", "ts"), run_dir(spark, "lateness-stream"))
 
 
 def throttled_average_stream(spark: SparkSession, folder: str, settle_seconds: float = 11.0) -> DataFrame:

@@ -275,94 +275,6 @@ def late_rows_stream(readings: DataFrame, buckets: int | None = None) -> DataFra
     return out.select("seq", "sensor_id", F.timestamp_micros("_us").alias("ts"), "route")
 
 
-LATENESS_STATE = "w array<bigint>, cnt array<bigint>, fired array<boolean>, emitted array<boolean>"
-LATENESS_OUT = ("key string, w_us bigint, firing string, cnt bigint, trigger_seq bigint, "
-                "expired_seq bigint, expired_us bigint")
-
-
-def _lateness(size_us: int, bound_us: int, grace_us: int):
-    """State function for windows with a grace period.
-
-    Spark's watermark runs ``grace + size`` behind the progress the windows
-    use (largest time seen minus ``bound``), so Spark never drops a row that
-    could still count; it only drops rows that are already expired.
-    """
-    lag = grace_us + size_us
-
-    def step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        wins: dict[int, list] = {}
-        if state.exists:
-            for w, c, f, e in zip(*state.get):
-                wins[int(w)] = [int(c), bool(f), bool(e)]
-        parts = [p for p in pdfs if len(p)]
-        rows = pd.concat(parts, ignore_index=True).sort_values("seq") if parts else None
-        wm = _watermark_us(state)
-        progress = wm + lag if wm > 0 else None
-        out = []
-
-        def fire_due():
-            for w in sorted(wins):
-                c, fired, emitted = wins[w]
-                if not fired and progress is not None and progress >= w + size_us:
-                    if c > 0:
-                        out.append((w, "first", c, None, None, None))
-                    wins[w] = [c, True, c > 0]
-
-        fire_due()
-        if rows is not None:
-            for seq, us in zip(rows["seq"], rows["_us"]):
-                w = int(us) - int(us) % size_us
-                c, fired, emitted = wins.get(w, [0, False, False])
-                if not fired:
-                    wins[w] = [c + 1, False, emitted]
-                elif progress is not None and progress < w + size_us + grace_us:
-                    wins[w] = [c + 1, True, True]
-                    out.append((w, "update" if emitted else "first", c + 1, int(seq), None, None))
-                else:
-                    out.append((w, "expired", None, None, int(seq), int(us)))
-        keep = {w: v for w, v in wins.items()
-                if progress is None or progress < w + size_us + grace_us}
-        if keep:
-            state.update((list(keep), [v[0] for v in keep.values()], [v[1] for v in keep.values()],
-                          [v[2] for v in keep.values()]))
-            unfired = [w for w, v in keep.items() if not v[1]]
-            if unfired:
-                due_us = min(unfired) + size_us - lag
-                state.setTimeoutTimestamp(max(due_us // MILLISECOND, wm // MILLISECOND + 1, 1))
-        else:
-            state.remove()
-        if out:
-            cols = list(zip(*out))
-            yield pd.DataFrame({
-                "key": key[0], "w_us": list(cols[0]), "firing": list(cols[1]),
-                "cnt": pd.array(cols[2], dtype="Int64"), "trigger_seq": pd.array(cols[3], dtype="Int64"),
-                "expired_seq": pd.array(cols[4], dtype="Int64"), "expired_us": pd.array(cols[5], dtype="Int64"),
-            })
-
-    return step
-
-
-def allowed_lateness_stream_of(rows: DataFrame, size_us: int = 5 * SECOND, bound_us: int = 5 * SECOND,
-                               grace_us: int = 5 * SECOND) -> DataFrame:
-    """Window firings with a grace period on a stream.
-
-    A key's windows fire when the stream's progress (largest time seen minus
-    the bound) passes their end; rows within the grace period fire updates;
-    later rows come out with firing ``expired`` (and ``expired_seq``) as the
-    side output. Rows older than the grace horizon may be dropped by Spark
-    before they are seen.
-    """
-    ship_package(rows.sparkSession)
-    delay_s = (bound_us + grace_us + size_us) / SECOND
-    staged = _event_time(rows, "ts", f"{delay_s} seconds").select(
-        "key", "seq", "_wts", F.unix_micros("ts").alias("_us")
-    )
-    return staged.groupBy("key").applyInPandasWithState(
-        _lateness(size_us, bound_us, grace_us), LATENESS_OUT, LATENESS_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
-
-
 # --- processing-time timers -----------------------------------------------
 
 def _now_ms() -> int:
