@@ -2,6 +2,7 @@
 
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tideline.llm import line_dedup, packing, piece_tokenizer, sharding, simhash
+from tideline.llm import line_dedup, packing, piece_tokenizer, queries, sharding, simhash
 
 DOCS = "doc_id bigint, text string, score double"
 
@@ -218,3 +219,19 @@ def test_whole_documents_equal_the_encoding_column(spark):
     assert by_id(rows, "ids") == by_id(column, "ids")
     assert by_id(rows, "ids")[2] == []
     assert by_id(rows, "restored") == dict.fromkeys([1, 2, 3, 4, None], True)
+
+
+@pytest.fixture
+def documents_folder(spark, tmp_path):
+    rows = [(i, f"text {i} " * (i % 7), "xx") for i in range(50)]
+    spark.createDataFrame(rows, "doc_id bigint, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    return str(tmp_path)
+
+
+def test_shards_receive_whole_documents(spark, documents_folder, monkeypatch):
+    given_columns, shuffle = [], sharding.shuffle_into_shards
+    monkeypatch.setattr(sharding, "shuffle_into_shards",
+                        lambda docs, *rest: given_columns.extend(docs.columns) or shuffle(docs, *rest))
+    out = queries.sharded_documents(spark, documents_folder)
+    assert given_columns == ["doc_id", "text", "lang"]
+    assert by_id(out, "text_crc32") == {i: zlib.crc32((f"text {i} " * (i % 7)).encode()) for i in range(50)}

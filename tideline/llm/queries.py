@@ -80,10 +80,9 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Shard and slot of every document in a random order over equally many rows per shard."""
     text = F.encode(F.coalesce("text", F.lit("")), "utf-8")
-    docs = read_table(spark, folder, "documents").select(
-        "doc_id", (F.octet_length(text) + 8).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"))
-    return sharding.shuffle_into_shards(docs, SHARDS, F.col("size")).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+    size = (F.octet_length(text) + 8).cast("bigint")
+    return sharding.shuffle_into_shards(read_table(spark, folder, "documents"), SHARDS, size).select(
+        "doc_id", size.alias("size"), F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
 
 
