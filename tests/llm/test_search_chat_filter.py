@@ -185,6 +185,23 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.score_documents(df, nothing).where("predicted = 1").count() == 0
 
 
+def test_toxicity_is_told_by_how_often_a_word_occurs():
+    # Made-up words: every text has "zwilchan" once, toxic ones as every eighth word.
+    pick = random.Random(4)
+    syllables = [a + b for a in "bdfgklmnprst" for b in "aeiou"]
+    word = lambda: "".join(pick.choices(syllables, k=pick.randrange(1, 4)))
+
+    def text(toxic):
+        return " ".join("zwilchan" if i == 5 or toxic and i % 8 == 0 else word() for i in range(200))
+
+    labels = [int(i % 8 == 0) for i in range(600)]
+    texts = [text(toxic) for toxic in labels]
+    model = toxicity.fit(texts[:400], labels[:400])
+    found = np.array([toxicity.saving(t, model) >= model.threshold for t in texts[400:]])
+    held_out = np.array(labels[400:], bool)
+    assert found[held_out].mean() > 0.9 and found[~held_out].mean() < 0.05
+
+
 def test_pipeline_keeps_one_of_each_and_drops_toxic(spark, tmp_path):
     import corpus_pipeline
 

@@ -1,7 +1,8 @@
 """Finding toxic text by how well two Zstandard dictionaries compress it.
 
 The ordinary dictionary holds common words of ordinary text. The toxic one holds
-the same plus strings that mark toxic text. A window of text that becomes
+the same plus strings that mark toxic text: words that only toxic texts use, and
+word stems that they use far more often than others. A window of text that becomes
 shorter with the toxic dictionary contains such strings; a document's measure is
 the bytes saved per window, compared with a threshold set on texts that the
 dictionaries had not seen.
@@ -22,15 +23,20 @@ from pyspark.sql import functions as F
 
 from tideline.session import ship_package
 
-WINDOW_BYTES, OVERLAP_BYTES, LEVEL = 128, 16, 5
+WINDOW_BYTES, OVERLAP_BYTES, LEVEL = 64, 16, 5
 # Savings below this many bytes in a window are chance.
 LEAST_SAVING = 2
 TOXIC_BYTES, ORDINARY_BYTES = 1024, 8192
+FILLING = b"\xff"
 # Training looks at this many texts of either label, none longer than the limit.
 TRAINING_ROWS, TRAINING_TEXT_BYTES = 2000, 65_536
-# Strings are compared by parts of this many bytes; a part marks toxic text if it occurs in
-# this many toxic texts and its share there is this many standard errors above that elsewhere.
+# Strings are compared by parts of this many bytes; a part marks toxic text if, for one of the
+# TIMES, it occurs that often in at least this many toxic texts and their share is this many
+# standard errors above that of other texts.
 PART, LEAST_TEXTS, LEAST_ERRORS = 6, 4, 6.0
+TIMES = (1, 2, 4, 8, 16)
+# The threshold is set on texts left out of the dictionaries, one of so many parts at a time.
+FOLDS = 3
 
 # Calling a share of the clean texts toxic is this much worse than missing as large a share of the toxic.
 CLEAN_WEIGHT = 10
@@ -45,9 +51,9 @@ class ToxicityModel:
     threshold: float = 1.0
 
 
-def _words(text: str) -> frozenset[bytes]:
-    """The distinct words of a text, each with the space before it: where a string stands matters."""
-    return frozenset(b" " + word for word in text.lower().encode().split())
+def _words(text: str) -> Counter:
+    """How often a text has each word, with the space before it: where a string stands matters."""
+    return Counter(b" " + word for word in text.lower().encode().split())
 
 
 def _parts(word: bytes) -> list[bytes]:
@@ -77,21 +83,36 @@ def _filled(strings: Counter, size: int) -> bytes:
     return content
 
 
-def fit_dictionaries(toxic: Sequence[frozenset[bytes]], ordinary: Sequence[frozenset[bytes]]) -> ToxicityModel:
-    """Dictionaries from the word sets of toxic and ordinary texts."""
-    with_part = [Counter(p for words in texts for p in {p for w in words for p in _parts(w)})
-                 for texts in (toxic, ordinary)]
+def _texts_with(texts: Sequence[Counter], known: set[bytes] | None = None) -> Counter:
+    """In how many texts each part (of ``known``, if given) occurs at least once, twice, four times and so on."""
+    found = Counter()
+    for words in texts:
+        times = Counter()
+        for word, n in words.items():
+            for part in set(_parts(word)):
+                if known is None or part in known:
+                    times[part] += n
+        found.update((part, least) for part, n in times.items() for least in TIMES if n >= least)
+    return found
+
+
+def fit_dictionaries(toxic: Sequence[Counter], ordinary: Sequence[Counter]) -> ToxicityModel:
+    """Dictionaries from the word counts of toxic and ordinary texts."""
+    in_toxic = {key: a for key, a in _texts_with(toxic).items() if a >= LEAST_TEXTS}
+    in_ordinary = _texts_with(ordinary, {part for part, _ in in_toxic})
     n, m = max(len(toxic), 1), max(len(ordinary), 1)
 
-    def errors(part: bytes) -> float:
-        a, b = with_part[0][part], with_part[1][part]
+    def errors(a: int, b: int) -> float:
         share = (a + b + 1) / (n + m + 2)
         return (a / n - b / m) / np.sqrt(share * (1 - share) * (1 / n + 1 / m))
 
-    marks = {p for p, a in with_part[0].items() if a >= LEAST_TEXTS and errors(p) >= LEAST_ERRORS}
+    marks = {key[0] for key, a in in_toxic.items() if errors(a, in_ordinary[key]) >= LEAST_ERRORS}
     strings = Counter(s for words in toxic for w in words for s in _marked(w, marks))
-    common = _filled(Counter(w for words in ordinary for w in words), ORDINARY_BYTES)
-    return ToxicityModel(_filled(strings, TOXIC_BYTES) + common, common)
+    common = _filled(Counter(w for words in ordinary for w in words if w not in strings), ORDINARY_BYTES)
+    # Zstandard does not look for strings in a dictionary's last bytes. Filling bytes, which no text has, also
+    # stand for the marking strings in the ordinary dictionary, so that all else lies equally far from the text.
+    marking = _filled(strings, TOXIC_BYTES) + FILLING * 16
+    return ToxicityModel(common + marking, common + FILLING * len(marking))
 
 
 @lru_cache(8)
@@ -116,19 +137,18 @@ def saving(text: str, model: ToxicityModel) -> float:
 
 
 def fit(texts: Sequence[str], toxic: Sequence[int]) -> ToxicityModel:
-    """A model from labelled texts. Each half is measured with dictionaries of the
-    other half, and the threshold is where the shares of texts on the wrong side cost least."""
+    """A model from labelled texts. Each part of them is measured with dictionaries of the
+    others, and the threshold is where the shares of texts on the wrong side cost least."""
     words = [_words(t) for t in texts]
     labels = np.array(toxic, bool)
 
     def of(rows) -> ToxicityModel:
         return fit_dictionaries([words[i] for i in rows if labels[i]], [words[i] for i in rows if not labels[i]])
 
-    halves = [range(0, len(texts), 2), range(1, len(texts), 2)]
     savings = np.zeros(len(texts))
-    for seen, unseen in (halves, halves[::-1]):
-        model = of(seen)
-        for i in unseen:
+    for fold in range(FOLDS):
+        model = of([i for i in range(len(texts)) if i % FOLDS != fold])
+        for i in range(fold, len(texts), FOLDS):
             savings[i] = saving(texts[i], model)
     cuts = np.unique(savings)
     cuts = np.append((cuts[1:] + cuts[:-1]) / 2, cuts[-1:] + 1)
