@@ -170,6 +170,13 @@ def test_cuts_cover_a_document_and_pad_little(capacity):
         assert sum(n for _, n in cuts) == max(tokens, 0) and all(1 <= n <= capacity for _, n in cuts)
 
 
+def test_documents_are_packed_with_their_ids(spark, documents_folder, monkeypatch):
+    given_columns, pack = [], packing.pack
+    monkeypatch.setattr(packing, "pack", lambda df, *rest: given_columns.extend(df.columns) or pack(df, *rest))
+    assert queries.packed_documents(spark, documents_folder).count() == 50
+    assert "ids" in given_columns
+
+
 @pytest.fixture(scope="module")
 def pieces():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:

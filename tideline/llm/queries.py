@@ -60,10 +60,9 @@ def largest_quantized_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of every tokenized document lies in the training sequences."""
-    pieces = packing.token_pieces(read_table(spark, folder, "documents"))
-    named = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.pack(named, ["doc_id", "start"]).select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    packed = packing.pack(packing.token_pieces(read_table(spark, folder, "documents")), ["doc_id", "start"])
+    return packed.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def formatted_chats(conversations: DataFrame) -> DataFrame:
