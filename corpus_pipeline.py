@@ -22,7 +22,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, without passages of three lines or more that stood earlier."""
+    """All documents, without passages of three lines or sentences or more that stood earlier."""
     return line_dedup.drop_repeated_lines(docs).withColumn(
         "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 

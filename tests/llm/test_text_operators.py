@@ -27,10 +27,10 @@ def brute_line_dedup(docs):
         lines = text.split("\n")
         full = [i for i, line in enumerate(lines) if line.strip(" \t\r")]
         covered = set()
-        for at in range(len(full) - 2):
+        for at in range(max(len(full) - 2, min(len(full), 1))):
             window = tuple(lines[i].strip(" \t\r") for i in full[at:at + 3])
             if window in seen:
-                covered |= set(range(full[at], full[at + 2] + 1))
+                covered |= set(range(full[at], full[at:at + 3][-1] + 1))
             seen.add(window)
         out[doc_id] = "\n".join(line for i, line in enumerate(lines) if i not in covered)
     return out
@@ -46,6 +46,14 @@ def test_line_dedup_equals_a_walk_over_all_windows(spark):
     assert out.columns == ["doc_id", "text", "score", "lines_removed"]
 
 
+def test_repeated_sentences_within_lines_and_short_texts_go(spark):
+    rows = [(1, "One. Two! Three? Four.", None), (2, "Own. One. Two! Three?\nEnd.", None), (3, "short text", None),
+            (4, "short text", None), (5, "One. Two! Three? Rest.", None), (6, "New. One. Two! Three?", None)]
+    out = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, DOCS))
+    assert by_id(out, "text") == {1: "One. Two! Three? Four.", 2: "Own.\nEnd.", 3: "short text", 4: "", 5: "Rest.",
+                                  6: "New."}
+
+
 def test_line_dedup_odd_rows(spark):
     rows = [(1, "x\ny\nz\nkept", 1.0), (1, "x\ny\nz\nkept", 1.0), (2, None, None), (None, "p\nq\nr", None),
             (3, "x\ny\nz", 1.0), (4, "", 1.0), (5, "p\nq\nr\nend", 1.0)]

@@ -1,8 +1,9 @@
-"""Removing passages that earlier documents already hold, line by line.
+"""Removing passages that earlier documents already hold, sentence by sentence.
 
-Every three consecutive non-blank lines form a window, known by a 128-bit hash
-of its trimmed lines. A window seen before, in an earlier document or earlier
-in the same one, marks the lines it covers; overlapping and touching marks are
+Texts are split at line ends and sentence ends. Every three consecutive non-blank
+parts form a window, known by a 128-bit hash of its trimmed parts; a text with
+fewer is one window. A window seen before, in an earlier document or earlier
+in the same one, marks the parts it covers; overlapping and touching marks are
 merged into ranges and cut out of the text. Only built-in functions run, and
 only hashes and positions are shuffled until the final join with the texts.
 """
@@ -15,13 +16,15 @@ from pyspark.sql import functions as F
 from tideline.llm.common import written
 
 WINDOW_LINES = 3
+# Parts keep the white space that ends them.
+PART_ENDS = r"(?<=\n)|(?<=[.!?][ \t])|(?<=[。！？])"
 
 
 def line_windows(docs: DataFrame) -> DataFrame:
     """One row per window of ``docs`` (``id``, ``text``): the document's id and
     text hash, the window's hash (``h1``, ``h2``) and its first and last line."""
-    numbered = F.transform(F.split("text", "\n"), lambda line, at: F.struct(
-        at.alias("at"), F.trim(line, F.lit(" \t\r")).alias("line")))
+    numbered = F.transform(F.split("text", PART_ENDS), lambda line, at: F.struct(
+        at.alias("at"), F.trim(line, F.lit(" \t\r\n")).alias("line")))
     hashed = docs.select("id", F.xxhash64("text").alias("text_key"), F.transform(
         F.filter(numbered, lambda x: x.line != ""),
         lambda x: F.struct(x["at"].alias("at"), F.xxhash64(x.line).alias("h"))).alias("lines"))
@@ -30,9 +33,9 @@ def line_windows(docs: DataFrame) -> DataFrame:
         covered = [line, *(F.get("lines", i + n) for n in range(1, WINDOW_LINES))]
         hashes = [x.h for x in covered]
         return F.struct(F.xxhash64(*hashes).alias("h1"), F.xxhash64(*hashes[::-1]).alias("h2"),
-                        line["at"].alias("first"), covered[-1]["at"].alias("last"))
+                        line["at"].alias("first"), F.coalesce(*(x["at"] for x in covered[::-1])).alias("last"))
 
-    starts = F.slice("lines", F.lit(1), F.greatest(F.size("lines") - (WINDOW_LINES - 1), F.lit(0)))
+    starts = F.slice("lines", F.lit(1), F.greatest(F.size("lines") - (WINDOW_LINES - 1), F.lit(1)))
     return hashed.select("id", "text_key", F.inline(F.transform(starts, window)))
 
 
@@ -59,12 +62,12 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                         removed_col: str = "lines_removed") -> DataFrame:
-    """``docs`` with each repeated passage of three or more lines kept only where
-    it stands first, in order of document id and line.
+    """``docs`` with each repeated passage of three or more lines or sentences kept
+    only where it stands first, in order of document id and place.
 
-    All rows and columns stay; ``text_col`` holds the remaining lines (empty if
+    All rows and columns stay; ``text_col`` holds the remaining parts (empty if
     none remain) and ``removed_col`` (replaced if present) how many went. Null
-    texts stay null; texts under three non-blank lines stay whole. Null ids sort
+    texts stay null; texts of one or two parts go only if an earlier text has just these. Null ids sort
     first. Rows equal in id and text are one document and get the same result.
     Where a passage overlaps its own repetition, only what no earlier window
     covers stays.
@@ -73,13 +76,21 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         F.col("id").alias("_range_id"), F.col("text_key").alias("_range_key"), F.col("covered").alias("_covered"))
     out = docs.join(ranges, docs[id_col].eqNullSafe(F.col("_range_id"))
                     & (F.xxhash64(docs[text_col]) == F.col("_range_key")), "left")
-    lines, covered = F.split(text_col, "\n"), F.col("_covered")
-    kept = F.zip_with(
-        F.concat(F.array(F.lit(0)), F.transform(covered, lambda r: r["last"] + 1)),
-        F.concat(F.transform(covered, lambda r: r["first"]), F.array(F.size(lines))),
-        lambda a, b: F.slice(lines, a + 1, b - a))
+    parts, covered = F.split(text_col, PART_ENDS), F.col("_covered")
+    text_of = lambda first, end: F.array_join(F.slice(parts, first + 1, end - first), "")
+
+    def before(start, r):
+        """The text from ``start`` to a removed range; a line end in the range still ends its line."""
+        text = text_of(start, r["first"])
+        bare = F.regexp_replace(text, r"[ \t\n]\z", "")
+        return F.when(r["first"] == 0, "").when(r["last"] == F.size(parts) - 1, bare).when(
+            F.contains(text_of(r["first"], r["last"] + 1), F.lit("\n")), F.concat(bare, F.lit("\n"))).otherwise(text)
+
+    starts = F.concat(F.array(F.lit(0)), F.transform(covered, lambda r: r["last"] + 1))
+    kept = F.concat(F.array_join(F.zip_with(F.slice(starts, 1, F.size(covered)), covered, before), ""),
+                    text_of(F.element_at(starts, -1), F.size(parts)))
     removed = F.aggregate(covered, F.lit(0), lambda n, r: n + r["last"] - r["first"] + 1)
     return out.withColumns({
-        text_col: F.when(covered.isNull(), F.col(text_col)).otherwise(F.array_join(F.flatten(kept), "\n")),
+        text_col: F.when(covered.isNull(), F.col(text_col)).otherwise(kept),
         removed_col: F.coalesce(removed, F.lit(0)),
     }).drop("_range_id", "_range_key", "_covered")

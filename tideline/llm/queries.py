@@ -33,7 +33,7 @@ SHARDS = 24
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's text without passages of three lines or more that stood earlier."""
+    """Every document's text without passages of three lines or sentences or more that stood earlier."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return line_dedup.drop_repeated_lines(docs)
 
