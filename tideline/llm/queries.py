@@ -13,6 +13,7 @@ from tideline.llm import (
     line_dedup,
     near_search,
     packing,
+    phrases,
     piece_tokenizer,
     sharding,
     simhash,
@@ -98,3 +99,9 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     model = toxicity.train(docs, read_table(spark, folder, "labels").where(~held_out))
     return toxicity.score_documents(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def collocations_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of every language whose words stand together most often beyond chance."""
+    best = phrases.best_phrases(phrases.collocations(read_table(spark, folder, "documents")), 2000)
+    return best.select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score")
