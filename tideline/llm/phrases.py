@@ -33,6 +33,7 @@ SPARE = 4
 # Bits of the filter for each key, its largest size (32 MB) and how many bits a key sets.
 BITS_PER_KEY, MAX_BITS, PROBES = 16, 1 << 28, 3
 PHRASE, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
+PROBE_SALTS = np.arange(1, PROBES + 1, dtype=np.uint64) * PHRASE
 
 
 def _mixed(keys: np.ndarray) -> np.ndarray:
@@ -144,7 +145,7 @@ class KeyFilter:
         self.bits = np.zeros(parts * stretch // 8, np.uint8)
 
     def places(self, keys: np.ndarray, probe: int, parts: int) -> np.ndarray:
-        inside = _mixed(keys + np.uint64(probe + 1) * PHRASE) >> np.uint64(32)
+        inside = _mixed(keys ^ PROBE_SALTS[probe]) >> np.uint64(32)
         return part_of(keys, parts) * np.uint64(self.stretch) + ((inside * np.uint64(self.stretch)) >> np.uint64(32))
 
     def holding(self, keys: np.ndarray) -> np.ndarray:

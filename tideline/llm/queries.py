@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tideline.llm import (
     chat_format,
     exact_search,
+    lexical_search,
     line_dedup,
     near_search,
     packing,
@@ -105,3 +106,9 @@ def collocations_by_language(spark: SparkSession, folder: str) -> DataFrame:
     """The 2,000 phrases of every language whose words stand together most often beyond chance."""
     best = phrases.best_phrases(phrases.collocations(read_table(spark, folder, "documents")), 2000)
     return best.select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+
+
+def best_documents_per_item(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that share the most telling words with each benchmark item."""
+    return lexical_search.best_documents(
+        read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), 20)
