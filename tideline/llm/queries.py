@@ -16,11 +16,13 @@ from tideline.llm import (
     packing,
     phrases,
     piece_tokenizer,
+    quality,
     sharding,
     simhash,
     toxicity,
     url_filter,
 )
+from tideline.llm.common import written
 from tideline.sources.tables import read_table
 
 # Host, path and verdict of the crawl's URL rules.
@@ -112,3 +114,16 @@ def best_documents_per_item(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 documents that share the most telling words with each benchmark item."""
     return lexical_search.best_documents(
         read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), 20)
+
+
+def good_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, by a model that has not seen the labels of a fifth of them.
+
+    Only a document that is probably poor (a score under 0.3) is predicted to be."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    measured = written(quality.with_statistics(read_table(spark, folder, "documents").select("doc_id", "text")),
+                       "document-statistics")
+    labels = read_table(spark, folder, "labels").where(~held_out).select("doc_id", "quality")
+    model = quality.fit(measured.join(labels, "doc_id"))
+    return quality.score_statistics(measured, model, least=0.3).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")
