@@ -1,11 +1,11 @@
 """Finding toxic text by how well two Zstandard dictionaries compress it.
 
-The ordinary dictionary holds common words of ordinary text. The toxic one holds
-the same plus strings that mark toxic text: words that only toxic texts use, and
-word stems that they use far more often than others. A window of text that becomes
-shorter with the toxic dictionary contains such strings; a document's measure is
-the bytes saved per window, compared with a threshold set on texts that the
-dictionaries had not seen.
+One dictionary is made from toxic text, the other from ordinary text: each holds the strings
+that its own texts use far more than the others do. Before these both hold the same words
+that are common everywhere, so that only what tells the texts apart makes a difference. A
+window of text that becomes shorter with the toxic dictionary contains such strings; a
+document's measure is the bytes saved per window, compared with a threshold. The threshold
+is set with the very dictionaries that are used, on texts that they were not made from.
 """
 
 from __future__ import annotations
@@ -21,12 +21,13 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tideline.llm.simhash import SHINGLE_WORDS, fingerprint
 from tideline.session import ship_package
 
 WINDOW_BYTES, OVERLAP_BYTES, LEVEL = 64, 16, 5
 # Savings below this many bytes in a window are chance.
 LEAST_SAVING = 2
-TOXIC_BYTES, ORDINARY_BYTES = 1024, 8192
+MARKING_BYTES, COMMON_BYTES = 1024, 8192
 FILLING = b"\xff"
 # Training looks at this many texts of either label, none longer than the limit.
 TRAINING_ROWS, TRAINING_TEXT_BYTES = 2000, 65_536
@@ -35,8 +36,10 @@ TRAINING_ROWS, TRAINING_TEXT_BYTES = 2000, 65_536
 # standard errors above that of other texts.
 PART, LEAST_TEXTS, LEAST_ERRORS = 6, 4, 6.0
 TIMES = (1, 2, 4, 8, 16)
-# The threshold is set on texts left out of the dictionaries, one of so many parts at a time.
-FOLDS = 3
+# One of so many texts sets the threshold, the others make the dictionaries.
+HELD_BACK = 3
+# Training texts whose fingerprints differ in this many bits or fewer are copies; one of them stays.
+COPY_BITS = 6
 
 # Calling a share of the clean texts toxic is this much worse than missing as large a share of the toxic.
 CLEAN_WEIGHT = 10
@@ -96,23 +99,33 @@ def _texts_with(texts: Sequence[Counter], known: set[bytes] | None = None) -> Co
     return found
 
 
-def fit_dictionaries(toxic: Sequence[Counter], ordinary: Sequence[Counter]) -> ToxicityModel:
-    """Dictionaries from the word counts of toxic and ordinary texts."""
-    in_toxic = {key: a for key, a in _texts_with(toxic).items() if a >= LEAST_TEXTS}
-    in_ordinary = _texts_with(ordinary, {part for part, _ in in_toxic})
-    n, m = max(len(toxic), 1), max(len(ordinary), 1)
+def marking_strings(own: Sequence[Counter], others: Sequence[Counter]) -> Counter:
+    """Strings that texts like ``own`` use far more than ``others``, from the texts' word counts."""
+    in_own = {key: a for key, a in _texts_with(own).items() if a >= LEAST_TEXTS}
+    in_others = _texts_with(others, {part for part, _ in in_own})
+    n, m = max(len(own), 1), max(len(others), 1)
 
     def errors(a: int, b: int) -> float:
         share = (a + b + 1) / (n + m + 2)
         return (a / n - b / m) / np.sqrt(share * (1 - share) * (1 / n + 1 / m))
 
-    marks = {key[0] for key, a in in_toxic.items() if errors(a, in_ordinary[key]) >= LEAST_ERRORS}
-    strings = Counter(s for words in toxic for w in words for s in _marked(w, marks))
-    common = _filled(Counter(w for words in ordinary for w in words if w not in strings), ORDINARY_BYTES)
-    # Zstandard does not look for strings in a dictionary's last bytes. Filling bytes, which no text has, also
-    # stand for the marking strings in the ordinary dictionary, so that all else lies equally far from the text.
-    marking = _filled(strings, TOXIC_BYTES) + FILLING * 16
-    return ToxicityModel(common + marking, common + FILLING * len(marking))
+    marks = {key[0] for key, a in in_own.items() if errors(a, in_others[key]) >= LEAST_ERRORS}
+    return Counter(s for words in own for w in words for s in _marked(w, marks))
+
+
+def dictionaries(toxic: Sequence[Counter], ordinary: Sequence[Counter]) -> ToxicityModel:
+    """Both dictionaries, from the word counts of toxic and ordinary texts."""
+    marking = marking_strings(toxic, ordinary), marking_strings(ordinary, toxic)
+    common = _filled(Counter(w for words in (*toxic, *ordinary) for w in words
+                             if not any(w in strings for strings in marking)), COMMON_BYTES)
+
+    def content(strings: Counter) -> bytes:
+        held = _filled(strings, MARKING_BYTES)
+        # Zstandard does not look for strings in a dictionary's last bytes. The filling, which no text has, also
+        # keeps the common words equally far from the text in both dictionaries.
+        return common + FILLING * (MARKING_BYTES - len(held)) + held + FILLING * 16
+
+    return ToxicityModel(content(marking[0]), content(marking[1]))
 
 
 @lru_cache(8)
@@ -136,26 +149,36 @@ def saving(text: str, model: ToxicityModel) -> float:
     return saved / windows
 
 
+def distinct(texts: Sequence[str]) -> list[int]:
+    """Places of the texts that are no near copies of an earlier one: a text that stands in the corpus
+    many times must not make its own words look typical."""
+    prints = np.array([fingerprint(t, SHINGLE_WORDS) for t in texts], np.int64).view(np.uint64)
+    kept: list[int] = []
+    for i, own in enumerate(prints):
+        if not len(kept) or np.bitwise_count(prints[kept] ^ own).min() > COPY_BITS:
+            kept.append(i)
+    return kept
+
+
 def fit(texts: Sequence[str], toxic: Sequence[int]) -> ToxicityModel:
-    """A model from labelled texts. Each part of them is measured with dictionaries of the
-    others, and the threshold is where the shares of texts on the wrong side cost least."""
-    words = [_words(t) for t in texts]
-    labels = np.array(toxic, bool)
-
-    def of(rows) -> ToxicityModel:
-        return fit_dictionaries([words[i] for i in rows if labels[i]], [words[i] for i in rows if not labels[i]])
-
-    savings = np.zeros(len(texts))
-    for fold in range(FOLDS):
-        model = of([i for i in range(len(texts)) if i % FOLDS != fold])
-        for i in range(fold, len(texts), FOLDS):
-            savings[i] = saving(texts[i], model)
+    """A model from labelled texts. The threshold is where the shares of held-back texts on the
+    wrong side cost least."""
+    kept = distinct(texts)
+    texts, labels = [texts[i] for i in kept], np.array(toxic, bool)[kept]
+    place = np.where(labels, np.cumsum(labels), np.cumsum(~labels))
+    held_back = place % HELD_BACK == 0
+    words = {kind: [_words(t) for t, label, back in zip(texts, labels, held_back) if label == kind and not back]
+             for kind in (True, False)}
+    model = dictionaries(words[True], words[False])
+    if not labels[held_back].any() or labels[held_back].all():
+        return model
+    savings = np.array([saving(t, model) for t, back in zip(texts, held_back) if back])
+    labels = labels[held_back]
     cuts = np.unique(savings)
     cuts = np.append((cuts[1:] + cuts[:-1]) / 2, cuts[-1:] + 1)
-    wrong = [(labels & (savings < c)).sum() / max(labels.sum(), 1)
-             + CLEAN_WEIGHT * (~labels & (savings >= c)).sum() / max((~labels).sum(), 1) for c in cuts]
-    whole = of(range(len(texts)))
-    return ToxicityModel(whole.toxic, whole.ordinary, float(cuts[int(np.argmin(wrong))]) if len(cuts) else 1.0)
+    wrong = [(labels & (savings < c)).sum() / labels.sum()
+             + CLEAN_WEIGHT * (~labels & (savings >= c)).sum() / (~labels).sum() for c in cuts]
+    return ToxicityModel(model.toxic, model.ordinary, float(cuts[int(np.argmin(wrong))]))
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
