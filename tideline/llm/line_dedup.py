@@ -10,7 +10,7 @@ only hashes and positions are shuffled until the final join with the texts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideline.llm.common import written
@@ -42,12 +42,12 @@ def line_windows(docs: DataFrame) -> DataFrame:
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """The line ranges of ``docs`` (``id``, ``text``) that repeat earlier lines:
     ``id``, ``text_key`` and ``covered``, a sorted array of disjoint ranges."""
-    windows = line_windows(docs)
-    place = F.struct("id", "text_key", "first")
+    windows = written(line_windows(docs), "text-windows")
+    place = F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_key", "first")
     seen = written(
         windows.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("origin"))
         .where("n > 1").drop("n"), "repeated-windows")
-    later = windows.join(seen, ["h1", "h2"]).where(~place.eqNullSafe(F.col("origin")))
+    later = windows.join(seen, ["h1", "h2"]).where(place != F.col("origin"))
 
     along = Window.partitionBy("id", "text_key").orderBy("first", "last")
     reach = F.max("last").over(along.rowsBetween(Window.unboundedPreceding, -1))
@@ -60,6 +60,25 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     )
 
 
+def without_ranges(text: Column, covered: Column) -> Column:
+    """``text`` without the parts in ``covered``. A line end in a range still ends its line."""
+    def joined(parts: Column) -> Column:
+        text_of = lambda first, end: F.array_join(F.slice(parts, first + 1, end - first), "")
+
+        def before(start: Column, r: Column) -> Column:
+            kept = text_of(start, r["first"])
+            bare = F.regexp_replace(kept, r"[ \t\n]\z", "")
+            return F.when(r["first"] == 0, "").when(r["last"] == F.size(parts) - 1, bare).when(
+                F.contains(text_of(r["first"], r["last"] + 1), F.lit("\n")), F.concat(bare, F.lit("\n"))).otherwise(kept)
+
+        starts = F.concat(F.array(F.lit(0)), F.transform(covered, lambda r: r["last"] + 1))
+        return F.concat(F.array_join(F.zip_with(F.slice(starts, 1, F.size(covered)), covered, before), ""),
+                        text_of(F.element_at(starts, -1), F.size(parts)))
+
+    # Inside a function, the parts are a value that is worked out once.
+    return F.transform(F.array(F.split(text, PART_ENDS)), joined)[0]
+
+
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                         removed_col: str = "lines_removed") -> DataFrame:
     """``docs`` with each repeated passage of three or more lines or sentences kept
@@ -68,29 +87,17 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     All rows and columns stay; ``text_col`` holds the remaining parts (empty if
     none remain) and ``removed_col`` (replaced if present) how many went. Null
     texts stay null; texts of one or two parts go only if an earlier text has just these. Null ids sort
-    first. Rows equal in id and text are one document and get the same result.
-    Where a passage overlaps its own repetition, only what no earlier window
-    covers stays.
+    last, so a text with an id keeps what it shares with one without. Rows equal in id and text are one
+    document and get the same result. Where a passage overlaps its own repetition, only what no earlier
+    window covers stays. Texts are read whole; one text must fit in a task's memory. An empty table stays empty.
     """
     ranges = repeated_ranges(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))).select(
         F.col("id").alias("_range_id"), F.col("text_key").alias("_range_key"), F.col("covered").alias("_covered"))
     out = docs.join(ranges, docs[id_col].eqNullSafe(F.col("_range_id"))
                     & (F.xxhash64(docs[text_col]) == F.col("_range_key")), "left")
-    parts, covered = F.split(text_col, PART_ENDS), F.col("_covered")
-    text_of = lambda first, end: F.array_join(F.slice(parts, first + 1, end - first), "")
-
-    def before(start, r):
-        """The text from ``start`` to a removed range; a line end in the range still ends its line."""
-        text = text_of(start, r["first"])
-        bare = F.regexp_replace(text, r"[ \t\n]\z", "")
-        return F.when(r["first"] == 0, "").when(r["last"] == F.size(parts) - 1, bare).when(
-            F.contains(text_of(r["first"], r["last"] + 1), F.lit("\n")), F.concat(bare, F.lit("\n"))).otherwise(text)
-
-    starts = F.concat(F.array(F.lit(0)), F.transform(covered, lambda r: r["last"] + 1))
-    kept = F.concat(F.array_join(F.zip_with(F.slice(starts, 1, F.size(covered)), covered, before), ""),
-                    text_of(F.element_at(starts, -1), F.size(parts)))
+    covered = F.col("_covered")
     removed = F.aggregate(covered, F.lit(0), lambda n, r: n + r["last"] - r["first"] + 1)
     return out.withColumns({
-        text_col: F.when(covered.isNull(), F.col(text_col)).otherwise(kept),
+        text_col: F.when(covered.isNull(), F.col(text_col)).otherwise(without_ranges(F.col(text_col), covered)),
         removed_col: F.coalesce(removed, F.lit(0)),
     }).drop("_range_id", "_range_key", "_covered")
