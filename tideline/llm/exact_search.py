@@ -18,7 +18,7 @@ from tideline.llm.common import first_per_key, tiles, usable_vectors, written
 from tideline.session import ship_package
 
 SLICE_ROWS = 16_384
-BLOCK_QUERIES = 1_024
+BLOCK_QUERIES = 16_384
 # Lists merged into one in each round.
 FAN_IN = 32
 # Products beyond this are no longer exact in double precision.

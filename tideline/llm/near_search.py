@@ -18,7 +18,7 @@ from tideline.llm.common import first_per_key, tiles, usable_vectors, written
 from tideline.session import ship_package
 
 SLICE_ROWS = 16_384
-BLOCK_QUERIES = 1_024
+BLOCK_QUERIES = 16_384
 
 
 def hadamard(rows: np.ndarray) -> np.ndarray:
@@ -109,8 +109,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int, id_col: str
     larger collections. Equal vectors are hashed and compared once. Only vectors
     of equal length are compared. Rows with a null id or vector, null or
     non-finite components or only zeros take no part; a repeated id counts once,
-    with its smallest vector. A query may get fewer than ``k`` rows if its
-    buckets hold fewer.
+    with its smallest vector. A query whose buckets hold fewer than ``k`` others is
+    compared with all vectors, so it gets fewer only if there are no more.
     """
     ship_package(vectors.sparkSession)
     usable = written(usable_vectors(vectors, id_col, vector_col).where(F.exists("vector", lambda x: x != 0)),
@@ -128,11 +128,19 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int, id_col: str
         _hasher(tables, axes, probes)("vector").alias("buckets")), "search-probes")
 
     stored = index.select("vector", "ids", "first_id", "length", F.inline("buckets"))
-    found = tiles(stored, probed.select("query_class", "query", "length", F.inline("buckets")),
-                  ["length", "table", "bucket"], "first_id", "query_class", SLICE_ROWS, BLOCK_QUERIES).applyInPandas(
-        _bucket_search(k + 1), "query_class bigint, first_id bigint, ids array<bigint>, score double")
-    best = first_per_key(found.dropDuplicates(["query_class", "first_id"]), ["query_class"],
-                         [F.asc("score"), F.asc("first_id")], k + 1)
+
+    def nearest(stored: DataFrame, queries: DataFrame, keys: list[str]) -> DataFrame:
+        found = tiles(stored, queries, keys, "first_id", "query_class", SLICE_ROWS, BLOCK_QUERIES).applyInPandas(
+            _bucket_search(k + 1), "query_class bigint, first_id bigint, ids array<bigint>, score double")
+        return first_per_key(found.dropDuplicates(["query_class", "first_id"]), ["query_class"],
+                             [F.asc("score"), F.asc("first_id")], k + 1)
+
+    near = written(nearest(stored, probed.select("query_class", "query", "length", F.inline("buckets")),
+                           ["length", "table", "bucket"]), "search-answers")
+    enough = near.groupBy("query_class").agg(F.sum(F.size("ids")).alias("n")).where(F.col("n") > k)
+    short = written(probed.drop("buckets").join(enough, "query_class", "left_anti"), "short-answers")
+    best = near.join(short, "query_class", "left_anti").unionByName(
+        nearest(index.drop("buckets"), short, ["length"]))
     members = asked.join(query_classes, "vector").select("query_id", "query_class")
     answers = members.join(best, "query_class").select("query_id", "score", F.explode("ids").alias("vec_id"))
     return first_per_key(answers.where("vec_id != query_id"), ["query_id"], [F.asc("score"), F.asc("vec_id")], k) \
