@@ -64,6 +64,15 @@ def test_nearest_neighbours_find_nine_in_ten(spark):
     assert hits >= 0.9 * 450
 
 
+def test_queries_with_few_neighbours_in_reach_get_all_there_are(spark):
+    matrix = np.random.default_rng(6).normal(size=(11, 16))
+    out = near_search.nearest_neighbours(vectors(spark, matrix), F.lit(True), 10).collect()
+    distance = np.sqrt(((matrix[:, None] - matrix[None]) ** 2).sum(axis=2))
+    want = [(i, rank, int(j)) for i in range(11) for rank, j in enumerate(
+        [j for j in np.argsort(distance[i], kind="stable") if j != i], 1)]
+    assert sorted((r["query_id"], r["rank"], r["vec_id"]) for r in out) == want
+
+
 def test_searches_leave_out_unusable_vectors(spark):
     df = vectors(spark, np.eye(4), [*ODD_VECTORS, (1050, [0.0] * 4, None), (1060, [], None)])
     near = near_search.nearest_neighbours(df, F.lit(True), 3, probes=8).collect()
@@ -207,7 +216,7 @@ def test_pipeline_keeps_one_of_each_and_drops_toxic(spark, tmp_path):
 
     rows = made_up_texts(300, 2)
     more = [(1000, rows[1][1]), (1001, rows[2][1] + " nu"), (1002, None), (1003, ""), (None, rows[4][1]),
-            (1004, rows[5][1]), (1004, rows[5][1])]
+            (-1, ""), (1004, rows[5][1]), (1004, rows[5][1])]
     docs = spark.createDataFrame([(i, t, "xx", None, len(t or "")) for i, t in [r[:2] for r in rows] + more],
                                  "doc_id bigint, text string, lang string, source string, n_chars bigint")
     docs.write.parquet(f"{tmp_path}/documents.parquet")

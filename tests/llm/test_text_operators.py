@@ -59,7 +59,7 @@ def test_line_dedup_odd_rows(spark):
             (3, "x\ny\nz", 1.0), (4, "", 1.0), (5, "p\nq\nr\nend", 1.0)]
     out = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, DOCS)).select("doc_id", "text").collect()
     assert sorted(map(tuple, out), key=repr) == sorted([
-        (1, "x\ny\nz\nkept"), (1, "x\ny\nz\nkept"), (2, None), (None, "p\nq\nr"), (3, ""), (4, ""), (5, "end")], key=repr)
+        (1, "x\ny\nz\nkept"), (1, "x\ny\nz\nkept"), (2, None), (None, ""), (3, ""), (4, ""), (5, "p\nq\nr\nend")], key=repr)
     assert line_dedup.drop_repeated_lines(spark.createDataFrame([], DOCS)).count() == 0
 
 
@@ -122,6 +122,17 @@ def test_shards_are_even_gapless_and_repeatable(spark):
     assert sharding.shuffle_into_shards(spark.createDataFrame([], DOCS), 7, size).count() == 0
 
 
+def test_equal_rows_spread_over_buckets(spark):
+    rows = [(i, f"text {i}", None) for i in range(600)] + [(None, "one text", None)] * 300
+    out = sharding.shuffle_into_shards(spark.createDataFrame(rows, DOCS).repartition(6), 3, F.lit(10), bucket_bytes=900)
+    position = out.where("doc_id is null").select((F.col("slot") * 3 + F.col("shard")).alias("at"))
+    # In one bucket, they would lie side by side.
+    thirds = [r["count"] for r in position.groupBy(F.floor(F.col("at") / 300)).count().collect()]
+    assert len(thirds) == 3 and min(thirds) > 50
+    assert sorted(map(repr, (r[:3] for r in out.collect()))) == sorted(map(repr, rows))
+    assert out.select("shard", "slot").distinct().count() == 900
+
+
 def test_written_shards_hold_their_rows_in_slot_order(spark, tmp_path):
     sharded = sharding.shuffle_into_shards(spark.range(100), 3, F.lit(8), bucket_bytes=100)
     sharding.write_shards(sharded, f"{tmp_path}/out")

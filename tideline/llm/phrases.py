@@ -32,6 +32,8 @@ PARTITION_BYTES = 16 << 20
 SPARE = 4
 # Bits of the filter for each key, its largest size (32 MB) and how many bits a key sets.
 BITS_PER_KEY, MAX_BITS, PROBES = 16, 1 << 28, 3
+# Parts in which a language's phrases are ranked before the best of all are.
+SHARES = 64
 PHRASE, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 PROBE_SALTS = np.arange(1, PROBES + 1, dtype=np.uint64) * PHRASE
 
@@ -252,6 +254,11 @@ def collocations(docs: DataFrame, threshold: int = 10, longest: int = 3, contain
 
 
 def best_phrases(found: DataFrame, n: int) -> DataFrame:
-    """Each language's first ``n`` phrases: highest score, most occurrences, then in byte order."""
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+    """Each language's first ``n`` phrases: highest score, most occurrences, then in byte order.
+
+    A language is first cut down in ``SHARES`` parts, so that no task ranks all its phrases."""
+    order = [F.desc("score"), F.desc("a"), "phrase"]
+    rank = lambda *keys: F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    share = F.pmod(F.xxhash64("phrase"), F.lit(SHARES))
+    return found.withColumn("rank", rank("lang", share)).where(F.col("rank") <= n).withColumn(
+        "rank", rank("lang")).where(F.col("rank") <= n)
