@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 FEEDS = [
     "user_behavior", "behavior_lines", "click_log", "order_events", "payment_events",
     "login_events", "sensor_readings", "url_rules", "text_lines", "keyed_lines",
+    "login_transitions", "slot_auctions",
 ]
 
 

@@ -246,11 +246,11 @@ def test_allowed_lateness_firings(spark):
 
 
 @pytest.mark.parametrize("replays", [1, 2])
-def test_upsert_keeps_last_write_per_key(spark, replays):
+def test_upsert_keeps_last_write_per_key(spark, replays, tmp_path):
+    from tests.databases import embedded
     from tideline.sources.sinks import read_jdbc, upsert_jdbc
-    from tideline.streaming.jobs import derby_target
 
-    target = derby_target(spark, "upsert-test", "kv")
+    target = embedded(spark, tmp_path, "kv")
     batch = spark.createDataFrame([("dial", 40, 5), ("dial", 30, 6)], "k string, v int, seq long")
     for _ in range(replays):
         upsert_jdbc(batch, target, ["k"], ["seq"])

@@ -14,8 +14,6 @@ TABLE_CASES = [
     (jobs.click_archive_stream, jobs.CLICK_ARCHIVE_SQL),
     (jobs.behavior_landing_stream, ingest.GOOD_BEHAVIOR_LINES_SQL),
     (jobs.word_count_stream, text.WORD_COUNTS_SQL),
-    (jobs.sensor_latest_upsert, jobs.LATEST_TEMPERATURE_SQL),
-    (jobs.sensor_latest_hash_sink, jobs.LATEST_TEMPERATURE_TEXT_SQL),
     (jobs.user_url_count_stream, jobs.USER_URL_COUNTS_SQL),
     (jobs.dynamic_rule_filter_stream, clicks.RULE_FILTERED_CLICKS_SQL),
     (jobs.interval_join_stream, behavior.BUY_VIEW_PAIRS_SQL),

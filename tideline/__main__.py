@@ -26,8 +26,11 @@ MODULES = [
     "tideline.plans.reconcile",
     "tideline.plans.running",
     "tideline.plans.sensors",
+    "tideline.plans.settlement",
+    "tideline.plans.shoppers",
     "tideline.plans.text",
     "tideline.plans.topics",
+    "tideline.plans.visits",
     "tideline.streaming.jobs",
 ]
 

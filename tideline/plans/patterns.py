@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions.timeseries import SECOND, micros
+from tideline.operators.machines import run_machines
 from tideline.operators.sequences import adjacent_matches, consecutive_run, next_row, ordered
 from tideline.session import run_dir
 from tideline.sources.tables import read_table
@@ -94,6 +95,11 @@ def pay_outcomes(orders: DataFrame, limit_us: int = 5 * SECOND) -> DataFrame:
     )
 
 
+def login_state_machines(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts of every login state machine that the ``login_transitions`` table describes, over all users."""
+    return run_machines(read_table(spark, folder, "login_events"), read_table(spark, folder, "login_transitions"), "user")
+
+
 def order_pay_timeout(spark: SparkSession, folder: str) -> DataFrame:
     """Paid and timed-out orders; timeouts are also written to a side output."""
     orders = read_table(spark, folder, "order_events").select("seq", "order_id", "event_type", "ts")

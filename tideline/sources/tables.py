@@ -67,6 +67,20 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("rule", T.StringType()),
         T.StructField("ts", TS),
     ]),
+    "login_transitions": T.StructType([
+        T.StructField("seq", T.LongType()),
+        T.StructField("machine", T.StringType()),
+        T.StructField("state", T.StringType()),
+        T.StructField("event_type", T.StringType()),
+        T.StructField("next_state", T.StringType()),
+        T.StructField("alert", T.BooleanType()),
+    ]),
+    "slot_auctions": T.StructType([
+        T.StructField("seq", T.LongType()),
+        T.StructField("url", T.StringType()),
+        T.StructField("price_cents", T.LongType()),
+        T.StructField("ts", TS),
+    ]),
     "text_lines": T.StructType([
         T.StructField("seq", T.LongType()),
         T.StructField("value", T.StringType()),

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from tideline.functions.parsing import java_space_tokens
 from tideline.operators.joins import as_of_filter, rule_intervals
-from tideline.session import run_dir, work_dir
+from tideline.session import run_dir
 from tideline.sources.lines import BEHAVIOR_COLUMNS, KEYED_COLUMNS, parse_behavior_lines, parse_keyed_lines
-from tideline.sources.sinks import JdbcTarget, read_hash, read_jdbc, upsert_jdbc, write_hash
+from tideline.sources.sinks import JdbcTarget, RedisHash, read_jdbc, upsert_jdbc, write_hash
 from tideline.sources.tables import read_table, stream_table
 from tideline.streaming.late_windows import hot_items_stream_of, window_firings_stream_of
 from tideline.streaming.runner import (
@@ -172,21 +172,6 @@ def dynamic_rule_filter_stream(spark: SparkSession, folder: str) -> DataFrame:
     return read_batches(spark, f"{out}/table", schema).select("seq", "user", "url", "ts", "rule_seq")
 
 
-def derby_target(spark: SparkSession, label: str, table: str) -> JdbcTarget:
-    """An embedded database under the work folder, for local runs and tests.
-
-    Its log goes to the work folder too, not to the current directory.
-    """
-    system = spark.sparkContext._jvm.java.lang.System
-    if system.getProperty("derby.stream.error.file") is None:
-        system.setProperty("derby.stream.error.file", f"{work_dir(spark)}/derby.log")
-    return JdbcTarget(
-        url=f"jdbc:derby:{run_dir(spark, label)}/db;create=true",
-        table=table,
-        driver="org.apache.derby.iapi.jdbc.AutoloadedDriver",
-    )
-
-
 def latest_temperature_upsert(spark: SparkSession, readings: DataFrame, target: JdbcTarget,
                               checkpoint: str) -> DataFrame:
     """Upsert each sensor's newest non-null temperature (by seq), batch by batch."""
@@ -199,29 +184,14 @@ def latest_temperature_upsert(spark: SparkSession, readings: DataFrame, target:
     return read_jdbc(spark, target).select("sensor_id", F.col("temperature").cast("int"))
 
 
-def sensor_latest_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Each sensor's newest temperature, upserted into a database table by a stream."""
-    target = derby_target(spark, "sensor-upsert", "sensor_latest")
-    readings = stream_table(spark, folder, "sensor_readings")
-    return latest_temperature_upsert(spark, readings, target, run_dir(spark, "sensor-upsert-ckpt"))
-
-
-def sensor_latest_hash_sink(spark: SparkSession, folder: str) -> DataFrame:
-    """Each sensor's newest temperature as a field of one key-value hash.
-
-    Runs against an embedded table standing in for the key-value store; pass
-    a :class:`tideline.sources.sinks.RedisHash` to :func:`write_hash` to
-    write a Redis hash instead.
-    """
-    store = derby_target(spark, "sensor-hash", "kv_hash")
-    readings = stream_table(spark, folder, "sensor_readings").where(F.col("temperature").isNotNull())
-
+def latest_temperature_hash(readings: DataFrame, store: RedisHash | JdbcTarget, checkpoint: str,
+                            hash_name: str = "tuple") -> None:
+    """Keep each sensor's newest temperature as a field of one key-value hash."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_hash(batch, "sensor_id", "temperature", "seq", store, "tuple")
+        write_hash(batch, "sensor_id", "temperature", "seq", store, hash_name)
 
-    run(start(readings.select("sensor_id", "temperature", "seq"), run_dir(spark, "sensor-hash-ckpt"),
+    run(start(readings.where(F.col("temperature").isNotNull()).select("sensor_id", "temperature", "seq"), checkpoint,
               for_each_batch=write))
-    return read_hash(spark, store, "tuple").select(F.col("field").alias("sensor_id"), "value")
 
 
 def user_url_count_stream(spark: SparkSession, folder: str) -> DataFrame:
