@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tideline.functions.parsing import java_space_tokens
 from tideline.functions.timeseries import HOUR, MINUTE, SECOND
-from tideline.operators.joins import as_of_filter, interval_join, rule_intervals, window_join
+from tideline.operators.asof import rule_filter
+from tideline.operators.joins import interval_join, window_join
 from tideline.operators.ranking import top_n_per_window
 from tideline.operators.transforms import assign_shards, connect, repeat_by_value, union_all
 from tideline.operators.windows import sliding_counts, tumbling_counts
@@ -163,7 +164,7 @@ def test_rule_in_force_filter(spark):
          (5, "", at(500)), (6, None, at(100))],
         "seq long, url string, ts timestamp",
     )
-    got = rows(as_of_filter(clicks, "url", "ts", rule_intervals(rules, "rule", "ts", "seq")), "seq", "rule_seq")
+    got = rows(rule_filter(clicks, "url", "ts", rules), "seq", "rule_seq")
     assert got == [(2, 1), (4, 2), (5, None)]
 
 

@@ -34,3 +34,14 @@ def as_of_join(rows: DataFrame, control: DataFrame, keys: Sequence[str], ts: str
     scanned = running(merged, keys, [F.col("_us"), F.col("_side")], F.col("_us"), {"_latest": ("max", F.col("_state"))},
                       rows_per_block=rows_per_block)
     return scanned.where("_side = 1").select("_row.*", *[F.col(f"_latest._{v}").alias(v) for v in values])
+
+
+def rule_filter(rows: DataFrame, value: str, ts: str, rules: DataFrame, rule: str = "rule", seq: str = "seq",
+                initial: str = "", rows_per_block: int | None = None) -> DataFrame:
+    """Rows whose ``value`` equals the rule in force at their ``ts``, with its ``rule_seq``.
+
+    Before the first rule, ``initial`` is in force and ``rule_seq`` is null."""
+    control = rules.select(F.col(ts), F.col(rule).alias("_rule"), F.col(seq).alias("rule_seq"))
+    found = as_of_join(rows, control, [], ts, ["rule_seq"], ["_rule", "rule_seq"], rows_per_block)
+    in_force = F.when(F.col("rule_seq").isNull(), F.lit(initial)).otherwise(F.col("_rule"))
+    return found.where(F.col(value) == in_force).drop("_rule")

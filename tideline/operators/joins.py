@@ -7,9 +7,6 @@
   join key becomes ``(key, bucket)``. A key with a third of all rows is thus
   spread over all its buckets instead of landing in one task.
 * ``window_join``: pairs sharing a key and a tumbling window.
-* ``as_of_filter``: rows whose value equals the control-feed rule in force at
-  their time.
-
 * ``skew_join``: a many-to-many equi-join that salts keys with too many rows
   on one side and replicates the other side's rows of those keys.
 """
@@ -25,7 +22,7 @@ from pyspark.sql import functions as F
 from tideline.functions.timeseries import align_down, from_micros, micros
 from tideline.session import row_count_at_most
 
-# Largest control feed broadcast to every task; larger feeds are shuffled.
+# Longest list of hot keys broadcast to every task; longer ones are shuffled.
 BROADCAST_ROWS = 1_000_000
 
 
@@ -118,48 +115,3 @@ def window_join(
         "window_start": from_micros(F.col("_w")),
         "window_end": from_micros(F.col("_w") + F.lit(size_us)),
     }).drop("_w")
-
-
-def rule_intervals(rules: DataFrame, rule: str, ts: str, seq: str, initial: str = "") -> DataFrame:
-    """Turn a control feed into ``[from_us, to_us)`` intervals of the rule in force.
-
-    Each rule replaces the previous one from its time on; on equal times the
-    greatest seq wins. Before the first rule the ``initial`` rule applies,
-    with a null ``rule_seq``. A rule's end is the earliest time of the rules
-    after it, found by a running minimum over the feed in reverse order (an
-    ordered scan that stays parallel for a large feed).
-    """
-    from tideline.operators.scan import running
-
-    staged = rules.select(
-        F.col(rule).alias("rule"), F.col(seq).alias("rule_seq"), micros(ts).alias("from_us")
-    )
-    backwards = [F.desc("from_us"), F.desc("rule_seq")]
-    ends = running(staged, [], backwards, -F.col("from_us"), {"to_us": ("min", F.col("from_us"))},
-                   inclusive=False)
-    spans = ends.where(F.col("to_us").isNull() | (F.col("to_us") > F.col("from_us")))
-    first = rules.agg(F.min(micros(ts)).alias("to_us")).select(
-        F.lit(initial).alias("rule"),
-        F.lit(None).cast("bigint").alias("rule_seq"),
-        F.lit(None).cast("bigint").alias("from_us"),
-        F.col("to_us"),
-    )
-    return spans.unionByName(first)
-
-
-def as_of_filter(
-    rows: DataFrame, value: str, ts: str, intervals: DataFrame
-) -> DataFrame:
-    """Rows whose ``value`` equals the rule in force at ``ts``, with ``rule_seq``.
-
-    An equi-join on the rule text with a time-range check; the interval
-    table is broadcast when its size is within ``BROADCAST_ROWS``.
-    """
-    side = F.broadcast(intervals) if row_count_at_most(intervals, BROADCAST_ROWS) else intervals
-    t = micros(ts)
-    cond = (
-        (F.col(value) == side["rule"])
-        & (side["from_us"].isNull() | (t >= side["from_us"]))
-        & (side["to_us"].isNull() | (t < side["to_us"]))
-    )
-    return rows.join(side, cond, "inner").drop("rule", "from_us", "to_us")

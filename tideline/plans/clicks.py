@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions.timeseries import SECOND, shift
-from tideline.operators.joins import as_of_filter, rule_intervals
+from tideline.operators.asof import rule_filter
 from tideline.operators.transforms import assign_shards, keep_equal, repeat_by_value
 from tideline.operators.windows import tumbling_counts
 from tideline.session import run_dir
@@ -110,10 +110,8 @@ def arrival_followups(spark: SparkSession, folder: str, delay_us: int = 10 * SEC
 
 def dynamic_rule_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Clicks whose URL equals the rule in force at their time."""
-    rules = read_table(spark, folder, "url_rules")
-    intervals = rule_intervals(rules, "rule", "ts", "seq")
-    rows = clicks(spark, folder).select("seq", "user", "url", "ts")
-    return as_of_filter(rows, "url", "ts", intervals).select("seq", "user", "url", "ts", "rule_seq")
+    rows = clicks(spark, folder).where("url IS NOT NULL").select("seq", "user", "url", "ts")
+    return rule_filter(rows, "url", "ts", read_table(spark, folder, "url_rules")).select("seq", "user", "url", "ts", "rule_seq")
 
 
 _EPOCH = "TIMESTAMPTZ '1970-01-01 00:00:00+00'"

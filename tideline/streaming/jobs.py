@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions.parsing import java_space_tokens
-from tideline.operators.joins import as_of_filter, rule_intervals
+from tideline.operators.asof import rule_filter
 from tideline.session import run_dir
 from tideline.sources.lines import BEHAVIOR_COLUMNS, KEYED_COLUMNS, parse_behavior_lines, parse_keyed_lines
 from tideline.sources.sinks import JdbcTarget, RedisHash, read_jdbc, upsert_jdbc, write_hash
 from tideline.sources.tables import read_table, stream_table
+from tideline.streaming.arrival_order import late_rows_of, merged_counts_of, window_late_counts_of
 from tideline.streaming.late_windows import hot_items_stream_of, window_firings_stream_of
+from tideline.streaming.reconciliation import reconcile_history_of
 from tideline.streaming.runner import (
     batch_folder_writer,
     current_table,
@@ -164,7 +166,7 @@ def dynamic_rule_filter_stream(spark: SparkSession, folder: str) -> DataFrame:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rules = read_table(spark, folder, "url_rules")
-        passed = as_of_filter(batch, "url", "ts", rule_intervals(rules, "rule", "ts", "seq"))
+        passed = rule_filter(batch.where("url IS NOT NULL"), "url", "ts", rules)
         passed.write.mode("overwrite").parquet(f"{out}/table/batch={batch_id}")
 
     run(start(clicks, f"{out}/_checkpoint", for_each_batch=write))
@@ -257,18 +259,29 @@ def reconcile_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_row_split_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Sensor readings tagged main or late against the stream's watermark."""
-    from tideline.streaming.stateful import late_rows_stream
+    """Sensor readings on a stream, each tagged late if it lies behind an earlier one, else main."""
+    readings = stream_table(spark, folder, "sensor_readings").select("seq", "sensor_id", "ts")
+    return late_rows_of(readings, run_dir(spark, "late-stream"))
 
-    out = run_dir(spark, "late-stream")
-    tagged = late_rows_stream(stream_table(spark, folder, "sensor_readings"))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("route").parquet(f"{out}/table/batch={batch_id}")
+def window_late_split_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows on time and late rows per key and 5-second window on a stream; late rows are also written aside."""
+    rows = parse_keyed_lines(stream_table(spark, folder, "keyed_lines")).where("ok").select(*KEYED_COLUMNS)
+    return window_late_counts_of(rows, run_dir(spark, "window-late-stream"))
+
+
+def merged_feed_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks and sensor readings per 5-second window on a stream; the slower feed closes a window."""
+    feeds = {"click": stream_table(spark, folder, "click_log"), "sensor": stream_table(spark, folder, "sensor_readings")}
+    return merged_counts_of(feeds, run_dir(spark, "merged-stream")).select(
+        "window_start", "window_end", F.col("click").alias("clicks"), F.col("sensor").alias("readings"),
+        F.col("late_click").alias("late_clicks"), F.col("late_sensor").alias("late_readings"))
+
 
-    run(start(tagged, f"{out}/_checkpoint", for_each_batch=write))
-    rows = read_batches(spark, f"{out}/table", "seq bigint, sensor_id string, ts timestamp, batch int, route string")
-    return rows.select("seq", "sensor_id", "ts", "route")
+def reconcile_history_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Order/payment reconciliation on streams over all history; rows delivered again are ignored."""
+    return reconcile_history_of(stream_table(spark, folder, "order_events"), stream_table(spark, folder, "payment_events"),
+                                run_dir(spark, "reconcile-history"))
 
 
 def allowed_lateness_stream(spark: SparkSession, folder: str) -> DataFrame:
