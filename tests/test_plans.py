@@ -44,3 +44,10 @@ def test_large_groups_are_scanned_in_blocks(spark, sf001):
     per_key = running_sum_per_key(readings.select("seq", "sensor_id", "temperature"), "sensor_id", "seq",
                                   "temperature", "s", rows_per_block=100)
     assert "hashpartitioning(sensor_id#" in _plan(per_key) and "_blk" in _plan(per_key)
+
+
+def test_reconciliation_reads_each_feed_once_and_shuffles_once(spark, sf001):
+    plan = reconcile.reconcile_feeds(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("FileScan parquet") == 2 and "Join" not in plan
+    executed = _plan(reconcile.reconcile_feeds(spark, sf001))
+    assert executed.count("Exchange hashpartitioning") == 1

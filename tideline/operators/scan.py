@@ -21,8 +21,8 @@ runs in three steps:
 3. the carry-in joined back and combined with the in-block value (broadcast
    after a size check when the scan has no keys).
 
-Row numbers are running counts; the n-th neighbour of a row is found by an
-equi-join on ``(key, row number + n)``, which is unique and so never skewed.
+Row numbers are running counts. The rows right before and after a row are read
+beside it in its block, and across the border from the first and last row of each block.
 """
 
 from __future__ import annotations
@@ -100,6 +100,15 @@ def scan_plan(df: DataFrame, keys: Sequence[str], block_source: Column,
     return None
 
 
+def with_blocks(df: DataFrame, keys: Sequence[str], block_source: Column, width: int | DataFrame) -> DataFrame:
+    """Add ``_blk``, the block each row falls in under a :func:`scan_plan`."""
+    if isinstance(width, int):
+        return df.withColumn("_blk", block_of(block_source, width))
+    sized = join_null_safe(df, width, keys, broadcast=row_count_at_most(width, BROADCAST_BLOCKS))
+    own = ((block_source - F.pmod(block_source, F.col("_width"))) / F.col("_width")).cast("bigint")
+    return sized.withColumn("_blk", F.when(F.col("_width").isNull(), F.lit(0)).otherwise(own)).drop("_width")
+
+
 def running(
     df: DataFrame,
     keys: Sequence[str],
@@ -135,14 +144,7 @@ def running(
             out = out.withColumn(name, _AGG[op](f"_v_{name}").over(spec))
         return out.drop(*[f"_v_{n}" for n in aggs])
 
-    if isinstance(width, int):
-        base = base.withColumn("_blk", block_of(block_source, width))
-    else:
-        base = join_null_safe(base, width, keys, broadcast=row_count_at_most(width, BROADCAST_BLOCKS))
-        blk = F.when(F.col("_width").isNull(), F.lit(0)).otherwise(
-            ((block_source - F.pmod(block_source, F.col("_width"))) / F.col("_width")).cast("bigint")
-        )
-        base = base.withColumn("_blk", blk).drop("_width")
+    base = with_blocks(base, keys, block_source, width)
     part = keys + ["_blk"]
     in_block = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, upper)
     staged = base
@@ -178,25 +180,42 @@ def number_rows(
                    rows_per_block=rows_per_block, width=width)
 
 
-def neighbour(
+def neighbours(
     df: DataFrame,
     keys: Sequence[str],
-    rn: str,
-    offset: int,
-    columns: Sequence[str],
-    prefix: str,
+    order: Sequence[Column],
+    block_source: Column,
+    previous: Sequence[str] = (),
+    following: Sequence[str] = (),
+    rows_per_block: int | None = None,
+    width: int | DataFrame | None | str = "auto",
 ) -> DataFrame:
-    """Attach ``columns`` of the row ``offset`` positions later (earlier when
-    negative) in the same key, as ``prefix + column``; null when there is none.
+    """Add ``prev_<column>`` and ``next_<column>`` of the rows right before and right after
+    each row along ``order`` in its key; null where there is none.
 
-    The join key ``(key, row number)`` is unique on both sides.
+    Inside a block the neighbour is the row beside it. Only the first and last row of each
+    block pass to the blocks around it. ``block_source`` and ``width`` are as in :func:`running`.
     """
-    other = df.select(
-        *keys,
-        (F.col(rn) - F.lit(offset)).alias(rn),
-        *[F.col(c).alias(prefix + c) for c in columns],
-    )
-    return join_null_safe(df, other, [*keys, rn])
+    keys = list(keys)
+    if width == "auto":
+        width = scan_plan(df, keys, block_source, rows_per_block or ROWS_PER_BLOCK)
+    wanted = {"prev": previous, "next": following}
+    wanted = {side: F.struct(*names) for side, names in wanted.items() if names}
+    shift = {"prev": F.lag, "next": F.lead}
+    edge = {"prev": F.max_by, "next": F.min_by}
+    base = df if width is None else with_blocks(df, keys, block_source, width)
+    part = keys if width is None else [*keys, "_blk"]
+    beside = Window.partitionBy(*part).orderBy(*order)
+    out = base.withColumns({f"_{side}": shift[side](row, 1).over(beside) for side, row in wanted.items()})
+    if width is not None:
+        edges = base.groupBy(*part).agg(
+            *[edge[side](row, F.struct(*order)).alias(f"_e_{side}") for side, row in wanted.items()])
+        by_block = Window.partitionBy(*keys).orderBy("_blk")
+        carry = edges.select(*part, *[shift[side](f"_e_{side}", 1).over(by_block).alias(f"_c_{side}") for side in wanted])
+        out = join_null_safe(out, carry, part)
+        out = out.withColumns({f"_{side}": F.coalesce(f"_{side}", f"_c_{side}") for side in wanted})
+    found = {f"prev_{c}": F.col(f"_prev.{c}") for c in previous} | {f"next_{c}": F.col(f"_next.{c}") for c in following}
+    return out.select(*df.columns, *[column.alias(name) for name, column in found.items()])
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str],

@@ -1,10 +1,8 @@
 """Event-sequence detection per key, without per-key groups.
 
-Every key's rows get a row number along ``(ts, seq)`` from the blocked scan;
-the rows that follow a row are then fetched by equi-joins on
-``(key, row number + i)``. Matching ``n`` adjacent rows therefore costs
-``n - 1`` joins on a unique key, and a key with a third of all rows spreads
-over every task like any other.
+Every key's rows get a row number along ``(ts, seq)`` from the blocked scan. A
+match of ``n`` adjacent rows is then a small group of its own, so a key with a
+third of all rows spreads over every task like any other.
 """
 
 from __future__ import annotations
@@ -15,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.functions.timeseries import micros
-from tideline.operators.scan import ROWS_PER_BLOCK, neighbour, number_rows, running, scan_plan
+from tideline.operators.scan import ROWS_PER_BLOCK, number_rows, running, scan_plan
 
 
 def ordered(df: DataFrame, key: str, ts: str, seq: str, rows_per_block: int | None = None,
@@ -65,11 +63,3 @@ def consecutive_run(df: DataFrame, key: str, ts: str, seq: str, condition: Colum
     )
     run = F.when(F.col("_ok"), F.col("_rn") - F.coalesce(F.col("_last_break"), F.lit(0))).otherwise(0)
     return scanned.withColumn("run", run).drop("_last_break", "_ok")
-
-
-def next_row(df: DataFrame, key: str, rn: str, columns: Sequence[str], prefix: str = "next_") -> DataFrame:
-    return neighbour(df, [key], rn, 1, columns, prefix)
-
-
-def previous_row(df: DataFrame, key: str, rn: str, columns: Sequence[str], prefix: str = "prev_") -> DataFrame:
-    return neighbour(df, [key], rn, -1, columns, prefix)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideline.functions.timeseries import micros
-from tideline.operators.scan import ROWS_PER_BLOCK, neighbour, running, scan_plan
+from tideline.operators.scan import ROWS_PER_BLOCK, neighbours, running, scan_plan
 from tideline.session import ship_package, task_partitions
 
 
@@ -101,12 +101,9 @@ def rise_alerts(rows: DataFrame, key: str, seq: str, clock: str, value: str,
     ``clock + period``; an equal value, or a rise with a timer pending, does
     nothing. A firing emits an alert at its due time.
     """
-    from tideline.operators.scan import number_rows
-
-    numbered = number_rows(rows, [key], [F.col(seq)], F.col(seq), "_rn", rows_per_block)
-    with_prev = neighbour(numbered, [key], "_rn", -1, [value], "_prev_")
+    with_prev = neighbours(rows, [key], [F.col(seq)], F.col(seq), previous=[value], rows_per_block=rows_per_block)
     staged = with_segments(with_prev, key, seq, clock, period_us, rows_per_block=rows_per_block) \
-        .select(key, seq, "_seg", "_clock", value, f"_prev_{value}")
+        .select(key, seq, "_seg", "_clock", value, f"prev_{value}")
 
     def step(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         group, due = None, None
@@ -114,8 +111,8 @@ def rise_alerts(rows: DataFrame, key: str, seq: str, clock: str, value: str,
             keys, segs = b[key].to_numpy(), b["_seg"].to_numpy()
             clocks = b["_clock"].to_numpy()
             vals = b[value].to_numpy()
-            prev = b[f"_prev_{value}"].to_numpy()
-            has_prev = ~pd.isna(b[f"_prev_{value}"]).to_numpy()
+            prev = b[f"prev_{value}"].to_numpy()
+            has_prev = ~pd.isna(b[f"prev_{value}"]).to_numpy()
             out_k, out_t = [], []
             for i in range(len(b)):
                 g = (keys[i], segs[i])

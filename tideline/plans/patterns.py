@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tideline.functions.timeseries import SECOND, micros
 from tideline.operators.machines import run_machines
-from tideline.operators.sequences import adjacent_matches, consecutive_run, next_row, ordered
+from tideline.operators.scan import neighbours
+from tideline.operators.sequences import adjacent_matches, consecutive_run, ordered
 from tideline.session import run_dir
 from tideline.sources.tables import read_table
 
@@ -77,8 +78,8 @@ def pay_outcomes(orders: DataFrame, limit_us: int = 5 * SECOND) -> DataFrame:
     """For each ``create``: ``paid`` when the order's next row is a ``pay``
     less than ``limit`` later, ``timeout`` when no row follows within the
     limit, nothing otherwise."""
-    numbered = ordered(orders, "order_id", "ts", "seq")
-    with_next = next_row(numbered, "order_id", "_rn", ["event_type", "ts"])
+    rows = orders.withColumn("_us", micros("ts"))
+    with_next = neighbours(rows, ["order_id"], [F.col("_us"), F.col("seq")], F.col("_us"), following=["event_type", "ts"])
     creates = with_next.where(F.col("event_type") == "create")
     gap = micros("next_ts") - micros("ts")
     within = F.col("next_ts").isNotNull() & (gap < F.lit(limit_us))
