@@ -1,10 +1,14 @@
 """Run one job over a folder of feeds and write its result as Parquet.
 
     python -m tideline hot_items_top3 /data/feeds /data/out/hot_items
+    python -m tideline hot_items_csv_job /data/feeds /data/out/top3 --set lines=/data/UserBehavior.csv
+    python -m tideline click_archive_stream /data/feeds /data/out/clicks --set out=/state/clicks
     python -m tideline --list
 
 Jobs are the ``job(spark, folder)`` functions of ``tideline.plans`` and
-``tideline.streaming.jobs``. The Spark session comes from the environment
+``tideline.streaming.jobs``. ``--set`` gives a job its further arguments: ``out``,
+where the job takes it, is the folder of its own outputs and progress, from which a
+stream goes on when it runs again. The Spark session comes from the environment
 (``spark-submit`` settings or a local session); set ``spark.checkpoint.dir``
 to shared storage when running on a cluster.
 """
@@ -29,7 +33,6 @@ MODULES = [
     "tideline.plans.settlement",
     "tideline.plans.shoppers",
     "tideline.plans.text",
-    "tideline.plans.topics",
     "tideline.plans.visits",
     "tideline.streaming.jobs",
 ]
@@ -57,6 +60,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("output", nargs="?", help="folder to write the result to (Parquet)")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--mode", default="errorifexists", help="write mode (default: errorifexists)")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", dest="settings",
+                        help="a further argument of the job; may be repeated")
     args = parser.parse_args(argv)
     available = jobs()
     if args.list:
@@ -68,11 +73,19 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("job, folder and output are required")
     if args.job not in available:
         parser.error(f"unknown job {args.job!r}; see --list")
+    job, settings = available[args.job], {}
+    parameters = inspect.signature(job).parameters
+    for setting in args.settings:
+        name, given, value = setting.partition("=")
+        if not given or name not in list(parameters)[2:]:
+            parser.error(f"{args.job} takes no {setting!r}; it takes {', '.join(list(parameters)[2:]) or 'none'}")
+        default = parameters[name].default
+        settings[name] = value if default is None else type(default)(value)
 
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"tideline-{args.job}").getOrCreate()
-    available[args.job](spark, args.folder).write.mode(args.mode).parquet(args.output)
+    job(spark, args.folder, **settings).write.mode(args.mode).parquet(args.output)
     return 0
 
 

@@ -22,31 +22,32 @@ from tideline.sources.lines import (
     KEYED_COLUMNS,
     parse_behavior_lines,
     parse_keyed_lines,
+    read_text_lines,
 )
 from tideline.sources.tables import read_table, table_path
 
 
 def write_parsed(parsed: DataFrame, columns: list[str], table: str, quarantine: str) -> None:
-    """Write good rows (typed) and bad lines (seq, value) to their folders."""
-    parsed.where(~F.col("ok")).select("seq", "value").write.mode("overwrite").parquet(quarantine)
-    parsed.where("ok").select(*columns).write.mode("overwrite").parquet(table)
+    """Write good rows (typed) and bad lines (seq, value) to their folders, which must be new."""
+    parsed.where(~F.coalesce("ok", F.lit(False))).select("seq", "value").write.parquet(quarantine)
+    parsed.where("ok").select(*columns).write.parquet(table)
 
 
-def ingest_behavior_files(
-    spark: SparkSession, lines_path: str, table: str, quarantine: str
-) -> DataFrame:
-    """Parse behaviour CSV lines stored as ``(seq, value)`` files; return the typed table."""
-    parsed = parse_behavior_lines(spark.read.parquet(lines_path))
-    write_parsed(parsed, BEHAVIOR_COLUMNS, table, quarantine)
-    return spark.read.parquet(table)
+def behavior_lines(spark: SparkSession, folder: str, text_files: str | None) -> DataFrame:
+    """The behaviour line feed, or the lines of CSV text files where a path of some is given."""
+    return read_table(spark, folder, "behavior_lines") if text_files is None else read_text_lines(spark, text_files)
 
 
-def ingest_behavior_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed behaviour rows from the raw CSV line feed; bad lines are quarantined."""
-    out = run_dir(spark, "behavior-ingest")
-    return ingest_behavior_files(
-        spark, table_path(folder, "behavior_lines"), f"{out}/table", f"{out}/quarantine"
-    )
+def ingest_behavior_csv(spark: SparkSession, folder: str, out: str | None = None,
+                        lines: str | None = None) -> DataFrame:
+    """Typed behaviour rows from the raw CSV line feed; bad lines are quarantined.
+
+    ``lines`` names text files to read instead of the feed. The rows are written to
+    ``out/table`` and the bad lines to ``out/quarantine``, both new."""
+    out = out or run_dir(spark, "behavior-ingest")
+    parsed = parse_behavior_lines(behavior_lines(spark, folder, lines))
+    write_parsed(parsed, BEHAVIOR_COLUMNS, f"{out}/table", f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/table")
 
 
 def ingest_keyed_files(
@@ -77,29 +78,20 @@ def keyed_tumbling_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counts.select("key", "window_start", "window_end", "cnt")
 
 
-def run_hot_items_csv(
-    spark: SparkSession, lines_path: str, table: str, quarantine: str
-) -> DataFrame:
-    """Whole hot-items job over raw CSV line files.
-
-    Validates every line, writes bad lines with their seq to ``quarantine``,
-    ranks the three most viewed items per 1-hour window sliding by 5 minutes
-    over good ``pv`` lines, and writes the ranking to ``table``.
-    """
-    parsed = parse_behavior_lines(spark.read.parquet(lines_path))
-    parsed.where(~F.col("ok")).select("seq", "value").write.mode("overwrite").parquet(quarantine)
+def hot_items_csv_job(spark: SparkSession, folder: str, out: str | None = None,
+                      lines: str | None = None) -> DataFrame:
+    """Top three items per sliding window from raw CSV lines, with bad lines quarantined.
+
+    Every line is validated; items are ranked per 1-hour window sliding by 5 minutes over good
+    ``pv`` lines. ``lines`` names text files to read instead of the feed. The ranking is written to
+    ``out/ranking`` and the bad lines to ``out/quarantine``, both new."""
+    out = out or run_dir(spark, "hot-items-csv")
+    parsed = parse_behavior_lines(behavior_lines(spark, folder, lines))
+    parsed.where(~F.coalesce("ok", F.lit(False))).select("seq", "value").write.parquet(f"{out}/quarantine")
     pv = parsed.where(F.col("ok") & (F.col("behavior") == "pv")).select("item_id", "ts")
     ranked = top_n_per_sliding_window(pv, "ts", "item_id", WINDOW, SLIDE, TOP)
-    ranked.write.mode("overwrite").parquet(table)
-    return spark.read.parquet(table)
-
-
-def hot_items_csv_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Top three items per sliding window from raw CSV lines, with bad lines quarantined."""
-    out = run_dir(spark, "hot-items-csv")
-    return run_hot_items_csv(
-        spark, table_path(folder, "behavior_lines"), f"{out}/ranking", f"{out}/quarantine"
-    )
+    ranked.write.parquet(f"{out}/ranking")
+    return spark.read.parquet(f"{out}/ranking")
 
 
 _EPOCH = "TIMESTAMPTZ '1970-01-01 00:00:00+00'"

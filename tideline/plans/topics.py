@@ -6,35 +6,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.session import run_dir
 from tideline.sources.lines import parse_behavior_lines
 from tideline.sources.tables import read_table
-from tideline.sources.topics import consume_lines, publish_lines, read_topic
+from tideline.sources.topics import consume_lines, publish_lines
 from tideline.streaming.late_windows import hot_items_stream_of
 
 TOPIC = "user_behavior"
 
 
-def publish_behavior_lines(spark: SparkSession, folder: str, topic_folder: str, topic: str = TOPIC) -> None:
+def publish_behavior_lines(spark: SparkSession, folder: str, servers: str, topic: str = TOPIC) -> None:
     """Publish every raw line, exactly as stored, as a keyless message."""
-    publish_lines(read_table(spark, folder, "behavior_lines"), "value", topic, folder=topic_folder)
+    publish_lines(read_table(spark, folder, "behavior_lines"), servers, topic)
 
 
-def hot_items_topic_publish(spark: SparkSession, folder: str) -> DataFrame:
-    """The messages published for the behaviour line feed."""
-    topics = run_dir(spark, "topics")
-    publish_behavior_lines(spark, folder, topics)
-    return read_topic(spark, TOPIC, topics).select("value")
+def hot_items_of_lines(lines: DataFrame, out: str) -> DataFrame:
+    """Rank items per window over a stream of behaviour lines (``value``); only good ``pv`` lines count."""
+    parsed = parse_behavior_lines(lines)
+    return hot_items_stream_of(parsed.where(F.col("ok") & (F.col("behavior") == "pv")).select("item_id", "ts"), out)
 
 
-def hot_items_from_topic(spark: SparkSession, topic_folder: str, out: str, topic: str = TOPIC,
-                         group: str = "hot-items") -> DataFrame:
-    """Consume behaviour lines, keep good ``pv`` lines and rank items per window."""
-    lines = consume_lines(spark, topic, folder=topic_folder, group=group, starting="earliest")
-    parsed = parse_behavior_lines(lines.withColumn("seq", F.lit(None).cast("bigint")))
-    pv = parsed.where(F.col("ok") & (F.col("behavior") == "pv")).select("item_id", "ts")
-    return hot_items_stream_of(pv, out)
-
-
-# DuckDB statement for ``hot_items_topic_publish``: one message per line, as stored.
-PUBLISHED_LINES_SQL = "SELECT value FROM behavior_lines"
+def hot_items_from_topic(spark: SparkSession, servers: str, out: str, topic: str = TOPIC,
+                         group: str = "hot-items", starting: str = "latest") -> DataFrame:
+    """Consume behaviour lines from Kafka and rank items per window; ``out`` keeps results and progress."""
+    return hot_items_of_lines(consume_lines(spark, servers, topic, group, starting), out)

@@ -1,52 +1,36 @@
-"""Message topics: publish lines and consume them in a consumer group.
+"""Kafka topics: publishing lines and consuming them in a consumer group.
 
-With Kafka servers given, Spark's Kafka source and sink are used (the
-connector must be on the classpath). Without them a topic is a folder of
-Kafka-shaped rows (``key``, ``value``, partitioned by ``topic``); a consumer
-group is a streaming checkpoint, so each group reads every message once and
-resumes where it stopped.
+Spark's Kafka connector must be on the classpath (``spark-sql-kafka-0-10``).
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tideline.sources.sinks import publish_lines
 
-MESSAGE_SCHEMA = T.StructType([
-    T.StructField("key", T.BinaryType()),
-    T.StructField("value", T.StringType()),
-])
+def messages(lines: DataFrame, value: str = "value") -> DataFrame:
+    """One message without a key for each row, whose value is the text exactly as stored."""
+    return lines.select(F.lit(None).cast("binary").alias("key"), F.col(value).cast("string").alias("value"))
+
 
-__all__ = ["publish_lines", "consume_lines", "read_topic"]
+def publish_lines(lines: DataFrame, servers: str, topic: str, options: Mapping[str, str] | None = None) -> None:
+    """Publish every row's ``value`` to ``topic``; ``options`` are further settings of the producer."""
+    messages(lines).write.format("kafka").options(**(options or {})) \
+        .option("kafka.bootstrap.servers", servers).option("topic", topic).save()
 
 
-def consume_lines(spark: SparkSession, topic: str, *, servers: str | None = None,
-                  folder: str | None = None, group: str | None = None,
-                  starting: str = "latest") -> DataFrame:
+def consume_lines(spark: SparkSession, servers: str, topic: str, group: str | None = None,
+                  starting: str = "latest", options: Mapping[str, str] | None = None) -> DataFrame:
     """A stream of the topic's message values as ``value`` strings.
 
-    ``starting`` is the offset reset of a new group: ``latest`` (only new
-    messages) or ``earliest``. For a folder topic a new group always starts
-    from the first message.
+    ``starting`` says where a job without a checkpoint begins: ``latest`` (new messages only)
+    or ``earliest``. Later runs go on from their checkpoint.
     """
-    if servers:
-        reader = (
-            spark.readStream.format("kafka")
-            .option("kafka.bootstrap.servers", servers)
-            .option("subscribe", topic)
-            .option("startingOffsets", starting)
-        )
-        if group:
-            reader = reader.option("kafka.group.id", group)
-        return reader.load().select(F.col("value").cast("string").alias("value"))
-    if not folder:
-        raise ValueError("give Kafka servers or a topic folder")
-    return spark.readStream.schema(MESSAGE_SCHEMA).parquet(f"{folder}/topic={topic}").select("value")
-
-
-def read_topic(spark: SparkSession, topic: str, folder: str) -> DataFrame:
-    """All messages of a folder topic, as a batch."""
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(f"{folder}/topic={topic}")
+    reader = spark.readStream.format("kafka").options(**(options or {})) \
+        .option("kafka.bootstrap.servers", servers).option("subscribe", topic).option("startingOffsets", starting)
+    if group:
+        reader = reader.option("kafka.group.id", group)
+    return reader.load().select(F.col("value").cast("string").alias("value"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tideline.functions.parsing import java_space_tokens
 from tideline.operators.asof import rule_filter
 from tideline.session import run_dir
-from tideline.sources.lines import BEHAVIOR_COLUMNS, KEYED_COLUMNS, parse_behavior_lines, parse_keyed_lines
+from tideline.sources.lines import BEHAVIOR_COLUMNS, KEYED_COLUMNS, parse_behavior_lines, parse_keyed_lines, stream_text_lines
 from tideline.sources.sinks import JdbcTarget, RedisHash, read_jdbc, upsert_jdbc, write_hash
 from tideline.sources.tables import read_table, stream_table
 from tideline.streaming.arrival_order import late_rows_of, merged_counts_of, window_late_counts_of
@@ -97,9 +97,11 @@ def interval_join_stream(spark: SparkSession, folder: str, delay: str = "10 minu
     return read_batches(spark, f"{out}/table", schema)
 
 
-def word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Word counts kept as a result table updated batch by batch."""
-    out = run_dir(spark, "word-stream")
+def word_count_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Word counts kept as a result table updated batch by batch.
+
+    ``out`` keeps the table and the progress; a later run with the same one goes on from there."""
+    out = out or run_dir(spark, "word-stream")
     lines = stream_table(spark, folder, "text_lines")
     words = lines.select(F.explode(java_space_tokens(F.col("value"))).alias("word"))
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
@@ -123,40 +125,40 @@ def archive_stream(spark: SparkSession, source: DataFrame, out: str, catch_up: b
     return spark.read.schema(source.schema).parquet(f"{out}/table")
 
 
-def click_archive_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The click feed copied by a restartable stream into a folder, each row once."""
-    out = run_dir(spark, "click-archive")
-    source = stream_table(spark, folder, "click_log")
-    return archive_stream(spark, source, out)
+def click_archive_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The click feed copied by a restartable stream into a folder, each row once.
+
+    ``out`` keeps the copy and the progress; a later run with the same one adds what is new."""
+    return archive_stream(spark, stream_table(spark, folder, "click_log"), out or run_dir(spark, "click-archive"))
 
 
 def landing_ingest(spark: SparkSession, lines: DataFrame, out: str, catch_up: bool = True) -> DataFrame:
-    """Parse behaviour CSV lines landing as files; append good rows to a table
-    and bad lines to a quarantine folder, batch by batch.
+    """Parse behaviour CSV lines (``seq, value``) landing as files; append good rows to
+    ``out/table`` and bad lines to ``out/quarantine``.
 
-    Each batch is written under its batch id and overwritten if replayed, so
-    a restart never loses or doubles a line.
+    Each output is a stream of its own with a checkpoint beside it, whose file sink commits
+    whole batches, so a restart never loses or doubles a line.
     """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_behavior_lines(batch).persist()
-        parsed.where(~F.col("ok")).select("seq", "value").write.mode("overwrite") \
-            .parquet(f"{out}/quarantine/batch={batch_id}")
-        parsed.where("ok").select(*BEHAVIOR_COLUMNS).write.mode("overwrite") \
-            .parquet(f"{out}/table/batch={batch_id}")
-        parsed.unpersist()
-
-    q = start(lines, f"{out}/_checkpoint", for_each_batch=write, catch_up=catch_up)
+    parsed = parse_behavior_lines(lines)
+    outputs = {"table": parsed.where("ok").select(*BEHAVIOR_COLUMNS),
+               "quarantine": parsed.where(~F.coalesce("ok", F.lit(False))).select("seq", "value")}
+    queries = [start(rows, f"{out}/_checkpoint_{name}", fmt="parquet", path=f"{out}/{name}", catch_up=catch_up)
+               for name, rows in outputs.items()]
     if catch_up:
-        run(q)
-    schema = "seq bigint, user_id string, item_id string, category_id string, behavior string, ts timestamp"
-    return read_batches(spark, f"{out}/table", schema).select(*BEHAVIOR_COLUMNS)
+        for query in queries:
+            run(query)
+    return read_batches(spark, f"{out}/table", outputs["table"].schema)
+
 
+def behavior_landing_stream(spark: SparkSession, folder: str, out: str | None = None,
+                            lines: str | None = None) -> DataFrame:
+    """Typed behaviour rows ingested continuously from landing CSV line files.
 
-def behavior_landing_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed behaviour rows ingested continuously from landing CSV line files."""
-    lines = stream_table(spark, folder, "behavior_lines")
-    return landing_ingest(spark, lines, run_dir(spark, "behavior-landing"))
+    With ``lines``, the lines come from the text files landing in that folder and have no ``seq``.
+    ``out`` keeps the table and the progress; a later run with the same one goes on from there."""
+    source = stream_table(spark, folder, "behavior_lines") if lines is None else \
+        stream_text_lines(spark, lines).select(F.lit(None).cast("bigint").alias("seq"), "value")
+    return landing_ingest(spark, source, out or run_dir(spark, "behavior-landing"))
 
 
 def dynamic_rule_filter_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -196,14 +198,14 @@ def latest_temperature_hash(readings: DataFrame, store: RedisHash | JdbcTarget,
               for_each_batch=write))
 
 
-def user_url_count_stream(spark: SparkSession, folder: str) -> DataFrame:
+def user_url_count_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Per-user count of clicks with a URL, kept as a result table updated by
     a changelog: each change retracts the user's old row (``-U``) and adds the
     new one (``+U``). Returns the table after the last batch, the fold of the
-    changelog."""
+    changelog. ``out`` keeps the changelog and the progress for later runs."""
     from tideline.streaming.stateful import url_count_changelog_stream
 
-    out = run_dir(spark, "user-url-stream")
+    out = out or run_dir(spark, "user-url-stream")
     changes = url_count_changelog_stream(stream_table(spark, folder, "click_log"))
     run(start(changes, f"{out}/_checkpoint", fmt="parquet", path=f"{out}/changelog"))
     log = read_batches(spark, f"{out}/changelog", "user string, op string, cnt bigint")
@@ -217,6 +219,7 @@ def fold_changelog(log: DataFrame, keys: list[str], value: str) -> DataFrame:
     added = log.where(F.col("op").isin("+I", "+U"))
     return added.groupBy(*keys).agg(F.max(value).alias(value))
 
+
 def _catch_up_to_folder(df: DataFrame, out: str, schema: str) -> DataFrame:
     run(start(df, f"{out}/_checkpoint", fmt="parquet", path=f"{out}/table"))
     return read_batches(df.sparkSession, f"{out}/table", schema)

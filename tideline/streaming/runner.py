@@ -6,8 +6,8 @@ it left off. ``catch_up=True`` processes what is available and stops
 
 Result tables that are updated in place (counts per key) are kept as a log
 of per-batch updates, each batch written to a folder named after its batch
-id; a replayed batch overwrites its own folder, so it never doubles. The
-table's current content is the newest row per key across batches.
+id. The table's current content is the newest row per key across batches, so
+a batch that is replayed and written twice changes nothing.
 """
 
 from __future__ import annotations
@@ -76,10 +76,10 @@ def run(query: StreamingQuery) -> StreamingQuery:
 
 
 def batch_folder_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function writing each batch to ``path/batch=<id>`` idempotently."""
+    """foreachBatch function adding each batch to ``path/batch=<id>``, for :func:`current_table`."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        batch.write.mode("append").parquet(f"{path}/batch={batch_id}")
 
     return write
 
