@@ -27,7 +27,7 @@ from tideline.session import ship_package
 KINDS = byte_kinds(b" \t", b".,;:!?\n\v\f\r")
 NO_LANGUAGE = "und"
 # Bytes of text for each hash partition; it has at most as many phrases of one to three words, mostly a third.
-PARTITION_BYTES = 16 << 20
+PARTITION_BYTES = 4 << 20
 # Counters of a summary for each that mass / threshold asks for: more let fewer rare phrases through.
 SPARE = 4
 # Bits of the filter for each key, its largest size (32 MB) and how many bits a key sets.
