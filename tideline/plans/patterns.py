@@ -74,26 +74,24 @@ def login_fail_state_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return failure_alerts(logins(spark, folder))
 
 
-def pay_outcomes(orders: DataFrame, limit_us: int = 5 * SECOND) -> DataFrame:
-    """For each ``create``: ``paid`` when the order's next row is a ``pay``
-    less than ``limit`` later, ``timeout`` when no row follows within the
-    limit, nothing otherwise."""
+def with_pay_outcomes(orders: DataFrame, limit_us: int = 5 * SECOND) -> DataFrame:
+    """All rows, with the time of their order's next row in ``next_ts``. A ``create`` has the
+    ``status`` ``paid`` (and ``pay_ts``) when that row is a ``pay`` less than ``limit`` later,
+    ``timeout`` when no row follows within the limit, else none."""
     rows = orders.withColumn("_us", micros("ts"))
     with_next = neighbours(rows, ["order_id"], [F.col("_us"), F.col("seq")], F.col("_us"), following=["event_type", "ts"])
-    creates = with_next.where(F.col("event_type") == "create")
     gap = micros("next_ts") - micros("ts")
     within = F.col("next_ts").isNotNull() & (gap < F.lit(limit_us))
-    status = F.when(~within, F.lit("timeout")).when(
-        F.col("next_event_type") == "pay", F.lit("paid")
-    )
-    out = creates.withColumn("status", status).where(F.col("status").isNotNull())
-    return out.select(
-        "order_id",
-        F.col("seq").alias("create_seq"),
-        F.col("ts").alias("create_ts"),
-        "status",
-        F.when(F.col("status") == "paid", F.col("next_ts")).alias("pay_ts"),
-    )
+    status = F.when(F.col("event_type") == "create", F.when(~within, F.lit("timeout")).when(
+        F.col("next_event_type") == "pay", F.lit("paid")))
+    return with_next.withColumn("status", status).withColumn(
+        "pay_ts", F.when(F.col("status") == "paid", F.col("next_ts")))
+
+
+def pay_outcomes(orders: DataFrame, limit_us: int = 5 * SECOND) -> DataFrame:
+    """The outcome of each ``create`` that has one (see :func:`with_pay_outcomes`)."""
+    return with_pay_outcomes(orders, limit_us).where(F.col("status").isNotNull()).select(
+        "order_id", F.col("seq").alias("create_seq"), F.col("ts").alias("create_ts"), "status", "pay_ts")
 
 
 def login_state_machines(spark: SparkSession, folder: str) -> DataFrame:
