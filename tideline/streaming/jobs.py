@@ -19,7 +19,7 @@ from tideline.sources.lines import BEHAVIOR_COLUMNS, KEYED_COLUMNS, parse_behavi
 from tideline.sources.sinks import JdbcTarget, RedisHash, read_jdbc, upsert_jdbc, write_hash
 from tideline.sources.tables import read_table, stream_table
 from tideline.streaming.arrival_order import late_rows_of, merged_counts_of, window_late_counts_of
-from tideline.streaming.in_order import pay_outcomes_stream_of
+from tideline.streaming.in_order import pay_outcomes_stream_of, reconcile_stream_of
 from tideline.streaming.late_windows import hot_items_stream_of, window_firings_stream_of
 from tideline.streaming.reconciliation import reconcile_history_of
 from tideline.streaming.runner import (
@@ -241,14 +241,8 @@ def order_timeout_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Order/payment reconciliation over both feeds read as streams."""
-    from tideline.streaming.stateful import reconcile_stream_of
-
     orders = stream_table(spark, folder, "order_events").where(F.col("event_type") == "create")
-    payments = stream_table(spark, folder, "payment_events")
-    results = reconcile_stream_of(orders, payments)
-    schema = ("order_id string, status string, order_seq bigint, order_ts timestamp, "
-              "payment_seq bigint, payment_ts timestamp")
-    return _catch_up_to_folder(results, run_dir(spark, "reconcile-stream"), schema)
+    return reconcile_stream_of(orders, stream_table(spark, folder, "payment_events"), run_dir(spark, "reconcile-stream"))
 
 
 def late_row_split_stream(spark: SparkSession, folder: str) -> DataFrame:

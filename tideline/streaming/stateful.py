@@ -100,83 +100,6 @@ def login_alerts_stream(logins: DataFrame, delay: str = "5 seconds", threshold:
     return out.select("user", "seq", F.timestamp_micros("_us").alias("ts"))
 
 
-# --- reconciliation -------------------------------------------------------
-
-REC_COLS = ["seq", "_us", "kind"]
-REC_STATE = "seq array<bigint>, _us array<bigint>, kind array<int>, w_seq bigint, w_us bigint, w_kind int"
-REC_OUT = ("order_id string, status string, order_seq bigint, order_us bigint, "
-           "payment_seq bigint, payment_us bigint")
-
-
-def _reconcile(tol_us: int):
-    missing = {0: "payment_missing", 1: "order_missing"}
-
-    def single(kind, seq, us, status):
-        return (status, seq, us, None, None) if kind == 0 else (status, None, None, seq, us)
-
-    def step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        w = None
-        if state.exists and state.get[3] is not None:
-            w = (int(state.get[3]), int(state.get[4]), int(state.get[5]))
-        buf = _buffered(state, list(pdfs), REC_COLS)
-        wm = _watermark_us(state)
-        ready = buf[buf["_us"] <= wm]
-        out = []
-        for seq, us, kind in zip(ready["seq"], ready["_us"], ready["kind"]):
-            seq, us, kind = int(seq), int(us), int(kind)
-            if w is not None and us - w[1] > tol_us:
-                out.append(single(w[2], w[0], w[1], missing[w[2]]))
-                w = None
-            if w is None:
-                w = (seq, us, kind)
-            elif w[2] != kind:
-                o, p = (w, (seq, us)) if w[2] == 0 else ((seq, us), w)
-                status = "matched_order_first" if w[2] == 0 else "matched_payment_first"
-                out.append((status, o[0], o[1], p[0], p[1]))
-                w = None
-            else:
-                out.append(single(w[2], w[0], w[1], "superseded"))
-                w = (seq, us, kind)
-        if w is not None and wm >= w[1] + tol_us:
-            out.append(single(w[2], w[0], w[1], missing[w[2]]))
-            w = None
-        rest = buf[buf["_us"] > wm]
-        if not len(rest) and w is None:
-            state.remove()
-        else:
-            extra = (None, None, None) if w is None else w
-            _store(state, rest, REC_COLS, extra, [None if w is None else w[1] + tol_us])
-        if out:
-            cols = list(zip(*out))
-            yield pd.DataFrame({
-                "order_id": key[0], "status": list(cols[0]),
-                "order_seq": pd.array(cols[1], dtype="Int64"), "order_us": pd.array(cols[2], dtype="Int64"),
-                "payment_seq": pd.array(cols[3], dtype="Int64"), "payment_us": pd.array(cols[4], dtype="Int64"),
-            })
-
-    return step
-
-
-def reconcile_stream_of(orders: DataFrame, payments: DataFrame, delay: str = "5 seconds",
-                        tol_us: int = 5 * SECOND) -> DataFrame:
-    """Order/payment reconciliation on streams; results are emitted as
-    deadlines pass the watermark."""
-    ship_package(orders.sparkSession)
-    both = orders.select("order_id", "seq", "ts", F.lit(0).alias("kind")).unionByName(
-        payments.select("order_id", "seq", "ts", F.lit(1).alias("kind"))
-    )
-    rows = _event_time(both, "ts", delay).select(
-        "order_id", "seq", "_wts", F.unix_micros("ts").alias("_us"), "kind"
-    )
-    out = rows.groupBy("order_id").applyInPandasWithState(
-        _reconcile(tol_us), REC_OUT, REC_STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    return out.select(
-        "order_id", "status", "order_seq", F.timestamp_micros("order_us").alias("order_ts"),
-        "payment_seq", F.timestamp_micros("payment_us").alias("payment_ts"),
-    )
-
-
 # --- processing-time timers -----------------------------------------------
 
 def _now_ms() -> int:
