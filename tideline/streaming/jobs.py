@@ -19,7 +19,7 @@ from tideline.sources.lines import BEHAVIOR_COLUMNS, KEYED_COLUMNS, parse_behavi
 from tideline.sources.sinks import JdbcTarget, RedisHash, read_jdbc, upsert_jdbc, write_hash
 from tideline.sources.tables import read_table, stream_table
 from tideline.streaming.arrival_order import late_rows_of, merged_counts_of, window_late_counts_of
-from tideline.streaming.in_order import pay_outcomes_stream_of, reconcile_stream_of
+from tideline.streaming.in_order import failure_alerts_stream_of, pay_outcomes_stream_of, reconcile_stream_of
 from tideline.streaming.late_windows import hot_items_stream_of, window_firings_stream_of
 from tideline.streaming.reconciliation import reconcile_history_of
 from tideline.streaming.runner import (
@@ -227,11 +227,8 @@ def _catch_up_to_folder(df: DataFrame, out: str, schema: str) -> DataFrame:
 
 
 def login_alert_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Login failure alerts on a stream, rows released in order as the watermark passes."""
-    from tideline.streaming.stateful import login_alerts_stream
-
-    alerts = login_alerts_stream(stream_table(spark, folder, "login_events"))
-    return _catch_up_to_folder(alerts, run_dir(spark, "login-stream"), "user string, seq bigint, ts timestamp")
+    """Login failure alerts on a stream, rows taken in order as event time passes them."""
+    return failure_alerts_stream_of(stream_table(spark, folder, "login_events"), run_dir(spark, "login-stream"))
 
 
 def order_timeout_stream(spark: SparkSession, folder: str) -> DataFrame:

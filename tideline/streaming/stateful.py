@@ -1,15 +1,8 @@
-"""Stateful streaming jobs built on ``applyInPandasWithState``.
-
-Rows of one key reach the state function in no particular order within a
-micro-batch. Jobs whose result depends on order buffer a key's rows in its
-state and release them in ``(ts, seq)`` order once the watermark has passed
-them, so a released row can never be preceded by one still to come (Spark
-drops rows behind the previous batch's watermark before they get here). An
-event-time timeout calls the key again when the watermark passes its
-earliest buffered row or deadline, also when no new row arrives.
-
-Jobs that must see late rows (late-row tagging, allowed lateness) use no
-timeout: then Spark delivers every row, with the current watermark.
+"""Stateful streaming jobs built on ``applyInPandasWithState``: timers on the wall clock and
+counts per key.
+
+Python is called once per key and batch, which suits some thousands of keys. Jobs over many
+keys whose result depends on event time are in :mod:`tideline.streaming.in_order`.
 """
 
 from __future__ import annotations
@@ -22,84 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tideline.functions.timeseries import MILLISECOND, SECOND
 from tideline.session import ship_package
 
 
-# Latest event time handed to pandas, whose timestamps end in 2262; exact
-# times travel as microseconds in ``_us``.
-_LATEST_EVENT_TIME = "2200-01-01 00:00:00"
-
-
-def _event_time(df: DataFrame, ts: str, delay: str) -> DataFrame:
-    """Declare event time on ``_wts``, a copy of ``ts`` clamped to pandas' range."""
-    clamped = F.least(F.col(ts), F.lit(_LATEST_EVENT_TIME).cast("timestamp"))
-    return df.withColumn("_wts", clamped).withWatermark("_wts", delay)
-
-
-def _buffered(state: GroupState, new: list[pd.DataFrame], cols: list[str]) -> pd.DataFrame:
-    """The key's buffered rows plus the new ones, sorted by ``_us`` then ``seq``."""
-    parts = [p[cols] for p in new if len(p)]
-    if state.exists:
-        stored = state.get
-        parts.insert(0, pd.DataFrame({c: list(v) for c, v in zip(cols, stored[: len(cols)])}))
-    buf = pd.concat(parts, ignore_index=True) if parts else pd.DataFrame({c: [] for c in cols})
-    sort_by = ["_us"] + (["kind"] if "kind" in cols else []) + ["seq"]
-    return buf.sort_values(sort_by, kind="stable").reset_index(drop=True)
-
-
-def _watermark_us(state: GroupState) -> int:
-    return int(state.getCurrentWatermarkMs()) * MILLISECOND
-
-
-def _store(state: GroupState, rest: pd.DataFrame, cols: list[str], extra: tuple, wake_us: list[int]) -> None:
-    state.update(tuple([rest[c].tolist() for c in cols]) + extra)
-    due = [w for w in wake_us if w is not None]
-    if len(rest):
-        due.append(int(rest["_us"].min()))
-    if due:
-        state.setTimeoutTimestamp(max(min(due) // MILLISECOND + 1, 1))
-
-
-# --- login failures -------------------------------------------------------
-
-LOGIN_COLS = ["seq", "_us", "fail"]
-LOGIN_STATE = "seq array<bigint>, _us array<bigint>, fail array<boolean>, run int"
-LOGIN_OUT = "user string, seq bigint, _us bigint"
-
-
-def _login_alerts(threshold: int):
-    def step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        run = int(state.get[3]) if state.exists else 0
-        buf = _buffered(state, list(pdfs), LOGIN_COLS)
-        wm = _watermark_us(state)
-        ready = buf[buf["_us"] <= wm]
-        out_seq, out_us = [], []
-        for seq, us, fail in zip(ready["seq"], ready["_us"], ready["fail"]):
-            run = run + 1 if fail else 0
-            if run >= threshold:
-                out_seq.append(int(seq)), out_us.append(int(us))
-        rest = buf[buf["_us"] > wm]
-        _store(state, rest, LOGIN_COLS, (run,), [])
-        if out_seq:
-            yield pd.DataFrame({"user": key[0], "seq": out_seq, "_us": out_us})
-
-    return step
-
-
-def login_alerts_stream(logins: DataFrame, delay: str = "5 seconds", threshold: int = 3) -> DataFrame:
-    """Alert on each failure that is the third or later in a run, per user."""
-    ship_package(logins.sparkSession)
-    rows = _event_time(logins, "ts", delay).select(
-        "user", "seq", "_wts", F.unix_micros("ts").alias("_us"),
-        F.coalesce(F.col("event_type") == "fail", F.lit(False)).alias("fail"),
-    )
-    out = rows.groupBy("user").applyInPandasWithState(
-        _login_alerts(threshold), LOGIN_OUT, LOGIN_STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    return out.select("user", "seq", F.timestamp_micros("_us").alias("ts"))
-
-
 # --- processing-time timers -----------------------------------------------
 
 def _now_ms() -> int:
