@@ -16,6 +16,7 @@ from tideline.functions.timeseries import HOUR, MINUTE, SECOND
 from tideline.operators.asof import rule_filter
 from tideline.operators.joins import interval_join, window_join
 from tideline.operators.ranking import top_n_per_window
+from tideline.operators.topk import top_n_of_spans
 from tideline.operators.transforms import assign_shards, connect, repeat_by_value, union_all
 from tideline.operators.windows import sliding_counts, tumbling_counts
 from tideline.plans.lateness import allowed_lateness_of, event_time_audit, merged_audit
@@ -108,6 +109,17 @@ def test_one_row_falls_in_twelve_sliding_windows(spark):
     assert ends[0] == (12 * 60 + 5) * 60 * 1000 and ends[-1] == 13 * 60 * 60 * 1000
 
 
+def test_overlapping_spans_add_up_and_ties_go_to_the_smaller_key(spark):
+    # Made up: spans of window starts 0 to 30, as several batches of a stream leave them; the last one is empty.
+    spans = spark.createDataFrame(
+        [("b", 0, 10, 2), ("b", 10, 20, 1), ("b", 10, 10, 1), ("a", 10, 20, 4), ("c", 10, 10, 4), (None, 30, 30, 1), ("d", 20, 10, 9)],
+        "item_id string, _lo long, _hi long, _n long")
+    for prune in (True, False):
+        got = top_n_of_spans(spans, "item_id", 30, 10, 2, prune).select(F.unix_micros("window_start"), "rank", "item_id", "cnt")
+        assert sorted(map(tuple, got.collect())) == [
+            (0, 1, "b", 2), (10, 1, "a", 4), (10, 2, "b", 4), (20, 1, "a", 4), (20, 2, "b", 1), (30, 1, None, 1)]
+
+
 def test_top_n_breaks_ties_by_key_and_keeps_short_windows(spark):
     counts = spark.createDataFrame(
         [(at(0), at(10), "i1", 3), (at(0), at(10), "i3", 2), (at(0), at(10), "i2", 2), (at(0), at(10), "i4", 2),

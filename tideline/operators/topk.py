@@ -1,146 +1,52 @@
-"""Exact top-N per sliding window with candidate pruning.
+"""Exact top-N per sliding window.
 
-Counting every key in every window fans each (key, pane) count out to
-``size / slide`` windows. When keys are sparse (most keys have a row or two
-per pane) that fan-out is about ``size / slide`` times the input. For a
-top-N only keys that can reach a window's N-th place matter, and a cheap
-bound finds them:
+Every window is counted in full, but hardly any count is sorted:
 
-* A window ``[s, s + size)`` lies within the two aligned buckets of length
-  ``size`` that it touches, so a key's count in it is at most the key's
-  count in those two buckets, ``U``. All windows starting in one bucket
-  share the same two buckets, hence the same ``U``.
-* Exact counts of a few candidates per bucket (the keys with the largest
-  bucket counts) give, for each window, a count that its N-th place reaches
-  at least, ``L``; a window with fewer than N candidate counts has ``L = 0``.
-* A key can only be in a window's top N if ``U >= L``; keys failing that for
-  every window starting in a bucket are dropped before the fan-out.
-
-The result is exactly the top N of the full count. All intermediate tables
-are per (key, bucket) or per window and stay small next to the input.
+* Counts per key come as runs of windows with the same count (see
+  :func:`tideline.operators.windows.equal_runs`), without an aggregate over
+  the ``size / slide`` windows of every row.
+* A tally of how many keys reach which count in a window is small, whatever
+  the number of keys. It gives the count of each window's N-th place.
+* Only keys that reach that count are ranked.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tideline.functions.timeseries import align_down, micros
-from tideline.session import row_count_at_most
-
-# Inputs estimated above this size are pruned before the fan-out.
-PRUNE_ABOVE_BYTES = 1 << 30
-# Largest candidate-key list broadcast to every task.
-BROADCAST_KEYS = 1_000_000
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` (from file sizes), in bytes."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+from tideline.functions.timeseries import from_micros
+from tideline.operators.windows import counts_per_start, equal_runs, pane_spans
 
 
 def top_n_per_sliding_window(
-    df: DataFrame, ts: str, key: str, size_us: int, slide_us: int, n: int, prune: bool | None = None
-) -> DataFrame:
-    """:func:`sliding_top_n` with ``window_start``/``window_end`` timestamps."""
-    ranked = sliding_top_n(df, ts, key, size_us, slide_us, n, prune)
-    return ranked.select(
-        F.timestamp_micros(F.col("_start_us")).alias("window_start"),
-        F.timestamp_micros(F.col("_start_us") + F.lit(size_us)).alias("window_end"),
-        "rank", key, "cnt",
-    )
-
-
-def _with_full_reach(panes: DataFrame, size_us: int) -> DataFrame:
-    """Each pane feeds every window start from ``pane - size + slide`` to ``pane``."""
-    return panes.withColumns({"_lo": F.col("_pane") - F.lit(size_us) + F.col("_slide"), "_hi": F.col("_pane")})
-
-
-def _fan_out(panes: DataFrame, key: str, slide_us: int) -> DataFrame:
-    starts = F.sequence(F.col("_lo"), F.col("_hi"), F.lit(slide_us))
-    return panes.select(key, F.explode(starts).alias("_start_us"), "_n")
-
-
-def _ranked(counts: DataFrame, key: str, n: int) -> DataFrame:
-    w = Window.partitionBy("_start_us").orderBy(F.desc("cnt"), F.asc(key))
-    return counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
-
-
-def sliding_top_n(
-    df: DataFrame,
-    ts: str,
-    key: str,
-    size_us: int,
-    slide_us: int,
-    n: int,
-    prune: bool | None = None,
-    candidates: int | None = None,
+    df: DataFrame, ts: str, key: str, size_us: int, slide_us: int, n: int, prune: bool = True
 ) -> DataFrame:
     """Top ``n`` keys by row count in every window of ``size_us`` sliding by
-    ``slide_us`` (count descending, key ascending), as ``_start_us``,
-    ``rank``, ``key`` and ``cnt``.
-
-    ``prune=None`` prunes when the optimizer's size estimate of ``df`` is
-    above ``PRUNE_ABOVE_BYTES`` (no job is run to decide); ``candidates``
-    keys per bucket (default ``2 n``) give the lower bounds.
-    """
-    if size_us % slide_us:
-        raise ValueError("window size must be a whole number of slides")
-    panes = df.groupBy(key, align_down(micros(ts), slide_us).alias("_pane")).agg(
-        F.count(F.lit(1)).alias("_n")
-    ).withColumn("_slide", F.lit(slide_us))
-    if prune is None:
-        prune = estimated_bytes(df) > PRUNE_ABOVE_BYTES
-    feeding = _prune(panes, key, size_us, slide_us, n, candidates or 2 * n) if prune \
-        else _with_full_reach(panes, size_us)
-    counts = _fan_out(feeding, key, slide_us).groupBy(key, "_start_us").agg(F.sum("_n").alias("cnt"))
-    return _ranked(counts, key, n).select("_start_us", "rank", key, "cnt")
-
+    ``slide_us`` (count descending, key ascending).
 
-def _prune(panes: DataFrame, key: str, size_us: int, slide_us: int, n: int, k: int) -> DataFrame:
-    """Panes that can feed a top-``n`` count, with the window starts they feed."""
-    bucket = align_down(F.col("_pane"), size_us)
-    per_bucket = panes.groupBy(key, bucket.alias("_b")).agg(F.sum("_n").alias("_h")) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    Without ``prune`` all counts of a window are ranked; the result is the same."""
+    return top_n_of_spans(pane_spans(df, ts, size_us, slide_us, [key]), key, size_us, slide_us, n, prune)
 
-    # Candidates: the k keys with the largest counts in each bucket serve the
-    # windows starting in that bucket and in the bucket before it.
-    top = Window.partitionBy("_b").orderBy(F.desc("_h"), F.asc(key))
-    cand = per_bucket.withColumn("_r", F.row_number().over(top)).where(F.col("_r") <= k).select(key, "_b")
-    cand_starts = cand.unionByName(cand.select(key, (F.col("_b") - F.lit(size_us)).alias("_b"))).distinct()
-    cand_keys = cand.select(key).distinct()
-    if row_count_at_most(cand_keys, BROADCAST_KEYS):
-        cand_keys = F.broadcast(cand_keys)
 
-    # Exact window counts of the candidates, and each window's n-th count.
-    cand_counts = _fan_out(_with_full_reach(panes.join(cand_keys, key, "left_semi"), size_us), key, slide_us) \
-        .withColumn("_b", align_down(F.col("_start_us"), size_us)) \
-        .join(cand_starts, [key, "_b"], "left_semi") \
-        .groupBy(key, "_start_us").agg(F.sum("_n").alias("cnt"))
-    nth = _ranked(cand_counts, key, n).where(F.col("rank") == n).select("_start_us", F.col("cnt").alias("_l"))
-
-    # Lowest n-th count over the windows starting in each bucket; a bucket
-    # with a window lacking n candidate counts bounds nothing.
-    per_start = size_us // slide_us
-    floors = nth.groupBy(align_down(F.col("_start_us"), size_us).alias("_b")).agg(
-        F.min("_l").alias("_l"), F.count(F.lit(1)).alias("_w")
-    ).select("_b", F.when(F.col("_w") == per_start, F.col("_l")).otherwise(F.lit(0)).alias("_floor"))
-
-    # Upper bound per key and start bucket: its count in that bucket and the next.
-    nxt = per_bucket.select(key, (F.col("_b") - F.lit(size_us)).alias("_b"), F.col("_h").alias("_h2"))
-    bound = per_bucket.join(nxt, [key, "_b"], "full_outer").select(
-        key, "_b", (F.coalesce("_h", F.lit(0)) + F.coalesce("_h2", F.lit(0))).alias("_u")
+def top_n_of_spans(spans: DataFrame, key: str, size_us: int, slide_us: int, n: int, prune: bool = True) -> DataFrame:
+    """As :func:`top_n_per_sliding_window`, for counts that each hold in a span of window starts."""
+    counts = counts_per_start(equal_runs(spans, [key], slide_us), [key], slide_us, "cnt")
+    if prune:
+        counts = _reaching_place(counts, n)
+    best = Window.partitionBy("_start_us").orderBy(F.desc("cnt"), F.asc(key))
+    return counts.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n).select(
+        from_micros(F.col("_start_us")).alias("window_start"),
+        from_micros(F.col("_start_us") + F.lit(size_us)).alias("window_end"),
+        "rank", key, "cnt",
     )
-    kept = bound.join(floors, "_b", "left") \
-        .where(F.col("_u") >= F.coalesce(F.col("_floor"), F.lit(0))).select(key, "_b")
 
-    # A kept (key, start bucket) takes the key's panes of that bucket and the
-    # next, each fanned out only to window starts inside the start bucket.
-    feeding = kept.select(
-        key, F.explode(F.array(F.col("_b"), F.col("_b") + F.lit(size_us))).alias("_pb"), F.col("_b").alias("_sb")
-    )
-    joined = panes.withColumn("_pb", bucket).join(feeding, [key, "_pb"], "inner")
-    lo = F.greatest(F.col("_pane") - F.lit(size_us - slide_us), F.col("_sb"))
-    hi = F.least(F.col("_pane"), F.col("_sb") + F.lit(size_us - slide_us))
-    return joined.where(lo <= hi).select(key, "_n", lo.alias("_lo"), hi.alias("_hi"))
+
+def _reaching_place(counts: DataFrame, n: int) -> DataFrame:
+    """Counts that are at least as high as the ``n``-th highest of their window."""
+    tally = counts.groupBy("_start_us", "cnt").agg(F.count(F.lit(1)).alias("_keys"))
+    higher = Window.partitionBy("_start_us").orderBy(F.desc("cnt")).rowsBetween(Window.unboundedPreceding, -1)
+    places = tally.withColumn("_above", F.coalesce(F.sum("_keys").over(higher), F.lit(0))) \
+        .where(F.col("_above") < n).groupBy("_start_us").agg(F.min("cnt").alias("_least"))
+    # One row per window.
+    return counts.join(F.broadcast(places), "_start_us").where(F.col("cnt") >= F.col("_least")).drop("_least")

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideline.functions.timeseries import align_down, from_micros, micros
@@ -87,3 +87,36 @@ def with_window_bounds(counts: DataFrame, size_us: int, keys: Sequence[str], nam
         *keys,
         F.col(name),
     )
+
+
+def pane_spans(df: DataFrame, ts: str, size_us: int, slide_us: int, keys: Sequence[str]) -> DataFrame:
+    """Rows per key and pane in ``_n``, with the first and last start of the windows that contain the pane."""
+    if size_us % slide_us:
+        raise ValueError("window size must be a whole number of slides")
+    panes = df.groupBy(*keys, align_down(micros(ts), slide_us).alias("_hi")).agg(F.count(F.lit(1)).alias("_n"))
+    return panes.withColumn("_lo", F.col("_hi") - F.lit(size_us - slide_us))
+
+
+def equal_runs(spans: DataFrame, keys: Sequence[str], slide_us: int) -> DataFrame:
+    """Add up counts ``_n`` that each hold for the window starts from ``_lo`` to ``_hi``.
+
+    Returns runs of successive starts with the same count above 0: ``_from``, ``_until`` (after the last) and ``_sum``."""
+    changes = F.array(
+        F.struct(F.col("_lo").alias("_from"), F.col("_n").alias("_change")),
+        # An empty span, with its end before its start, changes nothing.
+        F.struct(F.greatest(F.col("_hi") + F.lit(slide_us), "_lo").alias("_from"), (-F.col("_n")).alias("_change")),
+    )
+    # Spans are dealt out by key before each of them becomes two changes.
+    steps = spans.select(*keys, "_lo", "_hi", "_n").repartition(*keys) \
+        .select(*keys, F.inline(changes))
+    along = Window.partitionBy(*keys).orderBy("_from")
+    return steps.select(
+        *keys, "_from", F.lead("_from").over(along).alias("_until"),
+        F.sum("_change").over(along.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_sum"),
+    ).where((F.col("_from") < F.col("_until")) & (F.col("_sum") > 0))
+
+
+def counts_per_start(runs: DataFrame, keys: Sequence[str], slide_us: int, name: str) -> DataFrame:
+    """One row per key and window start (``_start_us``) of :func:`equal_runs`."""
+    starts = F.sequence(F.col("_from"), F.col("_until") - F.lit(slide_us), F.lit(slide_us))
+    return runs.select(*keys, F.explode(starts).alias("_start_us"), F.col("_sum").alias(name))

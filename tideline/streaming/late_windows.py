@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions.timeseries import HOUR, MINUTE, SECOND, align_down, from_micros, micros
-from tideline.operators.ranking import top_n_per_start
 from tideline.operators.scan import join_null_safe
+from tideline.operators.topk import top_n_of_spans
 from tideline.streaming.runner import read_batches, run, start
 
 RANKED_SCHEMA = "window_start timestamp, window_end timestamp, rank int, item_id string, cnt bigint"
@@ -94,11 +94,9 @@ def hot_items_stream_of(pv: DataFrame, out: str, delay_us: int = 0, n: int = 3,
         if still_open != opened:
             low = F.col("first_start") if opened is None else F.greatest("first_start", F.lit(opened))
             high = F.least(F.col("pane"), F.lit(still_open - slide_us))
-            ending = log.read(latest).select("item_id", "n", low.alias("low"), high.alias("high")).where("low <= high")
-            counts = ending.select(
-                "item_id", F.explode(F.sequence("low", "high", F.lit(slide_us))).alias("_start_us"), "n",
-            ).groupBy("item_id", "_start_us").agg(F.sum("n").alias("cnt"))
-            top_n_per_start(counts, "item_id", size_us, n).write.mode("overwrite").parquet(
+            ending = log.read(latest).select("item_id", low.alias("_lo"), high.alias("_hi"), F.col("n").alias("_n")) \
+                .where("_lo <= _hi")
+            top_n_of_spans(ending, "item_id", size_us, slide_us, n).write.mode("overwrite").parquet(
                 f"{out}/ranked/batch={batch_id}")
         log.keep(batch_id, {b: last for b, last in latest.items() if last >= still_open})
 
