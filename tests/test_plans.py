@@ -1,6 +1,8 @@
 """Physical plans: native jobs stay in the JVM, scans prune and push down,
 and ordered scans of large groups are split into blocks."""
 
+import re
+
 import pytest
 
 from tideline.plans import behavior, clicks, patterns, reconcile, running
@@ -51,3 +53,10 @@ def test_reconciliation_reads_each_feed_once_and_shuffles_once(spark, sf001):
     assert plan.count("FileScan parquet") == 2 and "Join" not in plan
     executed = _plan(reconcile.reconcile_feeds(spark, sf001))
     assert executed.count("Exchange hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("job", [
+    behavior.hot_items_top3,
+])
+def test_rankings_hold_no_row_per_item_and_window(spark, sf001, job):
+    assert not re.search(r"keys=\[item_id#\d+, (_start_us|hop_start)#", _plan(job(spark, sf001)))

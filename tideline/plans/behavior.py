@@ -39,18 +39,17 @@ def sliding_user_counts(spark: SparkSession, folder: str) -> DataFrame:
     return sliding_counts(rows, "ts", WINDOW, SLIDE, ["user_id"])
 
 
-def hot_items_top3(spark: SparkSession, folder: str, prune: bool | None = None) -> DataFrame:
+def hot_items_top3(spark: SparkSession, folder: str, prune: bool = True) -> DataFrame:
     """The three most viewed items of every sliding window (count desc, item asc).
 
-    Large inputs are pruned to the items that can reach a window's top three
-    before counting (see :mod:`tideline.operators.topk`); the result is the
-    same.
+    Only items that reach the count of a window's third place are ranked (see
+    :mod:`tideline.operators.topk`); without ``prune`` all are, with the same result.
     """
     pv = page_views(spark, folder).select("item_id", "ts")
     return top_n_per_sliding_window(pv, "ts", "item_id", WINDOW, SLIDE, TOP, prune)
 
 
-def category_hot_top3(spark: SparkSession, folder: str, prune: bool | None = None) -> DataFrame:
+def category_hot_top3(spark: SparkSession, folder: str, prune: bool = True) -> DataFrame:
     """The three most viewed categories of every sliding window."""
     pv = page_views(spark, folder).where(F.col("category_id").isNotNull()).select("category_id", "ts")
     return top_n_per_sliding_window(pv, "ts", "category_id", WINDOW, SLIDE, TOP, prune)
