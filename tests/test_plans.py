@@ -55,6 +55,11 @@ def test_reconciliation_reads_each_feed_once_and_shuffles_once(spark, sf001):
     assert executed.count("Exchange hashpartitioning") == 1
 
 
+def test_sliding_counts_are_written_as_they_are_spread_over_windows(spark, sf001):
+    above = _plan(behavior.sliding_item_counts(spark, sf001)).split("Generate explode")[0]
+    assert "Exchange" not in above and "Aggregate" not in above
+
+
 @pytest.mark.parametrize("job", [
     behavior.hot_items_top3,
 ])

@@ -6,6 +6,11 @@ counts are fanned out to the ``size / slide`` windows that contain them. At
 scale this hashes every raw row once instead of once per window, and a hot
 key (one item in a tenth of all rows) collapses into a few pane rows before
 any shuffle.
+
+The pane counts are not added up window by window. A pane raises the count of
+its key at the first window that contains it and lowers it after the last one,
+so a running sum over these two changes gives all counts, and a task holds two
+rows per pane instead of one per window.
 """
 
 from __future__ import annotations
@@ -58,34 +63,13 @@ def sliding_counts(
     multiple of ``slide_us`` and that contain its time; windows without rows
     give nothing.
     """
-    if size_us % slide_us:
-        raise ValueError("window size must be a whole number of slides")
-    return with_window_bounds(sliding_start_counts(df, ts, size_us, slide_us, keys, name), size_us, keys, name)
-
-
-def sliding_start_counts(
-    df: DataFrame, ts: str, size_us: int, slide_us: int, keys: Sequence[str], name: str = "cnt"
-) -> DataFrame:
-    """Like :func:`sliding_counts`, with the window start as epoch microseconds
-    in ``_start_us`` (cheaper to sort and rank on than two timestamps)."""
-    if size_us % slide_us:
-        raise ValueError("window size must be a whole number of slides")
-    panes = df.groupBy(*keys, align_down(micros(ts), slide_us).alias("_pane")).agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    reach = size_us - slide_us
-    starts = F.sequence(F.col("_pane") - F.lit(reach), F.col("_pane"), F.lit(slide_us))
-    fanned = panes.select(*keys, F.explode(starts).alias("_start_us"), "_n")
-    return fanned.groupBy(*keys, "_start_us").agg(F.sum("_n").alias(name))
-
-
-def with_window_bounds(counts: DataFrame, size_us: int, keys: Sequence[str], name: str) -> DataFrame:
-    """Replace ``_start_us`` by ``window_start`` and ``window_end`` timestamps."""
+    runs = equal_runs(pane_spans(df, ts, size_us, slide_us, keys), keys, slide_us)
+    counts = counts_per_start(runs, keys, slide_us, name)
     return counts.select(
         from_micros(F.col("_start_us")).alias("window_start"),
         from_micros(F.col("_start_us") + F.lit(size_us)).alias("window_end"),
         *keys,
-        F.col(name),
+        name,
     )
 
 
@@ -120,3 +104,13 @@ def counts_per_start(runs: DataFrame, keys: Sequence[str], slide_us: int, name:
     """One row per key and window start (``_start_us``) of :func:`equal_runs`."""
     starts = F.sequence(F.col("_from"), F.col("_until") - F.lit(slide_us), F.lit(slide_us))
     return runs.select(*keys, F.explode(starts).alias("_start_us"), F.col("_sum").alias(name))
+
+
+def with_window_bounds(counts: DataFrame, size_us: int, keys: Sequence[str], name: str) -> DataFrame:
+    """Replace ``_start_us`` by ``window_start`` and ``window_end`` timestamps."""
+    return counts.select(
+        from_micros(F.col("_start_us")).alias("window_start"),
+        from_micros(F.col("_start_us") + F.lit(size_us)).alias("window_end"),
+        *keys,
+        F.col(name),
+    )
