@@ -61,7 +61,7 @@ def test_sliding_counts_are_written_as_they_are_spread_over_windows(spark, sf001
 
 
 @pytest.mark.parametrize("job", [
-    behavior.hot_items_top3, behavior.hot_items_report,
+    behavior.hot_items_top3, behavior.hot_items_report, behavior.hot_items_sql_top3,
 ])
 def test_rankings_hold_no_row_per_item_and_window(spark, sf001, job):
     assert not re.search(r"keys=\[item_id#\d+, (_start_us|hop_start)#", _plan(job(spark, sf001)))

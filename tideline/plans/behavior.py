@@ -62,23 +62,35 @@ def hot_items_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 HOT_ITEMS_SQL = """
-SELECT item_id, item_count, window_end, row_num
+WITH pane AS (
+  SELECT /*+ REPARTITION(item_id) */ item_id, pane.start AS start, n
+  FROM (SELECT item_id, window(ts, '5 minutes') AS pane, count(*) AS n FROM {view} GROUP BY item_id, window(ts, '5 minutes'))
+), change AS (
+  SELECT item_id, inline(array(struct(start - INTERVAL 55 MINUTES AS since, n AS views),
+                               struct(start + INTERVAL 5 MINUTES AS since, -n AS views)))
+  FROM pane
+), run AS (
+  SELECT item_id, since, lead(since) OVER (PARTITION BY item_id ORDER BY since) AS until,
+         sum(views) OVER (PARTITION BY item_id ORDER BY since ROWS UNBOUNDED PRECEDING) AS item_count
+  FROM change
+), hop AS (
+  SELECT item_id, item_count, explode(sequence(since, until - INTERVAL 5 MINUTES, INTERVAL 5 MINUTES)) AS hop_start
+  FROM run WHERE since < until AND item_count > 0
+), tally AS (
+  SELECT hop_start, item_count, count(*) AS items FROM hop GROUP BY hop_start, item_count
+), third AS (
+  SELECT hop_start, min(item_count) AS least
+  FROM (SELECT hop_start, item_count,
+               sum(items) OVER (PARTITION BY hop_start ORDER BY item_count DESC ROWS UNBOUNDED PRECEDING) - items AS above
+        FROM tally)
+  WHERE above < 3 GROUP BY hop_start
+)
+SELECT item_id, item_count, hop_start + INTERVAL 1 HOUR AS window_end, row_num
 FROM (
-  SELECT item_id, item_count, window_end,
-         row_number() OVER (PARTITION BY window_end ORDER BY item_count DESC, item_id ASC) AS row_num
-  FROM (
-    SELECT item_id, sum(n) AS item_count, hop_start + INTERVAL 1 HOUR AS window_end
-    FROM (
-      SELECT item_id, n,
-             explode(sequence(pane.start - INTERVAL 55 MINUTES, pane.start, INTERVAL 5 MINUTES)) AS hop_start
-      FROM (
-        SELECT item_id, window(ts, '5 minutes') AS pane, count(*) AS n
-        FROM {view}
-        GROUP BY item_id, window(ts, '5 minutes')
-      )
-    )
-    GROUP BY item_id, hop_start
-  )
+  SELECT /*+ BROADCAST(third) */ item_id, item_count, hop_start,
+         row_number() OVER (PARTITION BY hop_start ORDER BY item_count DESC, item_id ASC) AS row_num
+  FROM hop JOIN third USING (hop_start)
+  WHERE item_count >= least
 )
 WHERE row_num <= 3
 """
@@ -87,9 +99,9 @@ WHERE row_num <= 3
 def hot_items_sql_top3(spark: SparkSession, folder: str, view: str = "behavior_pv") -> DataFrame:
     """The hot-items ranking as one Spark SQL statement over a registered view.
 
-    The statement counts 5-minute panes first and spreads each pane's count
-    over the twelve 1-hour hopping windows that contain it, so raw rows are
-    aggregated once rather than once per window.
+    The statement counts 5-minute panes first. A running sum over what each pane
+    adds to an item's count, and takes away an hour later, gives the counts of all
+    hopping windows. Only items that reach a window's third-highest count are numbered.
 
     The view holds the page-view rows with ``ts`` declared as their event-time
     column (a zero-delay watermark, which a batch query ignores and a
