@@ -6,7 +6,7 @@ import re
 import pytest
 
 from tideline.plans import behavior, clicks, patterns, reconcile, running
-from tideline.plans.lateness import event_time_audit
+from tideline.plans.lateness import event_time_audit, hot_items_with_late_rows
 from tideline.plans.running import running_sum_per_key
 from tideline.sources.tables import read_table
 
@@ -61,7 +61,7 @@ def test_sliding_counts_are_written_as_they_are_spread_over_windows(spark, sf001
 
 
 @pytest.mark.parametrize("job", [
-    behavior.hot_items_top3, behavior.hot_items_report, behavior.hot_items_sql_top3,
+    behavior.hot_items_top3, behavior.hot_items_report, behavior.hot_items_sql_top3, hot_items_with_late_rows,
 ])
 def test_rankings_hold_no_row_per_item_and_window(spark, sf001, job):
     assert not re.search(r"keys=\[item_id#\d+, (_start_us|hop_start)#", _plan(job(spark, sf001)))

@@ -38,19 +38,6 @@ def top_n_per_window(
     return ranked.select("window_start", "window_end", rank_col, key, count_col)
 
 
-def top_n_per_start(
-    counts: DataFrame, key: str, size_us: int, n: int = 3, count_col: str = "cnt", rank_col: str = "rank"
-) -> DataFrame:
-    """As :func:`top_n_per_window` for counts keyed by ``_start_us``; the
-    ranking sorts on one long and timestamps are built for kept rows only."""
-    from tideline.operators.windows import with_window_bounds
-
-    ranked = top_n(counts, ["_start_us"], [F.desc(count_col), F.asc(key)], n, rank_col)
-    out = with_window_bounds(ranked.select("_start_us", key, count_col, rank_col), size_us, [key, rank_col],
-                             count_col)
-    return out.select("window_start", "window_end", rank_col, key, count_col)
-
-
 def leaderboard_text(
     ranked: DataFrame, key: str, count_col: str = "cnt", rank_col: str = "rank"
 ) -> DataFrame:

@@ -104,13 +104,3 @@ def counts_per_start(runs: DataFrame, keys: Sequence[str], slide_us: int, name:
     """One row per key and window start (``_start_us``) of :func:`equal_runs`."""
     starts = F.sequence(F.col("_from"), F.col("_until") - F.lit(slide_us), F.lit(slide_us))
     return runs.select(*keys, F.explode(starts).alias("_start_us"), F.col("_sum").alias(name))
-
-
-def with_window_bounds(counts: DataFrame, size_us: int, keys: Sequence[str], name: str) -> DataFrame:
-    """Replace ``_start_us`` by ``window_start`` and ``window_end`` timestamps."""
-    return counts.select(
-        from_micros(F.col("_start_us")).alias("window_start"),
-        from_micros(F.col("_start_us") + F.lit(size_us)).alias("window_end"),
-        *keys,
-        F.col(name),
-    )

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tideline.functions.timeseries import HOUR, MILLISECOND, MINUTE, SECOND, align_down, from_micros, micros
-from tideline.operators.ranking import top_n_per_start
 from tideline.operators.scan import running
+from tideline.operators.topk import top_n_of_spans
 from tideline.plans.ingest import keyed_rows
 from tideline.session import run_dir
 from tideline.sources.tables import read_table
@@ -221,13 +221,9 @@ def hot_items_late_aware(pv: DataFrame, work: str, side_path: str | None = None,
             )).alias("_s"),
         ).select("seq", from_micros(F.col("_s") + F.lit(size_us)).alias("window_end"))
         late.write.mode("overwrite").parquet(side_path)
-    counted = staged.where(F.col("_lo") <= F.col("_pane"))
-    panes = counted.groupBy("item_id", "_pane", "_lo").agg(F.count(F.lit(1)).alias("_n"))
-    fanned = panes.select(
-        "item_id", F.explode(F.sequence(F.col("_lo"), F.col("_pane"), F.lit(slide_us))).alias("_start_us"), "_n"
-    )
-    counts = fanned.groupBy("item_id", "_start_us").agg(F.sum("_n").alias("cnt"))
-    return top_n_per_start(counts, "item_id", size_us, n)
+    spans = staged.where(F.col("_lo") <= F.col("_pane")).groupBy("item_id", "_lo", F.col("_pane").alias("_hi")) \
+        .agg(F.count(F.lit(1)).alias("_n"))
+    return top_n_of_spans(spans, "item_id", size_us, slide_us, n)
 
 
 def hot_items_with_late_rows(spark: SparkSession, folder: str) -> DataFrame:
