@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -76,6 +77,22 @@ def test_a_summary_loses_no_frequent_key():
     assert all(n <= truth[k] <= n + summary.error for k, n in zip(held.tolist(), counts.tolist()))
 
 
+def test_phrases_of_a_large_batch_are_held_in_parts():
+    pick = np.random.default_rng(5)
+    texts = [" ".join(map(str, pick.integers(0, 50_000, 400))) for _ in range(4_000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts), pa.array(["en"] * len(texts))], ["text", "lang"])
+    found = 0
+    tracemalloc.start()
+    try:
+        for words, _, lang_of in phrases._slices_with_languages([batch], "text", "lang"):
+            found += sum(len(keys) for _, keys in phrases.phrase_keys(words, lang_of.astype(np.uint64), 3))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == len(texts) * (400 + 399 + 398)
+    assert peak < 10 * batch.nbytes
+
+
 def test_words_equal_a_regular_expression():
     texts = ["", None, "Ab,c", "d", " e", "f ", "É数 x,,y", "  ", "Z"]
     batch = pa.RecordBatch.from_arrays([pa.array(["left out", *texts])], ["text"]).slice(1)

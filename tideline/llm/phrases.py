@@ -28,6 +28,8 @@ KINDS = byte_kinds(b" \t", b".,;:!?\n\v\f\r")
 NO_LANGUAGE = "und"
 # Bytes of text for each hash partition; it has at most as many phrases of one to three words, mostly a third.
 PARTITION_BYTES = 4 << 20
+# Bytes of text whose phrases are held at a time. Python keeps much of what its largest arrays took.
+SLICE_BYTES = 2 << 20
 # Counters of a summary for each that mass / threshold asks for: more let fewer rare phrases through.
 SPARE = 4
 # Bits of the filter for each key, its largest size (32 MB) and how many bits a key sets.
@@ -67,7 +69,7 @@ def phrase_keys(words: Words, languages: np.ndarray, longest: int) -> list[tuple
 def _slices_with_languages(batches, text_col: str, lang_col: str):
     """Each slice's words, the languages in it, and each text's place among them."""
     for batch in batches:
-        for part in slices(batch, text_col):
+        for part in slices(batch, text_col, SLICE_BYTES):
             langs = part.column(lang_col).fill_null(NO_LANGUAGE).dictionary_encode()
             yield split_words(part.column(text_col), KINDS), langs.dictionary.to_pylist(), langs.indices.to_numpy()
 
