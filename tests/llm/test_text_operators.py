@@ -163,6 +163,21 @@ def test_word_ids_equal_the_tokenizers_own(tokenizer):
     any_text()
 
 
+def test_a_repeated_word_is_looked_up_once(tokenizer):
+    looked_up = []
+
+    class Counted(packing.WordIds):
+        def __getitem__(self, word):
+            looked_up.append(word)
+            return super().__getitem__(word)
+
+    texts = ["one word and one more", "More of one word"] * 20
+    ids = list(Counted(tokenizer.to_str()).of_texts(texts))
+    assert [np.frombuffer(i, "<u4").tolist() for i in ids] == [
+        tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert sorted(looked_up) == [b"and", b"more", b"of", b"one", b"word"]
+
+
 def test_packing_places_every_token_once(spark, tokenizer):
     rows = [(i, t, None) for i, t in enumerate(ODD_TEXTS)] + [(90, None, None), (91, "long text " * 9000, None)]
     pieces = packing.token_pieces(spark.createDataFrame(rows, DOCS), capacity=256)

@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import os
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,25 +48,45 @@ class WordIds(dict):
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         rest = [b for b in range(256) if b not in printable]
         self.spelling = {b: 256 + i for i, b in enumerate(rest)}
+        self.id_bytes = [i.to_bytes(4, "little") for i in range(max(self.tokenizer.get_vocab().values()) + 1)]
 
     def __missing__(self, word: bytes) -> bytes:
-        text = word.decode()
-        if text.isalpha() and text == text.lower() and unicodedata.is_normalized("NFC", text):
-            # Lower-case letters only: normalizing and splitting would change nothing.
-            ids = [t.id for t in self.model.tokenize(word.decode("latin-1").translate(self.spelling))]
-        elif text[-1:] in (".", ",") and text[:-1].isalpha():
-            self[word] = self[word[:-1]] + self[word[-1:]]
-            return self[word]
+        # Most new words are plain: lower-case ASCII letters, which byte-level models spell as themselves.
+        if word.isalpha() and word.islower():
+            ids = self.merged(word.decode())
+        elif word[-1:] in (b".", b",") and word[:-1].decode().isalpha():
+            ids = self[word[:-1]] + self[word[-1:]]
         else:
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        self[word] = np.array(ids, "<u4").tobytes()
-        return self[word]
+            text = word.decode()
+            if text.isalpha() and text == text.lower() and unicodedata.is_normalized("NFC", text):
+                # Lower-case letters only: normalizing and splitting would change nothing.
+                ids = self.merged(word.decode("latin-1").translate(self.spelling))
+            else:
+                ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        self[word] = ids
+        return ids
+
+    def merged(self, spelled: str) -> bytes:
+        """Ids of one word in the model's own spelling."""
+        return b"".join([self.id_bytes[t.id] for t in self.model.tokenize(spelled)])
 
     def of_text(self, text: str) -> bytes:
-        data = text.encode()
-        if b"<|" not in data:  # special tokens are told by case
-            data = data.lower()
-        return b"".join(map(self.__getitem__, data.replace(b"\n", b" ").split(b" ")))
+        return next(self.of_texts([text]))
+
+    def of_texts(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """Ids of each text. A word that comes again in the same call is looked up only once."""
+        data = [text.encode() for text in texts]
+        # Special tokens are told by case.
+        data = [(text if b"<|" in text else text.lower()).replace(b"\n", b" ") for text in data]
+        words = pc.split_pattern(pa.array(data, pa.large_binary()), pattern=" ")
+        told = words.values.dictionary_encode()
+        ids = [self[word] for word in told.dictionary.to_numpy(zero_copy_only=False)]
+        placed = pa.array(ids, pa.large_binary()).take(told.indices)
+        _, offsets, joined = placed.buffers()
+        ends = np.frombuffer(offsets, np.int64)[words.offsets.to_numpy()].tolist()
+        joined = memoryview(joined or b"")
+        for start, end in zip(ends, ends[1:]):
+            yield bytes(joined[start:end])
 
 
 @lru_cache(1)
@@ -132,8 +153,8 @@ def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             if len(words) > CACHED_WORDS:
                 words.clear()
             row, starts, lengths, ids, totals = [], [], [], [], []
-            for i, text in enumerate(batch.column(1)):
-                data = words.of_text(text.as_py() or "") + end
+            for i, data in enumerate(words.of_texts(text.as_py() or "" for text in batch.column(1))):
+                data += end
                 total = len(data) // 4
                 for start, length in cut_up(total, capacity):
                     row.append(i)
