@@ -79,3 +79,17 @@ def test_sketches_of_partial_inputs_merge_into_the_whole(spark, sf001):
         return {r["_w"]: r["e"] for r in df.select("_w", F.hll_sketch_estimate("sketch").alias("e")).collect()}
 
     assert estimates(merged) == estimates(whole) and len(estimates(whole)) > 0
+
+
+def test_steady_items_win_windows_without_leading_a_pane(spark):
+    from tideline.operators.topk import top_n_per_sliding_window
+
+    # Every pane of 10 has three leaders of its own with 3 views; "a" to "d" have 1 or 2 in each.
+    rows = [(f"{pane}-{i}", pane * 10 + i) for pane in range(8) for i in range(3) for _ in range(3)]
+    rows += [(item, pane * 10) for pane in range(8) for item, n in zip("abcd", (2, 2, 1, 1)) for _ in range(n)]
+    rows += [("alone", 500), (None, 500), ("alone", 510)]
+    views = spark.createDataFrame(rows, "item string, at long").select("item", F.timestamp_micros("at").alias("ts"))
+    pruned, whole = (
+        sorted(map(repr, top_n_per_sliding_window(views, "ts", "item", 40, 10, 3, prune).collect()))
+        for prune in (True, False))
+    assert pruned == whole and any("'a', cnt=8" in row for row in pruned) and any("item=None" in row for row in pruned)

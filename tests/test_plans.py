@@ -65,3 +65,8 @@ def test_sliding_counts_are_written_as_they_are_spread_over_windows(spark, sf001
 ])
 def test_rankings_hold_no_row_per_item_and_window(spark, sf001, job):
     assert not re.search(r"keys=\[item_id#\d+, (_start_us|hop_start)#", _plan(job(spark, sf001)))
+
+
+@pytest.mark.parametrize("job", [behavior.hot_items_top3, behavior.hot_items_report])
+def test_places_are_told_from_the_leaders_of_each_pane(spark, sf001, job):
+    assert re.search(r"WindowGroupLimit \[_lo#\d+L, _hi#\d+L\]", _plan(job(spark, sf001)))
