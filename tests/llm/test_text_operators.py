@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -91,6 +92,32 @@ def test_near_links_connect_what_brute_force_connects(spark, leaf_rows):
     assert len(set(zip(got, want))) == len(set(got)) == len(set(want))
 
 
+def leaf_links(stored, visitors, radius=4):
+    frame = lambda name, prints: pd.DataFrame({name: np.array(prints, np.uint64).view(np.int64)})
+    return simhash._links(radius)(None, frame("print", stored), frame("visitor", visitors)).to_numpy().tolist()
+
+
+def test_a_leaf_compares_few_of_its_fingerprints(monkeypatch):
+    prints = np.random.default_rng(4).integers(0, 2**64, 8192, np.uint64)
+    prints[1:400:2] = prints[:400:2] ^ np.uint64(2**63 + 2**40 + 2**20 + 1)
+    compared, count = [], np.bitwise_count
+    monkeypatch.setattr(np, "bitwise_count", lambda x: compared.append(x.size) or count(x))
+    links = leaf_links(prints, prints)
+    signed = prints.view(np.int64).reshape(-1, 2)[:200]
+    assert sorted(links) == sorted([int(max(pair)), int(min(pair))] for pair in signed)
+    assert sum(compared) < len(prints)**2 / 4
+
+
+@pytest.mark.parametrize("radius", [0, 1, 4, 64])
+def test_many_near_copies_in_a_leaf_get_one_link_each(radius):
+    prints = [0, *(1 << i for i in range(64)), *(3 << i for i in range(0, 63, 7)), 2**64 - 1]
+    links = leaf_links(prints, prints * 5, radius)
+    signed = np.array(prints, np.uint64).view(np.int64).tolist()
+    near = signed if radius == 64 else signed[:-1] if radius else []
+    assert sorted(links) == sorted([p, min(near)] for p in near if p != min(near))
+    assert leaf_links([], prints, radius) == leaf_links(prints, [], radius) == []
+
+
 def test_a_long_chain_is_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(900, 901)], "a bigint, b bigint")
     roots = {r["node"]: r["root"] for r in simhash.connected(links).collect()}

simhash: compare fingerprints only with those that share a band of bits

Symptom: Grouping near-duplicates spent most of its CPU time outside the JVM, and the share of the search grew with the number of texts.
Evidence: Over 0.51 GB of documents the tasks that search the tree's leaves took 51 s, the longest 11 s; they compared every visitor of a leaf with all of its fingerprints.
Fix: Fingerprints within 4 bits of each other are equal in at least one of 5 bands of bits, so a leaf is sorted by each band in turn and only neighbours in that order are compared. The tree still decides which leaves are searched, no pair is missed, and each fingerprint gets one link per leaf.
Effect: at 0.6 GB of input CPU 487 -> 414 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 107 -> 107 MB; at 6 GB of input CPU 7511 -> 2127 s, shuffle 1.56 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 6.99 -> 6.99 GB, longest task 317 -> 40 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 0.6 GB of input CPU 302 -> 292 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 115 -> 111 MB.

@@ -4,8 +4,9 @@ A text's fingerprint has a bit set where most of its word shingles' hashes have
 it set, so similar texts differ in few bits. A vantage-point tree splits all
 fingerprints by their distance from chosen points. By the triangle inequality, a
 fingerprint within ``radius`` of another can lie across a split only if it is
-itself within ``radius`` of the border, so each one is compared with its own
-leaf and the leaves beyond near borders, and no pair is missed.
+itself within ``radius`` of the border, so each one is looked up in its own
+leaf and the leaves beyond near borders, and no pair is missed. In a leaf it is
+compared only with those that have one of ``radius + 1`` bands of bits in common.
 """
 
 from __future__ import annotations
@@ -88,27 +89,53 @@ class VantageTree:
         return row, node
 
 
+def _roots(pairs: np.ndarray) -> np.ndarray:
+    """Each member of ``pairs`` beside the smallest one that chains of pairs connect it to."""
+    members, ends = np.unique(pairs, return_inverse=True)
+    a, b = ends.reshape(-1, 2).T
+    root = np.arange(len(members))
+    while True:
+        lower, lowest = root.copy(), np.minimum(root[a], root[b])
+        np.minimum.at(lower, a, lowest)
+        np.minimum.at(lower, b, lowest)
+        lower = lower[lower]
+        if (lower == root).all():
+            return np.stack([members, members[root]], axis=1)
+        root = lower
+
+
 def _links(radius: int):
+    # Of ``radius + 1`` bands of bits, fingerprints within ``radius`` have at least one in common.
+    borders = np.linspace(0, 64, radius + 2).astype(int).tolist()
+    bands = [np.uint64(2**end - 2**start) for start, end in zip(borders, borders[1:])]
+
     def search(key, stored: pd.DataFrame, visitors: pd.DataFrame) -> pd.DataFrame:
         """Enough links to connect all within ``radius``: each to the smallest member of its group."""
-        inside = np.sort(stored["print"].to_numpy())
+        members, guests = stored["print"].to_numpy().view(np.uint64), visitors["visitor"].to_numpy().view(np.uint64)
         found = []
-        for at in range(0, len(visitors) if len(inside) else 0, 256):
-            asked = visitors["visitor"].to_numpy()[at:at + 256]
-            near = np.bitwise_count(asked.view(np.uint64)[:, None] ^ inside.view(np.uint64)[None, :]) <= radius
-            rows, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
-            near = near[np.ix_(rows, columns)]
-            label, none = np.arange(len(columns)), len(columns)
-            while len(columns):
-                lowest = np.where(near, label, none).min(axis=1)
-                lower = np.where(near, lowest[:, None], none).min(axis=0)
-                if (lower == label).all():
-                    break
-                label = lower
-            if len(columns):
-                found.append(np.stack([asked[rows], inside[columns[lowest]]], axis=1))
-                found.append(np.stack([inside[columns], inside[columns[label]]], axis=1))
-        pairs = np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 2), np.int64)
+        for band in bands if len(members) else ():
+            # In order of the band, those that share it with a block of visitors lie side by side.
+            members, guests = members[np.argsort(members & band)], guests[np.argsort(guests & band)]
+            shared = members & band
+            for at in range(0, len(guests), 256):
+                asked = guests[at:at + 256]
+                first = np.searchsorted(shared, asked[0] & band)
+                inside = members[first:np.searchsorted(shared, asked[-1] & band, side="right")]
+                apart = np.bitwise_count(asked[:, None] ^ inside[None, :])
+                near = (apart > 0) & (apart <= radius)
+                rows, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
+                near = near[np.ix_(rows, columns)]
+                label, none = np.arange(len(columns)), len(columns)
+                while len(columns):
+                    lowest = np.where(near, label, none).min(axis=1)
+                    lower = np.where(near, lowest[:, None], none).min(axis=0)
+                    if (lower == label).all():
+                        break
+                    label = lower
+                if len(columns):
+                    found.append(np.stack([asked[rows], inside[columns[lowest]]], axis=1))
+                    found.append(np.stack([inside[columns], inside[columns[label]]], axis=1))
+        pairs = _roots(np.concatenate(found).view(np.int64)) if found else np.zeros((0, 2), np.int64)
         return pd.DataFrame(pairs[pairs[:, 0] != pairs[:, 1]], columns=["a", "b"])
 
     return search
