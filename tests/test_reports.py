@@ -1,6 +1,7 @@
 """Reports over orders, visits and shoppers, scans cut into small blocks, and machines against a plain walk."""
 
 import random
+import re
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -10,7 +11,7 @@ from tests.compare import assert_same, duck, spark_rows
 from tideline.operators.asof import as_of_join
 from tideline.operators.machines import run_machines
 from tideline.plans import patterns, settlement, shoppers, visits
-from tideline.sources.tables import read_table
+from tideline.sources.tables import SCHEMAS, read_table
 
 CASES = [
     (settlement.payment_settlement_daily, settlement.PAYMENT_SETTLEMENT_SQL),
@@ -61,6 +62,33 @@ def test_as_of_join_finds_the_latest_row(spark, keys, block):
     assert got == want
 
 
+def test_the_slot_report_shuffles_the_clicks_once(spark, sf001, monkeypatch):
+    monkeypatch.setattr(visits, "SLOT_BLOCK", 500)
+    report = visits.ad_slot_report(spark, sf001)
+    assert_same(report, sf001, visits.AD_SLOT_SQL)
+    report.collect()
+    plan = report._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    by_click = [line for line in plan.splitlines() if re.search(r"Exchange hashpartitioning\(user#\d+, url#\d+, theme#", line)]
+    assert "_blk" in plan and "InMemoryTableScan" not in plan
+    assert sum("ReusedExchange" not in line for line in by_click) == 1
+
+
+@pytest.mark.parametrize("block", [2, 250_000])
+def test_the_slot_report_takes_odd_rows_and_redeliveries(spark, tmp_path, monkeypatch, block):
+    monkeypatch.setattr(visits, "SLOT_BLOCK", block)
+    at = lambda second: START + timedelta(seconds=second)
+    auctions = [(1, "/a", 5, at(10)), (2, "/b", 7, at(20)), (3, "/b", 7, at(20)), (4, "", 1, at(40)), (5, "/a", 3, at(50)),
+                (6, "/c", 2, at(50)), (7, "/d", None, at(90)), (8, None, 4, at(95))]
+    clicks = [("u", "/a", 5), ("u", "/a", 10), ("u", "/a", 10), ("v", "/a", 19), ("u", "/a", 20), (None, "/b", 39), ("u", "/b", 30),
+              ("u", "", 45), ("v", None, 45), ("u", "/c", 60), ("u", "/c", 61), ("u", "/a", 60), ("w", "/d", 90), ("w", None, 99)]
+    spark.createDataFrame(auctions, SCHEMAS["slot_auctions"]).write.parquet(f"{tmp_path}/slot_auctions.parquet")
+    spark.createDataFrame([(i, user, url, None, at(t), at(t)) for i, (user, url, t) in enumerate(clicks)],
+                          SCHEMAS["click_log"]).write.parquet(f"{tmp_path}/click_log.parquet")
+    got = visits.ad_slot_report(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, got)) == [
+        ("/a", 2, 8, 2, 2, 4.0), ("/b", 1, 7, 2, 1, 3.5), ("/c", 1, 2, 2, 1, 1.0), ("/d", 1, None, 1, 1, None)]
+
+
 @pytest.mark.parametrize("block", [3, None])
 def test_a_late_click_joins_two_visits(spark, block):
     at = lambda minute: START + timedelta(minutes=minute)

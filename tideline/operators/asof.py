ad_slot_report: shuffle the clicks and auctions once instead of three times

Symptom: The report of the advertising slot shuffled several times as much as it read.
Evidence: Over 0.03 GB it wrote and read 223 MB of shuffle data each. Redeliveries were removed three times over: to size the blocks of the ordered scan, to carry the shown page from block to block, and for the scan itself.
Fix: Blocks are sized by the times of all deliveries, which needs no shuffle. Scans over a whole feed no longer count their blocks in a job of their own, as there are never more than can be broadcast, so Spark reuses the shuffled rows for the carried values. The as-of join holds the columns of its rows one by one, so that unused ones are left out.
Effect: at 1 GB of input CPU 515 -> 392 s, shuffle 2.35 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.39 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 1747 -> 1256 s, shuffle 14.21 -> 7.48 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 2.33 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 467 -> 382 s, shuffle 2.29 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.39 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -17,23 +17,27 @@ from tideline.operators.scan import running
 
 
 def as_of_join(rows: DataFrame, control: DataFrame, keys: Sequence[str], ts: str, tie: Sequence[str],
-               values: Sequence[str], rows_per_block: int | None = None) -> DataFrame:
+               values: Sequence[str], rows_per_block: int | None = None,
+               width: int | DataFrame | None | str = "auto") -> DataFrame:
     """``rows`` with ``values`` of the latest row of ``control`` that has the same ``keys`` and a ``ts``
     not after theirs; null where there is none.
 
     Without ``keys`` the whole control feed holds for every row. Among control rows of one time the
-    one with the greatest ``tie`` columns holds. Null keys are equal; rows without a time find nothing."""
+    one with the greatest ``tie`` columns holds. Null keys are equal; rows without a time find nothing.
+    ``width`` is as in :func:`tideline.operators.scan.running`, for times in microseconds."""
     keys = list(keys)
     state = F.struct(micros(ts).alias("us"), *tie, *[F.col(v).alias(f"_{v}") for v in values])
-    held = [c for c in rows.columns]
+    # Columns of their own, as Spark leaves out those that nothing reads later.
+    held = {c: f"_of_{c}" for c in rows.columns}
     changes = control.where(F.col(ts).isNotNull()).select(
         *keys, micros(ts).alias("_us"), F.lit(0).alias("_side"), state.alias("_state"))
-    asked = rows.select(*keys, micros(ts).alias("_us"), F.lit(1).alias("_side"), F.struct(*held).alias("_row"))
+    asked = rows.select(*keys, micros(ts).alias("_us"), F.lit(1).alias("_side"), *[F.col(c).alias(name) for c, name in held.items()])
     merged = changes.unionByName(asked, allowMissingColumns=True)
     # Times rise along the scan, so the greatest state so far is the latest one.
     scanned = running(merged, keys, [F.col("_us"), F.col("_side")], F.col("_us"), {"_latest": ("max", F.col("_state"))},
-                      rows_per_block=rows_per_block)
-    return scanned.where("_side = 1").select("_row.*", *[F.col(f"_latest._{v}").alias(v) for v in values])
+                      rows_per_block=rows_per_block, width=width)
+    return scanned.where("_side = 1").select(
+        *[F.col(name).alias(c) for c, name in held.items()], *[F.col(f"_latest._{v}").alias(v) for v in values])
 
 
 def rule_filter(rows: DataFrame, value: str, ts: str, rules: DataFrame, rule: str = "rule", seq: str = "seq",

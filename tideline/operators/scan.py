@@ -18,8 +18,8 @@ runs in three steps:
 1. a running aggregate inside each ``(key, block)``, a bounded window group;
 2. a summary per ``(key, block)``, itself scanned per key over blocks to give
    the carry-in of each block (one row per key and block);
-3. the carry-in joined back and combined with the in-block value (broadcast
-   after a size check when the scan has no keys).
+3. the carry-in joined back and combined with the in-block value (broadcast when
+   the scan has no keys, as it then has few blocks whatever the input's size).
 
 Row numbers are running counts. The rows right before and after a row are read
 beside it in its block, and across the border from the first and last row of each block.
@@ -38,7 +38,8 @@ from tideline.session import row_count_at_most
 
 # Target number of rows in one block of a scan.
 ROWS_PER_BLOCK = 2_000_000
-# Largest summary broadcast to every task; larger ones are joined by shuffle.
+# Largest summary broadcast to every task; larger ones are joined by shuffle. A scan
+# without keys never has more blocks.
 BROADCAST_BLOCKS = 200_000
 
 
@@ -60,7 +61,7 @@ _MERGE = {"sum": F.sum, "count": F.sum, "max": F.max, "min": F.min}
 def _width(lo, hi, n, rows_per_block: int) -> int:
     if not n:
         return 1
-    return max(1, math.ceil((hi - lo + 1) * rows_per_block / n))
+    return max(1, math.ceil((hi - lo + 1) * max(rows_per_block / n, 1 / (BROADCAST_BLOCKS - 1))))
 
 
 def block_of(column: str | Column, width: int) -> Column:
@@ -160,11 +161,8 @@ def running(
         *part,
         *[_MERGE[op](f"_t_{name}").over(before).alias(f"_c_{name}") for name, (op, _) in aggs.items()],
     )
-    small = False
-    if not keys:
-        carry = carry.persist(StorageLevel.MEMORY_AND_DISK)
-        small = carry.count() <= BROADCAST_BLOCKS
-    out = join_null_safe(staged, carry, part, broadcast=small)
+    # Both sides stay in one query, so that Spark shuffles what they have in common once.
+    out = join_null_safe(staged, carry, part, broadcast=not keys)
     for name, (op, _) in aggs.items():
         out = out.withColumn(name, _COMBINE[op](F.col(f"_c_{name}"), F.col(f"_l_{name}")))
     drop = ["_blk"] + [f"_{p}_{n}" for n in aggs for p in ("v", "l", "c")]

@@ -68,7 +68,11 @@ def ad_slot_report(spark: SparkSession, folder: str) -> DataFrame:
     auctions = read_table(spark, folder, "slot_auctions").groupBy("url", "price_cents", "ts").agg(
         F.min("seq").alias("seq"))
     clicks = distinct_clicks(spark, folder).where("url != ''").select("user", "url", "ts")
-    shown = as_of_join(clicks, auctions.withColumnRenamed("url", "shown"), [], "ts", ["seq"], ["shown"], SLOT_BLOCK)
+    # Blocks are sized by all deliveries, whose times are read without a shuffle.
+    times = [read_table(spark, folder, feed).select(micros("ts").alias("us")) for feed in ("click_log", "slot_auctions")]
+    width = scan_plan(times[0].union(times[1]), [], F.col("us"), SLOT_BLOCK)
+    shown = as_of_join(
+        clicks, auctions.withColumnRenamed("url", "shown"), [], "ts", ["seq"], ["shown"], SLOT_BLOCK, width)
     hits = shown.where("url = shown").groupBy("url").agg(
         F.count(F.lit(1)).alias("hits"), F.countDistinct("user").alias("users"))
     spent = auctions.where("url != ''").groupBy("url").agg(
