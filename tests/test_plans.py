@@ -4,7 +4,10 @@ and ordered scans of large groups are split into blocks."""
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from tideline.functions.timeseries import MINUTE
+from tideline.operators.windows import sliding_counts
 from tideline.plans import behavior, clicks, patterns, reconcile, running
 from tideline.plans.lateness import event_time_audit, hot_items_with_late_rows
 from tideline.plans.running import running_sum_per_key
@@ -60,6 +63,21 @@ def test_sliding_counts_are_written_as_they_are_spread_over_windows(spark, sf001
     assert "Exchange" not in above and "Aggregate" not in above
 
 
+@pytest.mark.parametrize("job", [behavior.sliding_item_counts, behavior.sliding_user_counts])
+def test_panes_are_shuffled_without_the_first_start_of_their_windows(spark, sf001, job):
+    _, below = _plan(job(spark, sf001)).split("REPARTITION_BY_COL")
+    assert "_n#" in below and "_lo#" not in below
+
+
+def test_sliding_counts_take_null_keys_and_repeated_rows(spark):
+    minutes = [("a", 0), ("a", 0), ("a", 7), (None, 7), (None, 7), (None, -1)]
+    rows = spark.createDataFrame(minutes, "item string, m long").selectExpr("item", "timestamp_seconds(m * 60) AS ts")
+    got = sliding_counts(rows, "ts", 10 * MINUTE, 5 * MINUTE, ["item"])
+    start = F.unix_micros("window_start") / MINUTE
+    assert sorted(map(tuple, got.select(start.cast("int"), F.coalesce("item", F.lit("-")), "cnt").collect())) == [
+        (-10, "-", 1), (-5, "-", 1), (-5, "a", 2), (0, "-", 2), (0, "a", 3), (5, "-", 2), (5, "a", 1)]
+
+
 @pytest.mark.parametrize("job", [
     behavior.hot_items_top3, behavior.hot_items_report, behavior.hot_items_sql_top3, hot_items_with_late_rows,
 ])

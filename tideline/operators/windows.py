@@ -78,7 +78,8 @@ def pane_spans(df: DataFrame, ts: str, size_us: int, slide_us: int, keys: Sequen
     if size_us % slide_us:
         raise ValueError("window size must be a whole number of slides")
     panes = df.groupBy(*keys, align_down(micros(ts), slide_us).alias("_hi")).agg(F.count(F.lit(1)).alias("_n"))
-    return panes.withColumn("_lo", F.col("_hi") - F.lit(size_us - slide_us))
+    # Dealt out by key before the first start is added, so that it is not shuffled.
+    return panes.repartition(*keys).withColumn("_lo", F.col("_hi") - F.lit(size_us - slide_us))
 
 
 def equal_runs(spans: DataFrame, keys: Sequence[str], slide_us: int) -> DataFrame:
